@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Canonical vendor id: 'V' followed by exactly ten ASCII digits.
-VENDOR_ID_PATTERN = r"^V[0-9]{10}$"
+VENDOR_ID_PATTERN = r"^V[0-9]{10}\z"
 
 
 def _col(c: str | Column) -> Column:

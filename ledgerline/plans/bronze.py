@@ -95,3 +95,25 @@ def load_bronze_vendors(spark: SparkSession, source_dir: str) -> DataFrame:
 def load_bronze_web_forms(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land the web-form records in bronze.web_forms and return the table."""
     return land_feed(spark, source_dir, "web_form_submissions")
+
+
+# --- reference SQL (DuckDB, over the landed feeds registered as views) ---------------------
+
+BRONZE_INVOICES_SQL = """
+SELECT invoice_id, vendor, amount_usd, invoice_date, due_date, paid, source_file,
+       CAST(landed_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS landed_at, 'finances_invoices' AS ingestion_type
+FROM invoice_feed
+"""
+
+BRONZE_SHIPMENTS_SQL = """
+SELECT shipment_id, vendor_id, ship_date, expected_delivery_date, destination, status, carrier,
+       delivered, source_file, CAST(landed_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS landed_at,
+       'shipments' AS ingestion_type
+FROM shipment_feed
+"""
+
+BRONZE_WEB_FORMS_SQL = """
+SELECT submission_id, full_name, email, phone, address, submitted_at, comments, source_file,
+       CAST(landed_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS landed_at, 'web_forms' AS ingestion_type
+FROM web_form_submissions
+"""

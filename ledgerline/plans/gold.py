@@ -119,3 +119,41 @@ def operations_summary(assigned: DataFrame, shipments: DataFrame, vendors: DataF
         "total_shipments", "delivered_shipments", "pending_shipments",
     ])
     return _with_name(filled, vendors).select(*OPERATIONS_COLUMNS)
+
+
+# --- reference SQL (DuckDB, over the landed feeds registered as views) ---------------------
+
+OPERATIONS_SUMMARY_SQL = """
+WITH inv AS (
+    SELECT coalesce(m.vendor_id, 'V0000000000') AS vendor_id, i.quantity_on_hand, i.reorder_level
+    FROM inventory_feed i LEFT JOIN item_vendor_map m ON m.item_id = i.item_id
+),
+it AS (
+    SELECT vendor_id, count(*) AS total_inventory_items, sum(quantity_on_hand) AS total_quantity_on_hand,
+           count(*) FILTER (WHERE quantity_on_hand < reorder_level) AS low_stock_items
+    FROM inv GROUP BY vendor_id
+),
+st AS (
+    SELECT vendor_id, count(*) AS total_shipments,
+           count(*) FILTER (WHERE status = 'Delivered') AS delivered_shipments,
+           count(*) FILTER (WHERE status = 'Pending') AS pending_shipments,
+           max(DATE '2025-06-01' + CAST(CAST('0x' || substr(md5(shipment_id), 1, 8) AS BIGINT) % 15 AS INTEGER))
+               AS last_shipment_date
+    FROM shipment_feed GROUP BY vendor_id
+),
+j AS (
+    SELECT coalesce(it.vendor_id, st.vendor_id) AS vendor_id, it.total_inventory_items,
+           it.total_quantity_on_hand, it.low_stock_items, st.total_shipments,
+           st.delivered_shipments, st.pending_shipments, st.last_shipment_date
+    FROM it FULL OUTER JOIN st ON it.vendor_id = st.vendor_id
+)
+SELECT j.vendor_id, v.name,
+       CAST(coalesce(total_inventory_items, 0) AS BIGINT) AS total_inventory_items,
+       CAST(coalesce(total_quantity_on_hand, 0) AS BIGINT) AS total_quantity_on_hand,
+       CAST(coalesce(low_stock_items, 0) AS BIGINT) AS low_stock_items,
+       CAST(coalesce(total_shipments, 0) AS BIGINT) AS total_shipments,
+       CAST(coalesce(delivered_shipments, 0) AS BIGINT) AS delivered_shipments,
+       CAST(coalesce(pending_shipments, 0) AS BIGINT) AS pending_shipments,
+       last_shipment_date
+FROM j LEFT JOIN vendor_master v ON v.vendor_id = j.vendor_id
+"""

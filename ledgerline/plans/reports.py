@@ -320,3 +320,210 @@ def amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_vendors_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return top_vendor_names(Feeds(spark, source_dir).invoice_feed)
+
+
+# --- reference SQL (DuckDB, over the landed feeds registered as views) ---------------------
+
+_SHIPMENT_DATE = silver.SHIPMENT_DATE_SQL
+
+INVOICE_SUMMARY_SQL = f"""
+WITH {silver.CLEAN_INVOICES_CTE_SQL}
+SELECT vendor_id, vendor_name, count(DISTINCT invoice_id) AS total_invoices,
+       max(due_date) AS latest_due_date, max(invoice_date) AS latest_invoice_date
+FROM finance_vendor GROUP BY vendor_id, vendor_name
+"""
+
+INVENTORY_SUMMARY_SQL = """
+WITH inv AS (
+    SELECT coalesce(m.vendor_id, 'V0000000000') AS vendor_id, i.quantity_on_hand
+    FROM inventory_feed i LEFT JOIN item_vendor_map m ON m.item_id = i.item_id
+), t AS (
+    SELECT vendor_id, count(*) AS total_inventory_items,
+           CAST(sum(quantity_on_hand) AS BIGINT) AS total_quantity_on_hand
+    FROM inv GROUP BY vendor_id
+)
+SELECT t.vendor_id, v.name, t.total_inventory_items, t.total_quantity_on_hand
+FROM t LEFT JOIN vendor_master v ON v.vendor_id = t.vendor_id
+"""
+
+LOW_STOCK_SUMMARY_SQL = """
+WITH inv AS (
+    SELECT coalesce(m.vendor_id, 'V0000000000') AS vendor_id
+    FROM inventory_feed i LEFT JOIN item_vendor_map m ON m.item_id = i.item_id
+    WHERE i.quantity_on_hand < i.reorder_level
+), t AS (SELECT vendor_id, count(*) AS low_stock_items FROM inv GROUP BY vendor_id)
+SELECT t.vendor_id, v.name, t.low_stock_items
+FROM t LEFT JOIN vendor_master v ON v.vendor_id = t.vendor_id
+"""
+
+SHIPMENT_SUMMARY_SQL = f"""
+WITH t AS (
+    SELECT vendor_id, count(*) AS total_shipments,
+           count(*) FILTER (WHERE status = 'Delivered') AS delivered_shipments,
+           count(*) FILTER (WHERE status = 'Pending') AS pending_shipments,
+           max({_SHIPMENT_DATE}) AS last_shipment_date
+    FROM shipment_feed GROUP BY vendor_id
+)
+SELECT t.vendor_id, v.name, t.total_shipments, t.delivered_shipments, t.pending_shipments,
+       t.last_shipment_date
+FROM t LEFT JOIN vendor_master v ON v.vendor_id = t.vendor_id
+"""
+
+REGISTRY_STATS_SQL = """
+SELECT count(*) AS total_records, count(DISTINCT vendor_id) AS distinct_vendors,
+       min(registration_date) AS earliest_registration, max(registration_date) AS latest_registration
+FROM vendor_registry
+"""
+
+DUPLICATE_INVOICES_SQL = """
+SELECT invoice_id, count(*) AS copies,
+       count(DISTINCT {'v': vendor, 'a': amount_usd, 'i': invoice_date, 'd': due_date, 'p': paid}) AS versions,
+       count(DISTINCT source_file) AS files,
+       CAST(min(landed_at) AT TIME ZONE 'UTC' AS TIMESTAMP) AS first_landed,
+       CAST(max(landed_at) AT TIME ZONE 'UTC' AS TIMESTAMP) AS last_landed
+FROM invoice_feed WHERE invoice_id IS NOT NULL
+GROUP BY invoice_id HAVING count(*) > 1
+"""
+
+LATE_ARRIVALS_SQL = """
+WITH x AS (
+    SELECT CAST(landed_at AT TIME ZONE 'UTC' AS DATE) AS landed,
+           CASE WHEN regexp_full_match(invoice_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                THEN CAST(try_strptime(invoice_date, '%Y-%m-%d') AS DATE) END AS inv
+    FROM invoice_feed
+)
+SELECT CAST(date_trunc('month', landed) AS DATE) AS landing_month, count(*) AS "rows",
+       count(inv) AS dated_rows, count(*) FILTER (WHERE landed - inv > 90) AS late_rows
+FROM x GROUP BY 1
+"""
+
+OVERDUE_UNPAID_SQL = f"""
+WITH {silver.CLEAN_INVOICES_CTE_SQL}
+SELECT vendor_id, count(*) AS overdue_invoices, sum(amount_usd) AS overdue_amount,
+       min(due_date) AS oldest_due_date
+FROM clean WHERE paid_flag = 0 AND due_date IS NOT NULL AND due_date < DATE '2025-12-31'
+GROUP BY vendor_id
+"""
+
+MONTHLY_SPEND_SQL = f"""
+WITH {silver.CLEAN_INVOICES_CTE_SQL}
+SELECT vendor_id, CAST(date_trunc('month', invoice_date) AS DATE) AS month, count(*) AS invoices,
+       sum(amount_usd) AS total_amount,
+       coalesce(sum(amount_usd) FILTER (WHERE paid_flag = 1), 0.0) AS paid_amount
+FROM clean WHERE invoice_date IS NOT NULL GROUP BY 1, 2
+"""
+
+WATCHLIST_EXPOSURE_SQL = f"""
+WITH {silver.CLEAN_INVOICES_CTE_SQL},
+registry AS (
+    SELECT DISTINCT vendor_id, on_watchlist, tier FROM vendor_registry WHERE vendor_id IS NOT NULL
+)
+SELECT r.tier, count(DISTINCT f.vendor_id) AS vendors, count(DISTINCT f.invoice_id) AS invoices,
+       sum(f.amount_usd) AS amount
+FROM finance_vendor f JOIN registry r ON r.vendor_id = f.vendor_id
+WHERE r.on_watchlist GROUP BY r.tier
+"""
+
+SHIPMENT_DELAYS_SQL = """
+WITH cur AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY shipment_id ORDER BY landed_at DESC, status DESC NULLS LAST) AS rn
+        FROM shipment_feed) WHERE rn = 1
+), d AS (
+    SELECT carrier,
+           CASE WHEN regexp_full_match(ship_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+                THEN CAST(try_strptime(ship_date, '%m/%d/%Y') AS DATE) END AS sd,
+           lower(trim(status)) AS s
+    FROM cur
+)
+SELECT carrier, CAST(date_trunc('month', sd) AS DATE) AS ship_month, count(*) AS shipments,
+       count(*) FILTER (WHERE s = 'delayed') AS delayed,
+       count(*) FILTER (WHERE s = 'cancelled') AS cancelled,
+       count(*) FILTER (WHERE s = 'delivered') AS delivered
+FROM d WHERE sd IS NOT NULL GROUP BY 1, 2
+"""
+
+KEY_CONFORMANCE_SQL = """
+WITH ids AS (
+    SELECT 'vendor_master' AS table_name, vendor_id AS id FROM vendor_master
+    UNION ALL SELECT 'vendor_name_map', vendor_id FROM vendor_name_map
+    UNION ALL SELECT 'item_vendor_map', vendor_id FROM item_vendor_map
+    UNION ALL SELECT 'shipment_feed', vendor_id FROM shipment_feed
+    UNION ALL SELECT 'compliance_audits', vendor_id FROM compliance_audits
+    UNION ALL SELECT 'vendor_registry', vendor_id FROM vendor_registry
+), known AS (
+    SELECT DISTINCT upper(trim(vendor_id)) AS k FROM vendor_master WHERE vendor_id IS NOT NULL
+)
+SELECT table_name, count(*) AS "rows", count(*) FILTER (WHERE id IS NULL) AS null_values,
+       count(*) FILTER (WHERE id IS NOT NULL AND NOT regexp_full_match(id, 'V[0-9]{10}')) AS noncanonical,
+       count(*) FILTER (WHERE id IS NOT NULL AND NOT regexp_full_match(id, 'V[0-9]{10}')
+                        AND regexp_full_match(upper(trim(id)), 'V[0-9]{10}')) AS fixable,
+       count(*) FILTER (WHERE table_name <> 'vendor_master' AND id IS NOT NULL
+                        AND NOT EXISTS (SELECT 1 FROM known WHERE k = upper(trim(id)))) AS unknown
+FROM ids GROUP BY table_name
+"""
+
+COVERAGE_SQL = """
+WITH m AS (SELECT DISTINCT upper(trim(vendor_id)) AS vendor_id FROM vendor_master WHERE vendor_id IS NOT NULL),
+inv AS (SELECT DISTINCT upper(trim(n.vendor_id)) AS v
+        FROM invoice_feed f JOIN vendor_name_map n ON upper(trim(f.vendor)) = n.vendor),
+itm AS (SELECT DISTINCT upper(trim(vendor_id)) AS v FROM item_vendor_map),
+shp AS (SELECT DISTINCT upper(trim(vendor_id)) AS v FROM shipment_feed),
+aud AS (SELECT DISTINCT upper(trim(vendor_id)) AS v FROM compliance_audits),
+reg AS (SELECT DISTINCT upper(trim(vendor_id)) AS v FROM vendor_registry)
+SELECT m.vendor_id,
+       EXISTS (SELECT 1 FROM inv WHERE v = m.vendor_id) AS has_invoices,
+       EXISTS (SELECT 1 FROM itm WHERE v = m.vendor_id) AS has_items,
+       EXISTS (SELECT 1 FROM shp WHERE v = m.vendor_id) AS has_shipments,
+       EXISTS (SELECT 1 FROM aud WHERE v = m.vendor_id) AS has_audit,
+       EXISTS (SELECT 1 FROM reg WHERE v = m.vendor_id) AS in_registry
+FROM m
+"""
+
+QUALITY_CHECKS_SQL = """
+WITH dup_inv AS (SELECT count(*) AS n FROM invoice_feed WHERE invoice_id IS NOT NULL GROUP BY invoice_id HAVING count(*) > 1),
+dup_shp AS (SELECT count(*) AS n FROM shipment_feed WHERE shipment_id IS NOT NULL GROUP BY shipment_id HAVING count(*) > 1),
+dup_reg AS (SELECT count(*) AS n FROM vendor_registry WHERE vendor_id IS NOT NULL GROUP BY vendor_id HAVING count(*) > 1),
+dup_web AS (SELECT count(*) AS n FROM web_form_submissions WHERE submission_id IS NOT NULL GROUP BY submission_id HAVING count(*) > 1)
+SELECT 'invoice_feed' AS table_name, 'invoice_id' AS column_name, 'not_null' AS rule,
+       (SELECT count(*) FROM invoice_feed) AS checked,
+       (SELECT count(*) FROM invoice_feed WHERE invoice_id IS NULL) AS failed
+UNION ALL SELECT 'invoice_feed', 'invoice_id', 'unique', (SELECT count(*) FROM invoice_feed),
+       (SELECT CAST(coalesce(sum(n), 0) AS BIGINT) FROM dup_inv)
+UNION ALL SELECT 'invoice_feed', 'invoice_date', 'not_null', (SELECT count(*) FROM invoice_feed),
+       (SELECT count(*) FROM invoice_feed WHERE invoice_date IS NULL)
+UNION ALL SELECT 'shipment_feed', 'shipment_id', 'unique', (SELECT count(*) FROM shipment_feed),
+       (SELECT CAST(coalesce(sum(n), 0) AS BIGINT) FROM dup_shp)
+UNION ALL SELECT 'shipment_feed', 'vendor_id', 'not_null', (SELECT count(*) FROM shipment_feed),
+       (SELECT count(*) FROM shipment_feed WHERE vendor_id IS NULL)
+UNION ALL SELECT 'compliance_audits', 'compliance_score', 'range', (SELECT count(*) FROM compliance_audits),
+       (SELECT count(*) FROM compliance_audits WHERE compliance_score < 0 OR compliance_score > 100)
+UNION ALL SELECT 'vendor_registry', 'vendor_id', 'not_null', (SELECT count(*) FROM vendor_registry),
+       (SELECT count(*) FROM vendor_registry WHERE vendor_id IS NULL)
+UNION ALL SELECT 'vendor_registry', 'vendor_id', 'unique', (SELECT count(*) FROM vendor_registry),
+       (SELECT CAST(coalesce(sum(n), 0) AS BIGINT) FROM dup_reg)
+UNION ALL SELECT 'web_form_submissions', 'submission_id', 'not_null', (SELECT count(*) FROM web_form_submissions),
+       (SELECT count(*) FROM web_form_submissions WHERE submission_id IS NULL)
+UNION ALL SELECT 'web_form_submissions', 'submission_id', 'unique', (SELECT count(*) FROM web_form_submissions),
+       (SELECT CAST(coalesce(sum(n), 0) AS BIGINT) FROM dup_web)
+"""
+
+UNMAPPED_INVOICES_SQL = """
+SELECT f.invoice_id, f.vendor, upper(trim(f.vendor)) AS normalized_vendor, f.source_file
+FROM invoice_feed f
+WHERE NOT EXISTS (SELECT 1 FROM vendor_name_map m WHERE m.vendor = upper(trim(f.vendor)))
+"""
+
+LATEST_AUDIT_SQL = """
+SELECT vendor_id, compliance_score, last_audit_date, status FROM (
+    SELECT upper(trim(vendor_id)) AS vendor_id, compliance_score, last_audit_date, status,
+           row_number() OVER (PARTITION BY upper(trim(vendor_id))
+               ORDER BY last_audit_date DESC NULLS LAST, compliance_score DESC NULLS LAST,
+                        status DESC NULLS LAST) AS rn
+    FROM compliance_audits)
+WHERE rn = 1
+"""
+
+LOW_STOCK_ITEMS_SQL = """
+SELECT * FROM inventory_feed WHERE quantity_on_hand < reorder_level
+"""

@@ -264,3 +264,111 @@ def clean_web_forms(bronze: DataFrame) -> DataFrame:
     """One row per submission: the latest landed copy (ties: greatest source file)."""
     one = pick_per_key(parse_web_forms(bronze), ["submission_id"], ["landed_at", "source_file"])
     return one.select(*WEB_FORM_COLUMNS)
+
+
+# --- reference SQL (DuckDB, over the landed feeds registered as views) ---------------------
+
+# Common table expressions: resolved invoices, then one row per invoice id (NULL ids kept).
+CLEAN_INVOICES_CTE_SQL = """
+resolved AS (
+    SELECT m.vendor_id, upper(trim(f.vendor)) AS vendor, f.invoice_id, f.amount_usd,
+           CASE WHEN regexp_full_match(f.invoice_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                THEN CAST(try_strptime(f.invoice_date, '%Y-%m-%d') AS DATE) END AS invoice_date,
+           CASE WHEN regexp_full_match(f.due_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                THEN CAST(try_strptime(f.due_date, '%Y-%m-%d') AS DATE) END AS due_date,
+           CAST(CASE WHEN f.paid = 'Yes' THEN 1 ELSE 0 END AS INTEGER) AS paid_flag,
+           f.source_file, 'finances_invoices' AS ingestion_type, f.landed_at
+    FROM invoice_feed f JOIN vendor_name_map m ON upper(trim(f.vendor)) = m.vendor
+),
+hashed AS (
+    SELECT *, sha256(concat_ws('||', vendor_id, vendor, coalesce(invoice_id, ''),
+        coalesce(CAST(amount_usd AS VARCHAR), ''), coalesce(CAST(invoice_date AS VARCHAR), ''),
+        coalesce(CAST(due_date AS VARCHAR), ''), CAST(paid_flag AS VARCHAR),
+        source_file, ingestion_type)) AS hashstring
+    FROM resolved
+),
+clean AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY invoice_id ORDER BY landed_at DESC, hashstring DESC) AS rn
+        FROM hashed)
+    WHERE invoice_id IS NULL OR rn = 1
+),
+finance_vendor AS (
+    SELECT c.invoice_id, c.vendor_id, c.amount_usd, c.invoice_date, c.due_date, c.paid_flag,
+           c.vendor AS vendor_name, v.location, v.rating
+    FROM clean c LEFT JOIN vendor_master v ON upper(trim(v.vendor_id)) = upper(trim(c.vendor_id))
+)"""
+
+# Shipment date backfill: 2025-06-01 plus (first 8 hex digits of md5(shipment_id)) mod 15 days.
+SHIPMENT_DATE_SQL = (
+    "DATE '2025-06-01' + CAST(CAST('0x' || substr(md5(shipment_id), 1, 8) AS BIGINT) % 15 AS INTEGER)"
+)
+
+# Each shipment's latest-landed row (ties: greatest status).
+CURRENT_SHIPMENTS_CTE_SQL = """
+current_shipments AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY shipment_id
+                                     ORDER BY landed_at DESC, status DESC NULLS LAST) AS rn
+        FROM shipment_feed)
+    WHERE rn = 1
+),
+items AS (
+    SELECT coalesce(m.vendor_id, 'V0000000000') AS vendor_id, i.*
+    FROM (SELECT DISTINCT * FROM inventory_feed) i LEFT JOIN item_vendor_map m ON m.item_id = i.item_id
+)"""
+
+FINANCE_WITH_VENDOR_SQL = f"""
+WITH {CLEAN_INVOICES_CTE_SQL}
+SELECT * FROM finance_vendor
+"""
+
+SUMMARY_PREP_SQL = f"""
+WITH {CLEAN_INVOICES_CTE_SQL},
+audits AS (
+    SELECT upper(trim(vendor_id)) AS vendor_id, max(compliance_score) AS compliance_score,
+           max(last_audit_date) AS last_audit_date, max(status) AS status
+    FROM compliance_audits GROUP BY 1
+)
+SELECT f.*, a.compliance_score, a.last_audit_date, a.status,
+       CASE WHEN a.vendor_id IS NOT NULL THEN 'vendor_compliance' END AS ingestion_type
+FROM finance_vendor f LEFT JOIN audits a ON a.vendor_id = f.vendor_id
+"""
+
+COMPLIANCE_CLEAN_SQL = """
+SELECT upper(trim(vendor_id)) AS vendor_id, CAST(compliance_score AS DOUBLE) AS compliance_score,
+       last_audit_date, status
+FROM compliance_audits
+"""
+
+INVENTORY_SHIPMENTS_SQL = f"""
+WITH {CURRENT_SHIPMENTS_CTE_SQL}
+SELECT i.vendor_id, i.item_id, i.item_name, i.quantity_on_hand, i.reorder_level, i.last_updated,
+       s.shipment_id, s.ship_date, {SHIPMENT_DATE_SQL} AS shipment_date, s.destination, s.status,
+       v.name AS vendor_name, v.location, v.rating
+FROM items i JOIN current_shipments s ON s.vendor_id = i.vendor_id
+LEFT JOIN vendor_master v ON v.vendor_id = i.vendor_id
+"""
+
+SHIPMENT_DETAIL_SQL = f"""
+WITH {CURRENT_SHIPMENTS_CTE_SQL}
+SELECT s.shipment_id, s.vendor_id, v.name AS vendor_name, {SHIPMENT_DATE_SQL} AS shipment_date,
+       s.destination AS shipment_destination, s.status AS shipment_status, i.item_id, i.item_name,
+       i.quantity_on_hand AS inventory_quantity_on_hand, i.reorder_level AS inventory_reorder_level,
+       i.last_updated AS inventory_last_updated
+FROM current_shipments s LEFT JOIN items i ON i.vendor_id = s.vendor_id
+LEFT JOIN vendor_master v ON v.vendor_id = s.vendor_id
+"""
+
+WEB_FORMS_CLEAN_SQL = """
+WITH parsed AS (
+    SELECT *, CASE WHEN regexp_full_match(submitted_at, '[0-9]+') THEN epoch_ms(CAST(submitted_at AS BIGINT))
+                   WHEN contains(submitted_at, 'T')
+                   THEN CAST(try_cast(submitted_at AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS TIMESTAMP) END AS ts
+    FROM web_form_submissions
+)
+SELECT submission_id, full_name, email, phone, address, comments, ts AS submitted_at, source_file
+FROM (SELECT *, row_number() OVER (PARTITION BY submission_id ORDER BY landed_at DESC, source_file DESC) AS rn
+      FROM parsed WHERE submission_id IS NOT NULL AND ts IS NOT NULL)
+WHERE rn = 1
+"""

@@ -125,3 +125,28 @@ def registry_loaded_twice(spark: SparkSession, source_dir: str) -> DataFrame:
         append_unseen(registry, path, ["vendor_id"], table=ctx.name("silver", "vendor_registry_incremental"),
                       audit=ctx.audit)
     return spark.read.parquet(path).select(*VENDOR_REGISTRY.fieldNames(), "hashstring")
+
+
+# --- reference SQL (DuckDB, over the landed feeds registered as views) ---------------------
+
+VENDOR_FINGERPRINTS_SQL = """
+SELECT vendor_id,
+       sha256(concat_ws('||', coalesce(vendor_id, ''), coalesce(name, ''), coalesce(contact_email, ''),
+                        coalesce(location, ''), coalesce(CAST(rating AS VARCHAR), ''),
+                        coalesce(registration_date, ''), coalesce(CAST(is_active AS VARCHAR), ''))) AS hashstring
+FROM vendor_master
+"""
+
+AUDIT_KEY_HASHES_SQL = """
+SELECT vendor_id, last_audit_date, status,
+       sha256(concat_ws('||', vendor_id, CAST(last_audit_date AS VARCHAR), status)) AS key_hash
+FROM compliance_audits
+"""
+
+REGISTRY_RUN_LABELS_SQL = """
+SELECT vendor_id, '2025-06-01 12:00:00-debug_test' AS run_label FROM vendor_registry
+"""
+
+VALIDATED_REGISTRY_SQL = """
+SELECT vendor_id, industry, headquarters, on_watchlist, registration_date, tier FROM vendor_registry
+"""
