@@ -38,10 +38,13 @@ def read_json(
     path: str | list[str],
     multiline: bool = False,
     schema: StructType | None = None,
+    options: dict[str, str] | None = None,
 ) -> DataFrame:
     """JSON Lines, or with ``multiline=True`` documents holding one top-level array (one row
-    per element)."""
+    per element). ``options`` pass through to the reader (e.g. ``timestampFormat``)."""
     reader = spark.read.option("multiLine", str(multiline).lower())
+    for k, v in (options or {}).items():
+        reader = reader.option(k, v)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path)

@@ -10,7 +10,7 @@ from ledgerline.tables.storage import path_exists
 
 
 def read_landing(spark: SparkSession, folder: str, schema: StructType,
-                 files_per_batch: int | None = 100) -> DataFrame:
+                 files_per_batch: int | None = 500) -> DataFrame:
     """A stream over the Parquet files landing in ``folder``, oldest first."""
     reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if files_per_batch:

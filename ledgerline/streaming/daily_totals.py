@@ -52,7 +52,7 @@ def batch_totals(batch: DataFrame, prior_max_date, delay_days: int = 30) -> Data
 
 def daily_invoice_totals(
     spark: SparkSession, landing: str, target: str, checkpoint: str,
-    *, delay_days: int = 30, files_per_batch: int | None = 100,
+    *, delay_days: int = 30, files_per_batch: int | None = 500,
 ) -> None:
     """Fold every invoice file not yet committed into the daily totals, then stop."""
 

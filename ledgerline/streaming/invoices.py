@@ -29,7 +29,7 @@ def stream_invoice_upserts(
     checkpoint: str,
     *,
     table: str | None = None,
-    files_per_batch: int | None = 100,
+    files_per_batch: int | None = 500,
     clock=utc_now,
 ) -> None:
     """Process every invoice file not yet committed in ``checkpoint``, then stop."""

@@ -35,7 +35,7 @@ def current_status(shipments: DataFrame) -> DataFrame:
 
 def stream_shipment_status(
     spark: SparkSession, landing: str, target: str, checkpoint: str,
-    *, files_per_batch: int | None = 100,
+    *, files_per_batch: int | None = 500,
 ) -> None:
     """Fold every shipment file not yet committed into the status table, then stop."""
 

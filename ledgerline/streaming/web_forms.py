@@ -22,7 +22,7 @@ from ledgerline.tables.storage import has_data
 
 def stream_web_form_appends(
     spark: SparkSession, landing: str, target: str, checkpoint: str,
-    *, files_per_batch: int | None = 100,
+    *, files_per_batch: int | None = 500,
 ) -> None:
     def append(batch: DataFrame, batch_id: int) -> None:
         valid = silver.parse_web_forms(batch)
