@@ -59,13 +59,30 @@ def sf0001() -> str:
 
 
 @pytest.fixture(scope="session")
-def duck(sf001):
+def odd() -> str:
+    return os.path.join(data_root(), "odd")
+
+
+def duck_views(folder: str):
     import duckdb
 
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in FEEDS:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf001}/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return con
+
+
+@pytest.fixture(scope="session")
+def duck(sf001):
+    con = duck_views(sf001)
+    yield con
+    con.close()
+
+
+@pytest.fixture(scope="session")
+def duck_odd(odd):
+    con = duck_views(odd)
     yield con
     con.close()
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from ledgerline.operators.merge import DuplicateKeyError
 from ledgerline.plans import bronze, gold, jobs, reports, silver, tables_jobs
 from tests.conftest import assert_same_rows
 
@@ -51,3 +52,29 @@ def test_query_matches_reference_sql(case, spark, sf001, duck):
     sql_rows = res.fetchall()
     assert df.columns == sql_cols
     assert_same_rows(df.collect(), sql_rows, df.columns)
+
+
+# Jobs that must fail when one key carries differing rows, and the SQL that finds such keys.
+CONFLICTS = {
+    "inventory_shipments": "SELECT item_id FROM (SELECT DISTINCT * FROM inventory_feed) GROUP BY item_id HAVING count(*) > 1",
+    "shipment_detail": "SELECT item_id FROM (SELECT DISTINCT * FROM inventory_feed) GROUP BY item_id HAVING count(*) > 1",
+    "watchlist_exposure": (
+        "SELECT vendor_id FROM (SELECT DISTINCT vendor_id, industry, headquarters, on_watchlist, "
+        "year(registration_date), tier FROM vendor_registry WHERE vendor_id IS NOT NULL) "
+        "GROUP BY vendor_id HAVING count(*) > 1"
+    ),
+}
+
+
+@pytest.mark.parametrize("case", sorted(CASES))
+def test_query_matches_reference_sql_on_odd_rows(case, spark, odd, duck_odd):
+    run, sql = CASES[case]
+    if case in CONFLICTS and duck_odd.execute(CONFLICTS[case]).fetchall():
+        with pytest.raises(DuplicateKeyError):
+            run(spark, odd).collect()
+        return
+    df = run(spark, odd)
+    res = duck_odd.execute(sql)
+    sql_rows = res.fetchall()
+    assert df.columns == [d[0] for d in res.description]
+    assert_same_rows(df.collect(), sql_rows, df.columns)
