@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import timestamp_literal
 from ledgerline.operators.columns import fill_zero
-from ledgerline.plans.silver import with_shipment_date
+from ledgerline.plans.silver import CLEAN_INVOICES_CTE_SQL, with_shipment_date
 from ledgerline.session import as_utc
 
 VENDOR_SUMMARY_COLUMNS = [
@@ -157,3 +157,32 @@ SELECT j.vendor_id, v.name,
        last_shipment_date
 FROM j LEFT JOIN vendor_master v ON v.vendor_id = j.vendor_id
 """
+
+# The flagship summary without its run-time column (the run time is not data).
+VENDOR_SUMMARY_SQL = f"""
+WITH {CLEAN_INVOICES_CTE_SQL},
+registry AS (
+    SELECT DISTINCT vendor_id, industry, headquarters, on_watchlist AS onwatchlist,
+           CAST(year(registration_date) AS INTEGER) AS registrationdate, tier
+    FROM vendor_registry WHERE vendor_id IS NOT NULL
+),
+facts AS (
+    SELECT vendor_id, vendor_name, count(DISTINCT invoice_id) AS total_invoices,
+           max(due_date) AS latest_due_date, max(invoice_date) AS latest_invoice_date
+    FROM finance_vendor GROUP BY vendor_id, vendor_name
+),
+audits AS (
+    SELECT vendor_id, max(last_audit_date) AS last_audit_date, max(compliance_score) AS compliance_score,
+           max(status) AS compliance_status
+    FROM compliance_audits GROUP BY vendor_id
+),
+reg AS (
+    SELECT vendor_id, max(industry) AS industry, max(headquarters) AS headquarters,
+           max(onwatchlist) AS onwatchlist, max(registrationdate) AS registration_date, max(tier) AS tier
+    FROM registry GROUP BY vendor_id
+)
+SELECT f.vendor_id, f.vendor_name, f.total_invoices, f.latest_due_date, f.latest_invoice_date,
+       a.last_audit_date, a.compliance_score, a.compliance_status, r.industry, r.headquarters,
+       r.onwatchlist, r.registration_date, r.tier
+FROM facts f LEFT JOIN reg r ON r.vendor_id = f.vendor_id LEFT JOIN audits a ON a.vendor_id = f.vendor_id
+"""
