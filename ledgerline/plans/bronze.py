@@ -117,15 +117,3 @@ SELECT submission_id, full_name, email, phone, address, submitted_at, comments,
        CAST(landed_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS landed_at, 'web_forms' AS ingestion_type
 FROM web_form_submissions
 """
-
-SHIPMENTS_AS_LANDED_SQL = """
-SELECT shipment_id, vendor_id, ship_date, expected_delivery_date, destination, status, carrier,
-       delivered, source_file, CAST(landed_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS landed_at
-FROM shipment_feed
-"""
-
-WEB_FORMS_AS_LANDED_SQL = """
-SELECT submission_id, full_name, email, phone, address, submitted_at, comments, source_file,
-       CAST(landed_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS landed_at
-FROM web_form_submissions
-"""

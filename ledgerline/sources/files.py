@@ -18,6 +18,7 @@ def read_csv(
 
     With ``schema`` the types are taken as declared; otherwise they are inferred (ISO dates
     become ``date``, ``M/d/yyyy`` stays text) or, with ``infer_schema=False``, all text.
+    Empty fields, quoted or not, read as NULL: CSV has no way to tell empty text from NULL.
     """
     reader = (
         spark.read.option("header", str(header).lower())
