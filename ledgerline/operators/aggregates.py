@@ -40,21 +40,22 @@ def pick_per_key(
     """One whole row per non-NULL key: the greatest (``latest``) or least row by ``order_by``.
 
     Ordering compares the ``order_by`` values left to right; NULL sorts lowest. Rows with a
-    NULL key are passed through unchanged when ``keep_null_keys``, else dropped.
+    NULL key are passed through unchanged when ``keep_null_keys``, else dropped. They go
+    through the same single pass, each under its own group id, so the input is read once and
+    NULL-key rows spread over all tasks instead of gathering under one key.
     """
     keys = list(keys)
     row = F.struct(*[F.col(c) for c in df.columns])
     order = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order_by])
     pick = F.max_by(row, order) if latest else F.min_by(row, order)
-    chosen = (
-        df.filter(~_any_null(keys))
-        .groupBy(*[F.col(k).alias(f"__key_{i}") for i, k in enumerate(keys)])
-        .agg(pick.alias("__row"))
-        .select("__row.*")
-    )
+    groups = [F.col(k).alias(f"__key_{i}") for i, k in enumerate(keys)]
+    source = df
     if keep_null_keys:
-        chosen = chosen.unionByName(df.filter(_any_null(keys)))
-    return chosen
+        # A row id unique within the input, deterministic for a given input partitioning.
+        groups.append(F.when(_any_null(keys), F.monotonically_increasing_id()).alias("__null_row"))
+    else:
+        source = df.filter(~_any_null(keys))
+    return source.groupBy(*groups).agg(pick.alias("__row")).select("__row.*")
 
 
 def distinct_or_fail(df: DataFrame, keys: Sequence[str], what: str = "rows") -> DataFrame:

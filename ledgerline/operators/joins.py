@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.text import normalize_key
 
-BROADCAST_MAX_ROWS = 2_000_000
+# Lookups are narrow (a key and a few attributes), so this bound keeps a broadcast to tens of
+# megabytes per executor.
+BROADCAST_MAX_ROWS = 250_000
 
 
 def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:

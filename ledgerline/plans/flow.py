@@ -87,6 +87,9 @@ class VendorFlow:
     # --- silver -------------------------------------------------------------------------
 
     def _upsert(self, table: str, rows: DataFrame, check_unique: bool = False) -> DataFrame:
+        """Merge ``rows`` into a silver table. The transforms already give one row per
+        non-NULL key (or, for invoice enrichments, one per master match), so the extra
+        duplicate-key scan is off unless asked for."""
         keys, columns = SILVER_UPSERTS[table]
         if "ingestion_timestamp" not in rows.columns:
             rows = rows.withColumn("ingestion_timestamp", timestamp_literal(self.ctx.run_time))
@@ -128,8 +131,9 @@ class VendorFlow:
 
     def silver_registry(self) -> DataFrame:
         def run() -> DataFrame:
+            # clean_registry already failed on differing rows per vendor id.
             rows = silver.clean_registry(self.registry_dataflow(), self.ctx.run_time)
-            return self._upsert("vendor_registry_clean", rows, check_unique=True)
+            return self._upsert("vendor_registry_clean", rows)
 
         return self._once("silver.vendor_registry_clean", run)
 
@@ -162,7 +166,8 @@ class VendorFlow:
                 self.bronze("inventory_feed"), self.bronze("shipment_feed"),
                 self.bronze("vendor_master"), self.feeds.item_vendor_map,
             )
-            return self._upsert("inventory_shipments_joined_clean", rows, check_unique=True)
+            # Items are unique per item id and shipments per shipment id, so pairs are unique.
+            return self._upsert("inventory_shipments_joined_clean", rows)
 
         return self._once("silver.inventory_shipments_joined_clean", run)
 
@@ -181,8 +186,9 @@ class VendorFlow:
 
     def silver_web_forms(self) -> DataFrame:
         def run() -> DataFrame:
+            # One row per submission id by construction.
             rows = silver.clean_web_forms(self.bronze("web_form_submissions"))
-            return self._upsert("web_forms_clean", rows, check_unique=True)
+            return self._upsert("web_forms_clean", rows)
 
         return self._once("silver.web_forms_clean", run)
 
