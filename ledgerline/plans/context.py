@@ -45,6 +45,8 @@ class RunContext:
     audit: WriteAudit | None = None
     user: str | None = None
     extra: dict = field(default_factory=dict)
+    # Hash buckets of the silver upsert tables (by merge key); None stores them unbucketed.
+    buckets: int | None = None
 
     @classmethod
     def create(
@@ -54,15 +56,21 @@ class RunContext:
         run_time: _dt.datetime | None = None,
         run_id: str = DEFAULT_RUN_ID,
         label: str = "run",
+        buckets: int | None = -1,
     ) -> RunContext:
+        """``buckets=-1`` (default) sizes the silver buckets to the session's shuffle
+        partitions; pass a number to fix it, or None for unbucketed silver tables."""
         root = root or run_folder(spark, label)
         wh = Warehouse(spark, root)
-        return cls(spark, wh, as_utc(run_time), run_id, WriteAudit(spark, wh.audit_path))
+        if buckets == -1:
+            buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return cls(spark, wh, as_utc(run_time), run_id, WriteAudit(spark, wh.audit_path),
+                   buckets=buckets)
 
     def at(self, run_time: _dt.datetime) -> RunContext:
         """The same storage with another run time (for reruns)."""
         return RunContext(self.spark, self.warehouse, as_utc(run_time), self.run_id,
-                          self.audit, self.user, self.extra)
+                          self.audit, self.user, self.extra, self.buckets)
 
     def path(self, layer: str, table: str) -> str:
         return self.warehouse.path(layer, table)

@@ -23,6 +23,7 @@ from ledgerline.tables.writer import (
     register_table,
     require_columns,
     swap_in,
+    write_bucketed,
     write_table,
 )
 
@@ -51,6 +52,7 @@ def upsert_table(
     audit: WriteAudit | None = None,
     check_unique: bool = True,
     partition_by: Sequence[str] | None = None,
+    buckets: int | None = None,
 ) -> MergeResult:
     """Merge ``source`` into the table at ``path`` by ``keys`` (see ``operators.merge``).
 
@@ -58,28 +60,47 @@ def upsert_table(
     staging folder and swap it in only when rows were inserted or updated; otherwise the
     table's files are left untouched. ``check_unique`` fails on duplicate non-NULL source keys
     before anything is written. The table is registered by location when ``table`` is given.
+
+    With ``buckets`` (requires ``table``) the table is stored hash-bucketed by ``keys``: a
+    merge then reads the target as a bucketed scan and shuffles only the source, and the
+    merged rows come out of the join already one bucket per task.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     spark = source.sparkSession
+    if buckets and not table:
+        raise ValueError("a bucketed table needs a catalog name")
     if check_unique:
         dup = duplicate_keys(source, keys)
         if dup is not None:
             raise DuplicateKeyError(f"several source rows share the key {dict(zip(keys, dup))}")
+    bucket_by = (buckets, keys) if buckets else None
     first = not storage.has_data(spark, path)
-    target = None if first else spark.read.parquet(path)
+    if first:
+        target = None
+    elif buckets:
+        register_table(spark, path, table, spark.read.parquet(path).schema, partition_by, bucket_by)
+        target = spark.table(table)
+    else:
+        target = spark.read.parquet(path)
     merged = plan_merge(target, source, keys, hash_col)
     counted, obs = observe_actions(merged)
     rows = counted.drop(ACTION)
     if first:
-        write_table(rows, path, mode="overwrite", partition_by=partition_by)
+        if buckets:
+            write_bucketed(rows, path, buckets, keys, partition_by)
+        else:
+            write_table(rows, path, mode="overwrite", partition_by=partition_by)
         counts = obs.get
         result = MergeResult(**{a: int(counts[a]) for a in counts}, rewritten=True)
     else:
         staging = storage.sibling(path, "staging")
-        writer = _layout(rows, partition_by, None).write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(staging)
+        if buckets:
+            write_bucketed(rows, staging, buckets, keys, partition_by, shuffle=False)
+        else:
+            writer = _layout(rows, partition_by, None).write.mode("overwrite")
+            if partition_by:
+                writer = writer.partitionBy(*partition_by)
+            writer.parquet(staging)
         counts = obs.get
         result = MergeResult(**{a: int(counts[a]) for a in counts})
         schema_changed = list(rows.columns) != list(target.columns)
@@ -89,7 +110,7 @@ def upsert_table(
         else:
             storage.remove_own(spark, staging)
     if table:
-        register_table(spark, path, table, rows.schema, partition_by)
+        register_table(spark, path, table, rows.schema, partition_by, bucket_by)
     if audit is not None:
         audit.record(table or path, "merge", result.rows_after)
     return result
@@ -106,6 +127,7 @@ def write_silver_upsert(
     partition_by: Sequence[str] | None = None,
     audit: WriteAudit | None = None,
     check_unique: bool = True,
+    buckets: int | None = None,
 ) -> MergeResult:
     """Check required columns, fingerprint the rows, merge them and register the table."""
     require_columns(df, required_columns)
@@ -113,7 +135,7 @@ def write_silver_upsert(
     try:
         return upsert_table(
             hashed, path, primary_key, hash_col=hash_col, table=table, audit=audit,
-            check_unique=check_unique, partition_by=partition_by,
+            check_unique=check_unique, partition_by=partition_by, buckets=buckets,
         )
     except DuplicateKeyError:
         raise

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,11 +68,14 @@ def register_table(
     name: str | None = None,
     schema: StructType | None = None,
     partition_by: Sequence[str] | None = None,
+    bucket_by: tuple[int, Sequence[str]] | None = None,
 ) -> str:
     """Expose the files at ``path`` as an external Parquet table, replacing an earlier entry.
 
     The name defaults to the last path segment. Partitioned tables have their partitions
-    recovered, so every partition is visible right after registration.
+    recovered, so every partition is visible right after registration. ``bucket_by`` =
+    ``(n, columns)`` declares files written by ``write_bucketed``, so scans by name know the
+    layout and joins on those columns need no shuffle of this side.
     """
     name = name or path.rstrip("/").rpartition("/")[2]
     if schema is None:
@@ -82,6 +86,9 @@ def register_table(
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    if bucket_by:
+        n, cols = bucket_by
+        parts += f" CLUSTERED BY ({', '.join(cols)}) INTO {int(n)} BUCKETS"
     spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet{parts} LOCATION '{path}'")
     if partition_by:
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
@@ -312,3 +319,30 @@ def compact_table(
     else:
         replace_table(df, path, files=n, audit=audit, operation="compact")
     return len(storage.data_files(spark, path))
+
+
+def write_bucketed(
+    df: DataFrame,
+    path: str,
+    buckets: int,
+    keys: Sequence[str],
+    partition_by: Sequence[str] | None = None,
+    shuffle: bool = True,
+) -> None:
+    """Write ``df`` to ``path`` as ``buckets`` hash buckets of ``keys`` (Spark's bucket layout).
+
+    With ``shuffle`` the rows are first hash-partitioned by the keys into ``buckets`` tasks, so
+    each task writes one bucket file. Pass ``shuffle=False`` when the rows already come from a
+    join partitioned that way (a merge against a bucketed target).
+    """
+    spark = df.sparkSession
+    name = f"default.__bucketed_{uuid.uuid4().hex[:12]}"
+    out = df.repartition(buckets, *[F.col(k) for k in keys]) if shuffle else df
+    writer = out.write.mode("overwrite").format("parquet").option("path", path)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    try:
+        writer.bucketBy(buckets, *keys).saveAsTable(name)
+    finally:
+        # The temporary entry only carried the layout to the writer; the files stay.
+        spark.sql(f"DROP TABLE IF EXISTS {name}")

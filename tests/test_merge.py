@@ -142,3 +142,24 @@ def test_merge_result_does_not_depend_on_partitioning(spark):
     one = plan_merge(fingerprint(t.coalesce(1)), fingerprint(s.coalesce(1)), ["k"])
     many = plan_merge(fingerprint(t.repartition(7)), fingerprint(s.repartition(5)), ["k"])
     assert sorted(map(tuple, one.collect())) == sorted(map(tuple, many.collect()))
+
+
+def test_bucketed_target_is_not_shuffled_by_a_merge(spark):
+    root = tempfile.mkdtemp(prefix="run-bucketed-", dir="/tmp")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS silver LOCATION '{root}/silver'")
+    path = f"{root}/t"
+    rows = spark.range(2000).select(F.col("id").cast("string").alias("k"), F.lit("1").alias("v"))
+    upsert_table(fingerprint(rows), path, ["k"], table="silver.bucketed_merge_test", buckets=4)
+    target = spark.table("silver.bucketed_merge_test")
+    source = fingerprint(spark.range(1500, 2500).select(F.col("id").cast("string").alias("k"), F.lit("2").alias("v")))
+    merged = plan_merge(target, source, ["k"])
+    merged.createOrReplaceTempView("bucketed_merge_plan")
+    text = spark.sql("EXPLAIN SELECT * FROM bucketed_merge_plan").first()[0]
+    join_part = text.split("SortMergeJoin")[1]
+    target_side = join_part.split("FileScan")[1]
+    assert "Bucketed: true" in target_side
+    assert text.count("Exchange hashpartitioning") == 1  # only the source side moves
+    result = upsert_table(source, path, ["k"], table="silver.bucketed_merge_test", buckets=4)
+    assert (result.inserted, result.updated, result.unchanged) == (500, 500, 0)
+    assert spark.read.parquet(path).count() == 2500
+    assert spark.table("silver.bucketed_merge_test").count() == 2500
