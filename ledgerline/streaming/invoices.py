@@ -29,10 +29,15 @@ def stream_invoice_upserts(
     checkpoint: str,
     *,
     table: str | None = None,
+    buckets: int | None = None,
     files_per_batch: int | None = 500,
     clock=utc_now,
 ) -> None:
-    """Process every invoice file not yet committed in ``checkpoint``, then stop."""
+    """Process every invoice file not yet committed in ``checkpoint``, then stop.
+
+    With ``table`` and ``buckets`` the silver table is kept bucketed by invoice id, so each
+    micro-batch merge shuffles only the batch's rows, not the table.
+    """
     markers = f"{checkpoint}/merged_batches"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -41,7 +46,8 @@ def stream_invoice_upserts(
         bronze = stamp_source(batch, "finances_invoices")
         rows = silver.clean_invoices(bronze, vendor_map, clock())
         write_silver_upsert(rows, target, table, ["invoice_id"],
-                            required_columns=silver.INVOICE_COLUMNS, check_unique=False)
+                            required_columns=silver.INVOICE_COLUMNS, check_unique=False,
+                            buckets=buckets)
         mark_batch(spark, markers, batch_id)
 
     query = (
