@@ -218,6 +218,38 @@ def top_vendor_names(feed: DataFrame, min_share: float = 0.0075) -> DataFrame:
                          value_name="vendor_name", count_name="approx_rows")
 
 
+def payment_terms(invoices: DataFrame) -> DataFrame:
+    """Per vendor: invoices with both dates, and the least, mean and greatest number of days
+    from invoice date to due date (negative when due before invoiced)."""
+    days = F.datediff("due_date", "invoice_date")
+    dated = invoices.filter(F.col("invoice_date").isNotNull() & F.col("due_date").isNotNull())
+    return dated.groupBy("vendor_id").agg(
+        F.count(F.lit(1)).alias("dated_invoices"),
+        F.min(days).alias("min_term_days"),
+        F.avg(days).alias("avg_term_days"),
+        F.max(days).alias("max_term_days"),
+    )
+
+
+def delivery_flag_mismatches(shipments: DataFrame) -> DataFrame:
+    """Per carrier and ship month: current shipments whose delivered flag disagrees with their
+    status (status 'delivered', trimmed and any case, versus the flag); NULL flags do not
+    count as disagreeing, and undated shipments are left out."""
+    current = pick_per_key(shipments, ["shipment_id"], ["landed_at", "status"])
+    says_delivered = F.lower(F.trim(F.col("status"))) == "delivered"
+    month = F.trunc(parse_us_date("ship_date"), "month")
+    flagged = current.select(
+        "carrier", month.alias("ship_month"),
+        (F.col("delivered") & ~says_delivered).alias("__flag_only"),
+        (~F.col("delivered") & says_delivered).alias("__status_only"),
+    ).filter(F.col("ship_month").isNotNull())
+    return flagged.groupBy("carrier", "ship_month").agg(
+        F.count(F.lit(1)).alias("shipments"),
+        F.count_if(F.col("__flag_only")).alias("flagged_not_delivered"),
+        F.count_if(F.col("__status_only")).alias("delivered_not_flagged"),
+    )
+
+
 # --- entry points over landed feeds -------------------------------------------------------
 
 def invoice_summary_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -322,6 +354,14 @@ def top_vendors_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return top_vendor_names(Feeds(spark, source_dir).invoice_feed)
 
 
+def payment_terms_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return payment_terms(clean_invoices(Feeds(spark, source_dir)))
+
+
+def delivery_flag_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return delivery_flag_mismatches(Feeds(spark, source_dir).shipment_feed)
+
+
 # --- reference SQL (DuckDB, over the landed feeds registered as views) ---------------------
 
 _SHIPMENT_DATE = silver.SHIPMENT_DATE_SQL
@@ -527,3 +567,28 @@ WHERE rn = 1
 LOW_STOCK_ITEMS_SQL = """
 SELECT * FROM inventory_feed WHERE quantity_on_hand < reorder_level
 """
+
+PAYMENT_TERMS_SQL = f"""
+WITH {silver.CLEAN_INVOICES_CTE_SQL}
+SELECT vendor_id, count(*) AS dated_invoices, CAST(min(due_date - invoice_date) AS INTEGER) AS min_term_days,
+       avg(due_date - invoice_date) AS avg_term_days, CAST(max(due_date - invoice_date) AS INTEGER) AS max_term_days
+FROM clean WHERE invoice_date IS NOT NULL AND due_date IS NOT NULL GROUP BY vendor_id
+"""
+
+DELIVERY_FLAG_MISMATCHES_SQL = """
+WITH cur AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY shipment_id ORDER BY landed_at DESC, status DESC NULLS LAST) AS rn
+        FROM shipment_feed) WHERE rn = 1
+), d AS (
+    SELECT carrier,
+           CASE WHEN regexp_full_match(ship_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+                THEN CAST(try_strptime(ship_date, '%m/%d/%Y') AS DATE) END AS sd,
+           lower(trim(status)) = 'delivered' AS says_delivered, delivered
+    FROM cur
+)
+SELECT carrier, CAST(date_trunc('month', sd) AS DATE) AS ship_month, count(*) AS shipments,
+       count(*) FILTER (WHERE delivered AND NOT says_delivered) AS flagged_not_delivered,
+       count(*) FILTER (WHERE NOT delivered AND says_delivered) AS delivered_not_flagged
+FROM d WHERE sd IS NOT NULL GROUP BY 1, 2
+"""
