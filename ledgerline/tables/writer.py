@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -168,7 +168,12 @@ def write_table(
         return table
     if mode == "overwrite" and _reads_path(df, path):
         df = stage(df, storage.sibling(path, "staging"))
-    writer = _layout(df, partition_by, files).write.mode(mode).format(fmt)
+    before = 0
+    if audit is not None and mode == "append" and storage.has_data(spark, path):
+        before = _count(spark, path, final_schema, fmt)
+    written = Observation("rows_written")
+    out = df.observe(written, F.count(F.lit(1)).alias("rows")) if audit is not None else df
+    writer = _layout(out, partition_by, files).write.mode(mode).format(fmt)
     if fmt == "parquet":
         writer = writer.option("compression", compression)
     if partition_by:
@@ -177,7 +182,8 @@ def write_table(
     if table and fmt == "parquet":
         register_table(spark, path, table, final_schema, partition_by)
     if audit is not None:
-        audit.record(table or path, mode, _count(spark, path, final_schema, fmt))
+        # Rows are counted while they are written, so the audit needs no second pass.
+        audit.record(table or path, mode, before + int(written.get["rows"]))
     return table
 
 
