@@ -20,9 +20,28 @@ from ledgerline.functions.text import normalize_key
 BROADCAST_MAX_ROWS = 250_000
 
 
+# A side the optimizer already estimates above this many bytes is not counted at all.
+ESTIMATE_CEILING_BYTES = 512 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of ``df`` (file sizes scaled by the projection), if any."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
+
+
 def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most ``max_rows + 1``)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` is proven to hold at most ``max_rows`` rows.
+
+    A side the optimizer estimates above ``ESTIMATE_CEILING_BYTES`` is rejected without a job;
+    otherwise at most ``max_rows + 1`` rows are counted.
+    """
+    est = estimated_bytes(df)
+    if est is not None and est > ESTIMATE_CEILING_BYTES:
+        return False
+    return df.select(F.lit(1)).limit(max_rows + 1).count() <= max_rows
 
 
 def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

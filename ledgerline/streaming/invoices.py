@@ -9,7 +9,6 @@ recorded, and a replay of it after a crash is skipped, so NULL-id rows are inser
 
 from __future__ import annotations
 
-import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -4,7 +4,7 @@ alias resolution, risk scores, reruns, tags and physical plan shape."""
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
