@@ -88,3 +88,10 @@ def below_threshold(df: DataFrame, value: str, threshold: str) -> DataFrame:
 def fill_zero(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Numeric NULLs become 0; other types keep their NULLs."""
     return df.fillna(0, subset=list(columns)) if columns else df.fillna(0)
+
+
+def preview(df: DataFrame, n: int = 20, order_by: Sequence[str] | None = None) -> DataFrame:
+    """``n`` rows for a look at the data; with ``order_by`` (a unique key) the choice is
+    repeatable, otherwise any ``n`` rows."""
+    out = df.orderBy(*order_by) if order_by else df
+    return out.limit(n)

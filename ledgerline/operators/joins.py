@@ -106,3 +106,22 @@ def match(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFra
 def combine(left: DataFrame, right: DataFrame, keys: str | Sequence[str]) -> DataFrame:
     """Full outer join on a (composite) key, keeping keys from either side."""
     return left.join(right, on=keys, how="full_outer")
+
+
+def enrich_many(
+    fact: DataFrame,
+    dims: Sequence[tuple[DataFrame, str, Sequence[str]]],
+    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+) -> DataFrame:
+    """Chain left joins of several dimensions onto a fact table.
+
+    Each entry is ``(dim, key, columns)``: the dimension, its join key (same name on both
+    sides) and the columns to take from it, which win over same-named fact columns.
+    """
+    out = fact
+    for dim, key, columns in dims:
+        cols = [c for c in columns if c != key]
+        d = dim.select(key, *cols)
+        out = out.drop(*[c for c in cols if c in out.columns])
+        out = out.join(sized_broadcast(d, max_broadcast_rows), on=key, how="left")
+    return out

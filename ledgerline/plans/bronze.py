@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.plans.context import Feeds, RunContext
-from ledgerline.sources.files import stamp_source
+from ledgerline.sources.files import read_csv, read_json, stamp_source
 from ledgerline.sources.jdbc import read_jdbc
 from ledgerline.tables.storage import sibling
 from ledgerline.tables.writer import read_table, require_columns, stage, write_table
@@ -38,6 +38,18 @@ def ingest(ctx: RunContext, df: DataFrame, table: str, label: str,
     return read_table(ctx.spark, path)
 
 
+def ingest_csv(ctx: RunContext, path: str, table: str, label: str,
+               schema=None) -> DataFrame:
+    """Land a headered CSV feed (types inferred unless ``schema`` is given)."""
+    return ingest(ctx, read_csv(ctx.spark, path, schema=schema), table, label)
+
+
+def ingest_json(ctx: RunContext, path: str, table: str, label: str,
+                multiline: bool = True, schema=None) -> DataFrame:
+    """Land JSON records (by default documents holding one top-level array each)."""
+    return ingest(ctx, read_json(ctx.spark, path, multiline=multiline, schema=schema), table, label)
+
+
 def ingest_feed(ctx: RunContext, feeds: Feeds, feed: str) -> DataFrame:
     table, label = BRONZE_TABLES[feed]
     return ingest(ctx, feeds.read(feed), table, label)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import timestamp_literal
+from ledgerline.operators.aggregates import pick_per_key
 from ledgerline.operators.columns import fill_zero
 from ledgerline.plans.silver import CLEAN_INVOICES_CTE_SQL, with_shipment_date
 from ledgerline.session import as_utc
@@ -39,17 +40,31 @@ def invoice_summary(finance: DataFrame) -> DataFrame:
 
 def vendor_summary(
     prep: DataFrame, registry: DataFrame, compliance: DataFrame,
-    run_time: _dt.datetime | None = None,
+    run_time: _dt.datetime | None = None, audits_from: str = "maxima",
 ) -> DataFrame:
     """The flagship gold table: one row per (vendor_id, vendor_name) with invoices, the
-    maxima of the vendor's audit columns (as stored in bronze) and of its registry columns,
-    and the run time."""
+    vendor's audit standing (as stored in bronze), the maxima of its registry columns and the
+    run time.
+
+    ``audits_from="maxima"`` takes each audit column's maximum separately (one row may mix
+    audits); ``"latest"`` takes the most recent audit as one consistent row (latest date,
+    then highest score, then greatest status).
+    """
     facts = invoice_summary(prep)
-    audits = compliance.groupBy("vendor_id").agg(
-        F.max("last_audit_date").alias("last_audit_date"),
-        F.max("compliance_score").alias("compliance_score"),
-        F.max("status").alias("compliance_status"),
-    )
+    if audits_from == "latest":
+        audits = pick_per_key(
+            compliance, ["vendor_id"], ["last_audit_date", "compliance_score", "status"],
+            keep_null_keys=False,
+        ).select("vendor_id", "last_audit_date", "compliance_score",
+                 F.col("status").alias("compliance_status"))
+    elif audits_from == "maxima":
+        audits = compliance.groupBy("vendor_id").agg(
+            F.max("last_audit_date").alias("last_audit_date"),
+            F.max("compliance_score").alias("compliance_score"),
+            F.max("status").alias("compliance_status"),
+        )
+    else:
+        raise ValueError(f"unknown audits_from {audits_from!r}")
     reg = registry.groupBy("vendor_id").agg(
         F.max("industry").alias("industry"),
         F.max("headquarters").alias("headquarters"),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.dates import parse_iso_date, parse_us_date, utc_date
 from ledgerline.functions.text import VENDOR_ID_PATTERN, normalize_key
 from ledgerline.operators.aggregates import pick_per_key, table_stats
+from ledgerline.operators.columns import preview
 from ledgerline.operators.joins import sized_broadcast
 from ledgerline.operators.quality import check_quality, in_range, not_null, unique
 from ledgerline.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
@@ -278,7 +279,7 @@ def registry_stats_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def invoice_preview(spark: SparkSession, source_dir: str, n: int = 20) -> DataFrame:
     """Any ``n`` invoice rows, for a look at the data."""
-    return Feeds(spark, source_dir).invoice_feed.limit(n)
+    return preview(Feeds(spark, source_dir).invoice_feed, n)
 
 
 def duplicate_invoice_report(spark: SparkSession, source_dir: str) -> DataFrame:

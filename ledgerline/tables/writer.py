@@ -352,3 +352,30 @@ def write_bucketed(
     finally:
         # The temporary entry only carried the layout to the writer; the files stay.
         spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def save_as_table(
+    df: DataFrame,
+    name: str,
+    *,
+    mode: str = "overwrite",
+    partition_by: Sequence[str] | None = None,
+    required_columns: Sequence[str] | None = None,
+    dry_run: bool = False,
+) -> str | None:
+    """Write a managed table ``layer.table`` (its files live under the layer's location).
+
+    Same checks as ``write_table``; prefer path tables plus ``register_table`` when other jobs
+    read the files by path.
+    """
+    require_columns(df, required_columns)
+    if dry_run:
+        return name
+    layer = name.rpartition(".")[0]
+    if layer:
+        df.sparkSession.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
+    writer = df.write.mode(mode).format("parquet")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.saveAsTable(name)
+    return name
