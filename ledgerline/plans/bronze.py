@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerline.plans.context import Feeds, RunContext
 from ledgerline.sources.files import read_csv, read_json, stamp_source
 from ledgerline.sources.jdbc import read_jdbc
-from ledgerline.tables.storage import sibling
+from ledgerline.tables.storage import remove_own, sibling
 from ledgerline.tables.writer import read_table, require_columns, stage, write_table
 
 # Bronze table name and ingestion label of each landed feed.
@@ -73,9 +73,14 @@ def ingest_database_table(
     There is no ``source_file`` for database rows.
     """
     raw = read_jdbc(ctx.spark, url, db_table, properties=properties, **(partition or {}))
-    staged = stage(raw, sibling(ctx.path("bronze", table), "snapshot"))
-    require_columns(staged, required)
-    return ingest(ctx, staged, table, label, source_file=False)
+    snapshot = sibling(ctx.path("bronze", table), "snapshot")
+    staged = stage(raw, snapshot)
+    try:
+        require_columns(staged, required)
+        landed = ingest(ctx, staged, table, label, source_file=False)
+    finally:
+        remove_own(ctx.spark, snapshot)
+    return landed
 
 
 def land_feed(spark: SparkSession, source_dir: str, feed: str) -> DataFrame:

@@ -166,8 +166,10 @@ def write_table(
             final_schema = _check_append(df, existing, merge_schema)
     if dry_run:
         return table
+    staged_at = None
     if mode == "overwrite" and _reads_path(df, path):
-        df = stage(df, storage.sibling(path, "staging"))
+        staged_at = storage.sibling(path, "staging")
+        df = stage(df, staged_at)
     before = 0
     if audit is not None and mode == "append" and storage.has_data(spark, path):
         before = _count(spark, path, final_schema, fmt)
@@ -179,6 +181,8 @@ def write_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
+    if staged_at is not None:
+        storage.remove_own(spark, staged_at)
     if table and fmt == "parquet":
         register_table(spark, path, table, final_schema, partition_by)
     if audit is not None:
