@@ -34,7 +34,8 @@ def ingest(ctx: RunContext, df: DataFrame, table: str, label: str,
     """Stamp provenance, overwrite ``bronze.<table>`` and register it; returns the table."""
     stamped = stamp_source(df, label, source_file)
     path = ctx.path("bronze", table)
-    write_table(stamped, path, mode="overwrite", table=ctx.name("bronze", table), audit=ctx.audit)
+    write_table(stamped, path, mode="overwrite", staged=True, table=ctx.name("bronze", table),
+                audit=ctx.audit)
     return read_table(ctx.spark, path)
 
 

@@ -124,7 +124,7 @@ class VendorFlow:
             validated = read_validated(self.spark, self.feeds.path("vendor_registry"), VENDOR_REGISTRY)
             prepared = silver.prepare_registry(validated, self.ctx.run_id, self.ctx.run_time)
             path = self.ctx.path("silver", "registry_adf")
-            write_table(prepared, path, mode="overwrite", compression="snappy",
+            write_table(prepared, path, mode="overwrite", compression="snappy", staged=True,
                         table=self.ctx.name("silver", "registry_adf"), audit=self.ctx.audit)
             return self.spark.read.parquet(path)
 
@@ -149,7 +149,8 @@ class VendorFlow:
         def run() -> DataFrame:
             path = self.ctx.path("silver", "vendor_compliance_clean")
             write_table(silver.clean_compliance(self.bronze_compliance()), path, mode="overwrite",
-                        table=self.ctx.name("silver", "vendor_compliance_clean"), audit=self.ctx.audit)
+                        staged=True, table=self.ctx.name("silver", "vendor_compliance_clean"),
+                        audit=self.ctx.audit)
             return self.spark.read.parquet(path)
 
         return self._once("silver.vendor_compliance_clean", run)
@@ -179,8 +180,8 @@ class VendorFlow:
                 self.bronze("vendor_master"), self.feeds.item_vendor_map,
             )
             path = self.ctx.path("silver", "shipment_detail")
-            write_table(rows, path, mode="overwrite", table=self.ctx.name("silver", "shipment_detail"),
-                        audit=self.ctx.audit)
+            write_table(rows, path, mode="overwrite", staged=True,
+                        table=self.ctx.name("silver", "shipment_detail"), audit=self.ctx.audit)
             return self.spark.read.parquet(path)
 
         return self._once("silver.shipment_detail", run)
@@ -214,7 +215,7 @@ class VendorFlow:
                 self.ctx.run_time,
             )
             path = self.ctx.path("gold", "final_vendor_summary")
-            write_table(summary, path, mode="overwrite", partition_by=["tier"],
+            write_table(summary, path, mode="overwrite", partition_by=["tier"], staged=True,
                         table=self.ctx.name("gold", "final_vendor_summary"), audit=self.ctx.audit)
             stored = self.spark.read.schema(summary.schema).parquet(path)
             self.log_run(stored)
@@ -237,8 +238,8 @@ class VendorFlow:
             assigned = silver.assign_items(self.bronze("inventory_feed"), self.feeds.item_vendor_map)
             rows = gold.operations_summary(assigned, self.bronze("shipment_feed"), self.bronze("vendor_master"))
             path = self.ctx.path("gold", "vendor_summary")
-            write_table(rows, path, mode="overwrite", table=self.ctx.name("gold", "vendor_summary"),
-                        audit=self.ctx.audit)
+            write_table(rows, path, mode="overwrite", staged=True,
+                        table=self.ctx.name("gold", "vendor_summary"), audit=self.ctx.audit)
             return self.spark.read.parquet(path)
 
         return self._once("gold.vendor_summary", run)

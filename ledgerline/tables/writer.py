@@ -142,6 +142,7 @@ def write_table(
     compression: str = "snappy",
     audit: WriteAudit | None = None,
     fmt: str = "parquet",
+    staged: bool = False,
 ) -> str | None:
     """Write ``df`` to ``path`` and optionally register it as ``table``.
 
@@ -152,6 +153,8 @@ def write_table(
       the table when absent. An append with undeclared columns fails unless ``merge_schema``;
       with it, the table widens and older rows read NULL in the new columns.
     * ``partition_by`` lays files out by column values; ``files`` fixes the number of files.
+    * ``staged`` (overwrite only): write the new rows to a hidden sibling folder and swap it in
+      when complete, so a failed write leaves the previous table whole instead of partial.
 
     Returns the registered table name, or ``None``.
     """
@@ -167,9 +170,10 @@ def write_table(
     if dry_run:
         return table
     staged_at = None
-    if mode == "overwrite" and _reads_path(df, path):
+    if mode == "overwrite" and not staged and _reads_path(df, path):
         staged_at = storage.sibling(path, "staging")
         df = stage(df, staged_at)
+    target = storage.sibling(path, "staging") if (staged and mode == "overwrite") else path
     before = 0
     if audit is not None and mode == "append" and storage.has_data(spark, path):
         before = _count(spark, path, final_schema, fmt)
@@ -180,7 +184,14 @@ def write_table(
         writer = writer.option("compression", compression)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(path)
+    try:
+        writer.save(target)
+    except Exception:
+        if target != path:
+            storage.remove_own(spark, target)
+        raise
+    if target != path:
+        swap_in(spark, target, path)
     if staged_at is not None:
         storage.remove_own(spark, staged_at)
     if table and fmt == "parquet":

@@ -151,3 +151,16 @@ def test_register_table_exposes_existing_files(spark):
     write_table(spark.createDataFrame([("a", "x"), ("b", "y")], "id string, p string"), path, partition_by=["p"])
     register_table(spark, path, "silver.registered_test", partition_by=["p"])
     assert spark.table("silver.registered_test").count() == 2
+
+
+def test_staged_overwrite_failure_keeps_previous_table(spark):
+    path = fresh()
+    write_table(spark.createDataFrame([(i,) for i in range(5)], "n int"), path)
+    bad = spark.range(5).select(
+        F.when(F.col("id") == 3, F.raise_error(F.lit("boom"))).otherwise(F.col("id")).cast("int").alias("n")
+    )
+    with pytest.raises(Exception):
+        write_table(bad, path, staged=True)
+    assert sorted(r[0] for r in spark.read.parquet(path).collect()) == [0, 1, 2, 3, 4]
+    write_table(spark.createDataFrame([(9,)], "n int"), path, staged=True)
+    assert [r[0] for r in spark.read.parquet(path).collect()] == [9]
