@@ -82,6 +82,8 @@ def upsert_table(
         target = spark.table(table)
     else:
         target = spark.read.parquet(path)
+    # Parquet answers a plain count from file metadata, so this costs no scan.
+    target_rows = 0 if first else spark.read.parquet(path).count()
     merged = plan_merge(target, source, keys, hash_col)
     counted, obs = observe_actions(merged)
     rows = counted.drop(ACTION)
@@ -103,6 +105,10 @@ def upsert_table(
             writer.parquet(staging)
         counts = obs.get
         result = MergeResult(**{a: int(counts[a]) for a in counts})
+        if result.kept + result.unchanged + result.updated != target_rows:
+            # A target row met several source rows with its key: the merge would multiply it.
+            storage.remove_own(spark, staging)
+            raise DuplicateKeyError("several source rows share a key that matches a target row")
         schema_changed = list(rows.columns) != list(target.columns)
         if result.inserted or result.updated or schema_changed:
             swap_in(spark, staging, path)

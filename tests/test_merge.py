@@ -163,3 +163,13 @@ def test_bucketed_target_is_not_shuffled_by_a_merge(spark):
     assert (result.inserted, result.updated, result.unchanged) == (500, 500, 0)
     assert spark.read.parquet(path).count() == 2500
     assert spark.table("silver.bucketed_merge_test").count() == 2500
+
+
+def test_duplicate_source_keys_may_load_first_but_never_multiply_target_rows(spark):
+    path = _path()
+    dup = fingerprint(spark.createDataFrame([("a", "1"), ("a", "2"), ("b", "3")], "k string, v string"))
+    first = upsert_table(dup, path, ["k"], check_unique=False)
+    assert first.inserted == 3
+    with pytest.raises(DuplicateKeyError):
+        upsert_table(dup, path, ["k"], check_unique=False)
+    assert spark.read.parquet(path).count() == 3
