@@ -134,10 +134,31 @@ def write_silver_upsert(
     audit: WriteAudit | None = None,
     check_unique: bool = True,
     buckets: int | None = None,
+    full_refresh: bool = False,
 ) -> MergeResult:
-    """Check required columns, fingerprint the rows, merge them and register the table."""
+    """Check required columns, fingerprint the rows, merge them and register the table.
+
+    ``full_refresh`` replaces the table with the source rows instead of merging (every row
+    counts as inserted); use it to rebuild a table whose history should not be kept.
+    """
     require_columns(df, required_columns)
     hashed = fingerprint(df, required_columns, hash_col)
+    if full_refresh:
+        keys = [primary_key] if isinstance(primary_key, str) else list(primary_key)
+        spark = df.sparkSession
+        staging = storage.sibling(path, "staging")
+        if buckets:
+            write_bucketed(hashed, staging, buckets, keys, partition_by)
+        else:
+            write_table(hashed, staging, mode="overwrite", partition_by=partition_by)
+        swap_in(spark, staging, path)
+        rows = spark.read.parquet(path).count()
+        if table:
+            register_table(spark, path, table, hashed.schema, partition_by,
+                           (buckets, keys) if buckets else None)
+        if audit is not None:
+            audit.record(table or path, "overwrite", rows)
+        return MergeResult(inserted=rows, rewritten=True)
     try:
         return upsert_table(
             hashed, path, primary_key, hash_col=hash_col, table=table, audit=audit,

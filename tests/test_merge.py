@@ -173,3 +173,15 @@ def test_duplicate_source_keys_may_load_first_but_never_multiply_target_rows(spa
     with pytest.raises(DuplicateKeyError):
         upsert_table(dup, path, ["k"], check_unique=False)
     assert spark.read.parquet(path).count() == 3
+
+
+def test_full_refresh_replaces_instead_of_merging(spark):
+    from ledgerline.tables.upsert import write_silver_upsert
+
+    path = _path()
+    old = spark.createDataFrame([("a", "1"), ("gone", "2")], "k string, v string")
+    write_silver_upsert(old, path, None, "k")
+    new = spark.createDataFrame([("a", "9")], "k string, v string")
+    result = write_silver_upsert(new, path, None, "k", full_refresh=True)
+    assert result.inserted == 1
+    assert [(r["k"], r["v"]) for r in spark.read.parquet(path).collect()] == [("a", "9")]

@@ -144,3 +144,25 @@ def test_ingest_csv_and_json_arrays(spark):
         json.dump(docs, fh, indent=2)
     forms = ingest_json(ctx, f"{folder}/web_forms_20250101.json", "web_forms", "web_forms").collect()
     assert sorted((r["comments"] for r in forms)) == ["café", "line one\nline two"]
+
+
+def test_finance_vendor_name_from_invoice_or_master(spark):
+    from ledgerline.plans.silver import finance_with_vendor
+
+    inv = spark.createDataFrame([("I1", "V1", "ACME TOOLS", 1.0, None, None, 1)],
+                                "invoice_id string, vendor_id string, vendor string, amount_usd double, invoice_date date, due_date date, paid_flag int")
+    vendors = spark.createDataFrame([(" v1", "Acme Tools Ltd", "North", 4.5)],
+                                    "vendor_id string, name string, location string, rating double")
+    assert finance_with_vendor(inv, vendors).first()["vendor_name"] == "ACME TOOLS"
+    row = finance_with_vendor(inv, vendors, name_from="master").first()
+    assert (row["vendor_name"], row["location"], row["rating"]) == ("Acme Tools Ltd", "North", 4.5)
+
+
+def test_overwrite_replaces_the_schema(spark):
+    from ledgerline.tables.writer import write_table
+
+    path = tempfile.mkdtemp(prefix="run-schema-", dir="/tmp") + "/t"
+    write_table(spark.createDataFrame([("a", 1)], "x string, y int"), path, table="silver.overwrite_schema_test")
+    write_table(spark.createDataFrame([(2.5,)], "z double"), path, table="silver.overwrite_schema_test")
+    assert spark.table("silver.overwrite_schema_test").columns == ["z"]
+    assert spark.read.parquet(path).columns == ["z"]
