@@ -125,3 +125,46 @@ def enrich_many(
         out = out.drop(*[c for c in cols if c in out.columns])
         out = out.join(sized_broadcast(d, max_broadcast_rows), on=key, how="left")
     return out
+
+
+def hot_keys(df: DataFrame, key: str, min_share: float) -> list:
+    """Key values holding at least ``min_share`` of the rows (never more than 1/min_share of
+    them). Counts are combined per task before the shuffle."""
+    n = df.count()
+    if n == 0:
+        return []
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+    hot = counts.filter(F.col(key).isNotNull() & (F.col("__n") >= F.lit(min_share * n)))
+    return [r[0] for r in hot.select(key).collect()]
+
+
+def salted_join(
+    big: DataFrame,
+    small: DataFrame,
+    on: str,
+    spread_by: str,
+    how: str = "inner",
+    salts: int = 16,
+    min_share: float = 0.01,
+) -> DataFrame:
+    """Equi-join on ``on`` with hot keys spread over ``salts`` tasks.
+
+    Rows of ``big`` whose key holds at least ``min_share`` of its rows get a salt from the hash
+    of ``spread_by`` (deterministic, so task retries see the same split); the rows of ``small``
+    with those keys are repeated once per salt. Other keys join as usual (salt 0). ``how`` is
+    ``"inner"`` or ``"left"`` (``big`` preserved). The result equals the plain join.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("salted joins preserve the big side only: use inner or left")
+    hot = hot_keys(big, on, min_share)
+    if not hot:
+        return big.join(small, on=on, how=how)
+    is_hot = F.col(on).isin(hot)
+    salted_big = big.withColumn(
+        "__salt", F.when(is_hot, F.pmod(F.xxhash64(spread_by), F.lit(salts))).otherwise(F.lit(0))
+    )
+    spread_small = small.withColumn(
+        "__salt",
+        F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
+    )
+    return salted_big.join(spread_small, on=[on, "__salt"], how=how).drop("__salt")

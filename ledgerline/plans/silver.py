@@ -22,7 +22,7 @@ from ledgerline.functions.hashing import row_fingerprint
 from ledgerline.functions.text import normalize_key, yes_flag
 from ledgerline.operators.aggregates import collapse_by_max, distinct_or_fail, pick_per_key
 from ledgerline.operators.columns import stamp_run
-from ledgerline.operators.joins import lookup, rejects, sized_broadcast
+from ledgerline.operators.joins import lookup, rejects, salted_join, sized_broadcast
 from ledgerline.session import as_utc
 
 # Columns of the clean invoice table that its fingerprint covers, in order.
@@ -217,14 +217,16 @@ def inventory_shipments(
     inventory: DataFrame, shipments: DataFrame, vendors: DataFrame, item_vendor: DataFrame
 ) -> DataFrame:
     """Each vendor's items paired with each of its shipments (equal vendor ids), with vendor
-    details and the backfilled shipment date. Hot vendors are split by adaptive skew joins."""
+    details and the backfilled shipment date."""
     items = assign_items(unique_items(inventory), item_vendor).select(
         "vendor_id", "item_id", "item_name", "quantity_on_hand", "reorder_level", "last_updated"
     )
     ships = with_shipment_date(current_shipments(shipments)).select(
         "vendor_id", "shipment_id", "ship_date", "shipment_date", "destination", "status"
     )
-    paired = items.join(ships, on="vendor_id", how="inner")
+    # A vendor may hold a large share of all shipments: its rows are spread over several
+    # tasks, and its (few) items are repeated to each of them.
+    paired = salted_join(ships, items, "vendor_id", spread_by="shipment_id", how="inner")
     return paired.join(sized_broadcast(vendor_details(vendors)), on="vendor_id", how="left").select(
         *INVENTORY_SHIPMENT_COLUMNS
     )
@@ -246,7 +248,7 @@ def shipment_detail(
         F.col("status").alias("shipment_status"),
     )
     names = vendors.select("vendor_id", F.col("name").alias("vendor_name"))
-    out = ships.join(items, on="vendor_id", how="left").join(
+    out = salted_join(ships, items, "vendor_id", spread_by="shipment_id", how="left").join(
         sized_broadcast(names), on="vendor_id", how="left"
     )
     return out.select(*SHIPMENT_DETAIL_COLUMNS)

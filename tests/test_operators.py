@@ -166,3 +166,21 @@ def test_overwrite_replaces_the_schema(spark):
     write_table(spark.createDataFrame([(2.5,)], "z double"), path, table="silver.overwrite_schema_test")
     assert spark.table("silver.overwrite_schema_test").columns == ["z"]
     assert spark.read.parquet(path).columns == ["z"]
+
+
+def test_salted_join_equals_plain_join_on_skewed_keys(spark):
+    from ledgerline.operators.joins import hot_keys, salted_join
+
+    # Made-up shipments: one vendor holds most rows; NULL and unmatched keys included.
+    big = spark.createDataFrame(
+        [(f"S{i}", "HOT" if i % 3 else f"V{i % 7}") for i in range(600)] + [("SN", None), ("SX", "NOPE")],
+        "shipment_id string, vendor_id string")
+    small = spark.createDataFrame([("HOT", "I1"), ("HOT", "I2"), ("V1", "I3"), ("V2", "I4"), (None, "I5")],
+                                  "vendor_id string, item_id string")
+    assert hot_keys(big, "vendor_id", 0.1) == ["HOT"]
+    for how in ("inner", "left"):
+        plain = big.join(small, "vendor_id", how).select("shipment_id", "vendor_id", "item_id")
+        salted = salted_join(big, small, "vendor_id", "shipment_id", how=how, salts=8).select(
+            "shipment_id", "vendor_id", "item_id")
+        key = lambda r: tuple(str(x) for x in r)
+        assert sorted(salted.collect(), key=key) == sorted(plain.collect(), key=key)
