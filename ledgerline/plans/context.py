@@ -45,8 +45,9 @@ class RunContext:
     audit: WriteAudit | None = None
     user: str | None = None
     extra: dict = field(default_factory=dict)
-    # Hash buckets of the silver upsert tables (by merge key); None stores them unbucketed.
-    buckets: int | None = None
+    # Hash buckets of new silver upsert tables (by merge key): a count, "auto" (sized from the
+    # first load) or None (unbucketed). Existing tables keep their layout.
+    buckets: int | str | None = "auto"
 
     @classmethod
     def create(
@@ -56,14 +57,12 @@ class RunContext:
         run_time: _dt.datetime | None = None,
         run_id: str = DEFAULT_RUN_ID,
         label: str = "run",
-        buckets: int | None = -1,
+        buckets: int | str | None = "auto",
     ) -> RunContext:
-        """``buckets=-1`` (default) sizes the silver buckets to the session's shuffle
-        partitions; pass a number to fix it, or None for unbucketed silver tables."""
+        """``buckets``: how new silver upsert tables are bucketed by their merge key — a
+        count, ``"auto"`` (sized from the first load) or None (not bucketed)."""
         root = root or run_folder(spark, label)
         wh = Warehouse(spark, root)
-        if buckets == -1:
-            buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
         return cls(spark, wh, as_utc(run_time), run_id, WriteAudit(spark, wh.audit_path),
                    buckets=buckets)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -18,8 +19,10 @@ from ledgerline.operators.merge import (
 )
 from ledgerline.tables import storage
 from ledgerline.tables.audit import WriteAudit
+from ledgerline.operators.joins import estimated_bytes
 from ledgerline.tables.writer import (
     _layout,
+    bucket_layout,
     register_table,
     require_columns,
     swap_in,
@@ -52,7 +55,7 @@ def upsert_table(
     audit: WriteAudit | None = None,
     check_unique: bool = True,
     partition_by: Sequence[str] | None = None,
-    buckets: int | None = None,
+    buckets: int | str | None = None,
 ) -> MergeResult:
     """Merge ``source`` into the table at ``path`` by ``keys`` (see ``operators.merge``).
 
@@ -61,25 +64,29 @@ def upsert_table(
     table's files are left untouched. ``check_unique`` fails on duplicate non-NULL source keys
     before anything is written. The table is registered by location when ``table`` is given.
 
-    With ``buckets`` (requires ``table``) the table is stored hash-bucketed by ``keys``: a
-    merge then reads the target as a bucketed scan and shuffles only the source, and the
-    merged rows come out of the join already one bucket per task.
+    With ``buckets`` (a count or ``"auto"``) a new table is stored
+    hash-bucketed by ``keys``: a merge then reads the target as a bucketed scan and shuffles
+    only the source, and the merged rows come out of the join already one bucket per task.
+    An existing table always keeps the layout it was written with.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     spark = source.sparkSession
-    if buckets and not table:
-        raise ValueError("a bucketed table needs a catalog name")
     if check_unique:
         dup = duplicate_keys(source, keys)
         if dup is not None:
             raise DuplicateKeyError(f"several source rows share the key {dict(zip(keys, dup))}")
-    bucket_by = (buckets, keys) if buckets else None
     first = not storage.has_data(spark, path)
+    buckets = _bucket_count(source, path, keys, buckets, first)
+    bucket_by = (buckets, keys) if buckets else None
+    scan_name = None
     if first:
         target = None
     elif buckets:
-        register_table(spark, path, table, spark.read.parquet(path).schema, partition_by, bucket_by)
-        target = spark.table(table)
+        # Only a catalog entry carries the bucket layout to the scan; without a table name a
+        # temporary entry is used and dropped again below.
+        scan_name = table or f"default.__merge_target_{uuid.uuid4().hex[:12]}"
+        register_table(spark, path, scan_name, spark.read.parquet(path).schema, partition_by, bucket_by)
+        target = spark.table(scan_name)
     else:
         target = spark.read.parquet(path)
     # Parquet answers a plain count from file metadata, so this costs no scan.
@@ -115,6 +122,8 @@ def upsert_table(
             result.rewritten = True
         else:
             storage.remove_own(spark, staging)
+    if scan_name and scan_name != table:
+        spark.sql(f"DROP TABLE IF EXISTS {scan_name}")
     if table:
         register_table(spark, path, table, rows.schema, partition_by, bucket_by)
     if audit is not None:
@@ -122,6 +131,33 @@ def upsert_table(
     return result
 
 
+BUCKET_TARGET_BYTES = 256 * 1024 * 1024
+
+
+def _bucket_count(source: DataFrame, path: str, keys: Sequence[str],
+                  requested: int | str | None, first: bool) -> int | None:
+    """How many buckets the table at ``path`` has, or gets on its first load.
+
+    An existing bucketed table keeps the layout it was written with. A new one gets the
+    requested count; ``"auto"`` sizes it from the optimizer's estimate of the first load
+    (about 256 MB per bucket), at most the session's shuffle partitions.
+    """
+    spark = source.sparkSession
+    if not first:
+        layout = bucket_layout(spark, path)
+        if layout is None:
+            return None
+        n, stored_keys = layout
+        if list(stored_keys) != list(keys):
+            raise ValueError(f"{path} is bucketed by {stored_keys}, not by {list(keys)}")
+        return n
+    if requested != "auto":
+        return requested
+    est = estimated_bytes(source) or 0
+    ceiling = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(ceiling, -(-est // BUCKET_TARGET_BYTES)))
+
+
 def write_silver_upsert(
     df: DataFrame,
     path: str,
@@ -133,7 +169,7 @@ def write_silver_upsert(
     partition_by: Sequence[str] | None = None,
     audit: WriteAudit | None = None,
     check_unique: bool = True,
-    buckets: int | None = None,
+    buckets: int | str | None = None,
     full_refresh: bool = False,
 ) -> MergeResult:
     """Check required columns, fingerprint the rows, merge them and register the table.
@@ -146,6 +182,7 @@ def write_silver_upsert(
     if full_refresh:
         keys = [primary_key] if isinstance(primary_key, str) else list(primary_key)
         spark = df.sparkSession
+        buckets = _bucket_count(hashed, path, keys, buckets, True)
         staging = storage.sibling(path, "staging")
         if buckets:
             write_bucketed(hashed, staging, buckets, keys, partition_by)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Sequence
 
@@ -342,6 +343,29 @@ def compact_table(
     return len(storage.data_files(spark, path))
 
 
+LAYOUT_ENTRY = "_bucketing"
+
+
+def bucket_layout(spark: SparkSession, path: str) -> tuple[int, list[str]] | None:
+    """The ``(buckets, keys)`` a table at ``path`` was written with, if it is bucketed.
+
+    The layout is kept in a hidden ``_bucketing`` entry inside the table folder, which
+    Parquet readers skip, so a later run reuses it whatever count it would pick itself.
+    """
+    entry = f"{path.rstrip('/')}/{LAYOUT_ENTRY}"
+    if not storage.path_exists(spark, entry):
+        return None
+    layout = json.loads(spark.read.text(entry).first()[0])
+    return int(layout["buckets"]), list(layout["keys"])
+
+
+def _record_layout(spark: SparkSession, path: str, buckets: int, keys: Sequence[str]) -> None:
+    text = json.dumps({"buckets": int(buckets), "keys": list(keys)})
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(
+        f"{path.rstrip('/')}/{LAYOUT_ENTRY}"
+    )
+
+
 def write_bucketed(
     df: DataFrame,
     path: str,
@@ -367,6 +391,7 @@ def write_bucketed(
     finally:
         # The temporary entry only carried the layout to the writer; the files stay.
         spark.sql(f"DROP TABLE IF EXISTS {name}")
+    _record_layout(spark, path, buckets, keys)
 
 
 def save_as_table(

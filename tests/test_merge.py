@@ -185,3 +185,32 @@ def test_full_refresh_replaces_instead_of_merging(spark):
     result = write_silver_upsert(new, path, None, "k", full_refresh=True)
     assert result.inserted == 1
     assert [(r["k"], r["v"]) for r in spark.read.parquet(path).collect()] == [("a", "9")]
+
+
+def test_existing_bucket_layout_wins_over_a_new_request(spark):
+    from ledgerline.tables.writer import bucket_layout
+
+    path = _path()
+    rows = fingerprint(spark.range(300).select(F.col("id").cast("string").alias("k"), F.lit("1").alias("v")))
+    upsert_table(rows, path, ["k"], buckets=4)
+    assert bucket_layout(spark, path) == (4, ["k"])
+    changed = fingerprint(spark.range(250, 400).select(F.col("id").cast("string").alias("k"), F.lit("2").alias("v")))
+    result = upsert_table(changed, path, ["k"], buckets=16)
+    assert (result.inserted, result.updated, result.unchanged, result.kept) == (100, 50, 0, 250)
+    assert bucket_layout(spark, path) == (4, ["k"])
+    got = {r["k"]: r["v"] for r in spark.read.parquet(path).collect()}
+    assert len(got) == 400 and got["0"] == "1" and got["399"] == "2" and got["260"] == "2"
+
+
+def test_auto_buckets_are_sized_from_the_first_load(spark):
+    from ledgerline.tables.writer import bucket_layout
+
+    path = _path()
+    stored = _path()
+    spark.createDataFrame([("a", "1")], "k string, v string").write.parquet(stored)
+    upsert_table(fingerprint(spark.read.parquet(stored)), path, ["k"], buckets="auto")
+    assert bucket_layout(spark, path) == (1, ["k"])
+    # A source of unknown size gets the session's shuffle partitions.
+    other = _path()
+    upsert_table(fingerprint(spark.createDataFrame([("a", "1")], "k string, v string")), other, ["k"], buckets="auto")
+    assert bucket_layout(spark, other)[0] == int(spark.conf.get("spark.sql.shuffle.partitions"))
