@@ -374,3 +374,31 @@ FROM (SELECT *, row_number() OVER (PARTITION BY submission_id ORDER BY landed_at
       FROM parsed WHERE submission_id IS NOT NULL AND ts IS NOT NULL)
 WHERE rn = 1
 """
+
+# Clean invoice rows without their load time (the fingerprint of amounts of 1e7 and more is
+# spelled differently by DuckDB and Spark, so compare it only below that).
+CLEAN_INVOICE_ROWS_SQL = f"""
+WITH {CLEAN_INVOICES_CTE_SQL}
+SELECT vendor_id, vendor, invoice_id, amount_usd, invoice_date, due_date, paid_flag, source_file,
+       ingestion_type, hashstring
+FROM clean
+"""
+
+# Registry rows as the dataflow shapes them, without the run stamps.
+REGISTRY_DATAFLOW_ROWS_SQL = """
+SELECT vendor_id, industry, headquarters, on_watchlist AS onwatchlist,
+       CAST(year(registration_date) AS INTEGER) AS registrationdate, tier
+FROM vendor_registry
+"""
+
+# The silver registry's business columns: one row per vendor id, NULL ids dropped.
+REGISTRY_ROWS_SQL = f"""
+SELECT DISTINCT * FROM ({REGISTRY_DATAFLOW_ROWS_SQL}) WHERE vendor_id IS NOT NULL
+"""
+
+# Invoices with registry attributes, without their fingerprint.
+FINANCE_REGISTRY_ROWS_SQL = f"""
+WITH {CLEAN_INVOICES_CTE_SQL}, registry AS ({REGISTRY_ROWS_SQL})
+SELECT f.*, r.industry, r.headquarters, r.onwatchlist, r.registrationdate, r.tier
+FROM finance_vendor f LEFT JOIN registry r ON r.vendor_id = f.vendor_id
+"""

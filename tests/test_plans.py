@@ -164,3 +164,43 @@ def test_scans_prune_columns_and_push_filters(spark, sf001):
     assert "PushedFilters: [IsNotNull(quantity_on_hand), IsNotNull(reorder_level)]" in text
     text = plan_text(spark, reports.late_arrival_report(spark, sf001))
     assert "ReadSchema: struct<invoice_date:string,landed_at:timestamp>" in text
+
+
+def _small_amount_hashes(rows, amount_at, hash_at):
+    """Rows with the fingerprint blanked where the amount is 1e7 or more."""
+    out = []
+    for r in rows:
+        r = list(r)
+        if r[amount_at] is not None and abs(r[amount_at]) >= 1e7:
+            r[hash_at] = None
+        out.append(tuple(r))
+    return out
+
+
+def test_silver_invoices_match_sql_apart_from_load_time(spark, sf001, duck):
+    from ledgerline.plans.silver import CLEAN_INVOICE_ROWS_SQL, INVOICE_COLUMNS
+
+    df = jobs.silver_invoices_table(spark, sf001)
+    assert df.select("ingestion_timestamp").distinct().count() == 1
+    got = df.select(*INVOICE_COLUMNS, "hashstring").collect()
+    want = duck.execute(CLEAN_INVOICE_ROWS_SQL).fetchall()
+    assert_same_rows(_small_amount_hashes(got, 3, 9), _small_amount_hashes(want, 3, 9))
+
+
+def test_registry_jobs_match_sql_apart_from_stamps(spark, sf001, duck):
+    from ledgerline.plans.silver import REGISTRY_COLUMNS, REGISTRY_DATAFLOW_ROWS_SQL, REGISTRY_ROWS_SQL
+
+    registry = jobs.registry_table(spark, sf001)
+    assert_same_rows(registry.select(*REGISTRY_COLUMNS).collect(), duck.execute(REGISTRY_ROWS_SQL).fetchall())
+    dataflow = jobs.registry_dataflow_output(spark, sf001)
+    assert dataflow.select("ingestion_timestamp", "source_tag", "pipeline_run_metadata").distinct().count() == 1
+    assert_same_rows(dataflow.select(*REGISTRY_COLUMNS).collect(),
+                     duck.execute(REGISTRY_DATAFLOW_ROWS_SQL).fetchall())
+
+
+def test_finance_registry_matches_sql_apart_from_fingerprint(spark, sf001, duck):
+    from ledgerline.plans.silver import FINANCE_REGISTRY_COLUMNS, FINANCE_REGISTRY_ROWS_SQL
+
+    df = jobs.finance_registry_table(spark, sf001)
+    assert_same_rows(df.select(*FINANCE_REGISTRY_COLUMNS).collect(),
+                     duck.execute(FINANCE_REGISTRY_ROWS_SQL).fetchall())
