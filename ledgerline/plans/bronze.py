@@ -115,7 +115,7 @@ def load_bronze_web_forms(spark: SparkSession, source_dir: str) -> DataFrame:
     return land_feed(spark, source_dir, "web_form_submissions")
 
 
-# --- reference SQL (DuckDB, over the landed feeds registered as views) ---------------------
+# --- the same results as SQL (DuckDB, over the landed feeds registered as views) ----------
 
 BRONZE_INVOICES_SQL = """
 SELECT invoice_id, vendor, amount_usd, invoice_date, due_date, paid, source_file,

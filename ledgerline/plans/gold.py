@@ -136,7 +136,7 @@ def operations_summary(assigned: DataFrame, shipments: DataFrame, vendors: DataF
     return _with_name(filled, vendors).select(*OPERATIONS_COLUMNS)
 
 
-# --- reference SQL (DuckDB, over the landed feeds registered as views) ---------------------
+# --- the same results as SQL (DuckDB, over the landed feeds registered as views) ----------
 
 OPERATIONS_SUMMARY_SQL = """
 WITH inv AS (

@@ -363,7 +363,7 @@ def delivery_flag_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return delivery_flag_mismatches(Feeds(spark, source_dir).shipment_feed)
 
 
-# --- reference SQL (DuckDB, over the landed feeds registered as views) ---------------------
+# --- the same results as SQL (DuckDB, over the landed feeds registered as views) ----------
 
 _SHIPMENT_DATE = silver.SHIPMENT_DATE_SQL
 

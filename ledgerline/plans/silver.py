@@ -268,7 +268,7 @@ def clean_web_forms(bronze: DataFrame) -> DataFrame:
     return one.select(*WEB_FORM_COLUMNS)
 
 
-# --- reference SQL (DuckDB, over the landed feeds registered as views) ---------------------
+# --- the same results as SQL (DuckDB, over the landed feeds registered as views) ----------
 
 # Common table expressions: resolved invoices, then one row per invoice id (NULL ids kept).
 CLEAN_INVOICES_CTE_SQL = """

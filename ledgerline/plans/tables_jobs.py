@@ -127,7 +127,7 @@ def registry_loaded_twice(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(*VENDOR_REGISTRY.fieldNames(), "hashstring")
 
 
-# --- reference SQL (DuckDB, over the landed feeds registered as views) ---------------------
+# --- the same results as SQL (DuckDB, over the landed feeds registered as views) ----------
 
 VENDOR_FINGERPRINTS_SQL = """
 SELECT vendor_id,

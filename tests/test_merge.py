@@ -1,4 +1,4 @@
-"""The merge contract: inserts, updates gated by fingerprints, keeps, NULL keys, schema
+"""The merge rules: inserts, updates gated by fingerprints, keeps, NULL keys, schema
 alignment, duplicate source keys, and agreement with a dictionary model."""
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ def test_first_merge_inserts_everything(spark):
     assert sorted(r[ACTION] for r in out.collect()) == ["inserted", "inserted"]
 
 
-def test_contract_cases(spark):
+def test_merge_rules_case_by_case(spark):
     target = spark.createDataFrame(
         [("same", "1", "h"), ("changed", "1", "h1"), ("only_t", "1", "h"), ("null_hash", "1", None),
          (None, "t", "h")], SCHEMA)

@@ -1,4 +1,4 @@
-"""Each query with a reference SQL statement gives the same rows as DuckDB over the feeds."""
+"""Each query with an SQL statement of its result gives the same rows as DuckDB over the feeds."""
 
 from __future__ import annotations
 
@@ -46,7 +46,7 @@ CASES = {
 
 
 @pytest.mark.parametrize("case", sorted(CASES))
-def test_query_matches_reference_sql(case, spark, sf001, duck):
+def test_query_matches_its_sql(case, spark, sf001, duck):
     run, sql = CASES[case]
     df = run(spark, sf001)
     res = duck.execute(sql)
@@ -69,7 +69,7 @@ CONFLICTS = {
 
 
 @pytest.mark.parametrize("case", sorted(CASES))
-def test_query_matches_reference_sql_on_odd_rows(case, spark, odd, duck_odd):
+def test_query_matches_its_sql_on_odd_rows(case, spark, odd, duck_odd):
     run, sql = CASES[case]
     if case in CONFLICTS and duck_odd.execute(CONFLICTS[case]).fetchall():
         with pytest.raises(DuplicateKeyError):
