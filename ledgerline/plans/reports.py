@@ -259,21 +259,25 @@ def invoice_summary_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def inventory_summary_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per vendor: inventory rows and total quantity on hand (items without a supplier go to the default vendor)."""
     f = Feeds(spark, source_dir)
     return gold.inventory_summary(silver.assign_items(f.inventory_feed, f.item_vendor_map), f.vendor_master)
 
 
 def low_stock_summary_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per vendor with any: inventory rows below their reorder level."""
     f = Feeds(spark, source_dir)
     return gold.low_stock_summary(silver.assign_items(f.inventory_feed, f.item_vendor_map), f.vendor_master)
 
 
 def shipment_summary_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per stored vendor id: shipments, delivered and pending counts, latest backfilled shipment date."""
     f = Feeds(spark, source_dir)
     return gold.shipment_summary(f.shipment_feed, f.vendor_master)
 
 
 def registry_stats_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One-row profile of the registry drop: rows, distinct vendors, registration date range."""
     return table_stats(Feeds(spark, source_dir).vendor_registry, "vendor_id", "registration_date")
 
 
@@ -283,30 +287,37 @@ def invoice_preview(spark: SparkSession, source_dir: str, n: int = 20) -> DataFr
 
 
 def duplicate_invoice_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Invoice ids landed more than once, with how their copies differ."""
     return duplicate_invoices(Feeds(spark, source_dir).invoice_feed)
 
 
 def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per landing month: invoice rows, rows with a valid date, rows landing over 90 days late."""
     return late_arrivals(Feeds(spark, source_dir).invoice_feed)
 
 
 def overdue_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per vendor: unpaid invoices past due at the cut-off, their amount and oldest due date."""
     return overdue_unpaid(clean_invoices(Feeds(spark, source_dir)))
 
 
 def monthly_spend_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per vendor and invoice month: invoices, invoiced amount and paid amount."""
     return monthly_spend(clean_invoices(Feeds(spark, source_dir)))
 
 
 def watchlist_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per registry tier: watch-listed vendors with invoices, their invoices and amount."""
     return watchlist_exposure(finance_registry(Feeds(spark, source_dir)))
 
 
 def shipment_delay_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per carrier and ship month: current shipments and how many ended delayed, cancelled or delivered."""
     return shipment_delays(Feeds(spark, source_dir).shipment_feed)
 
 
 def key_conformance_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per feed: how its vendor ids deviate from the canonical form and from the master."""
     f = Feeds(spark, source_dir)
     ids = {
         t: f.read(t).select("vendor_id")
@@ -317,6 +328,7 @@ def key_conformance_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def coverage_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every master vendor: which feeds mention it."""
     f = Feeds(spark, source_dir)
     resolved = silver.resolve_invoices(f.invoice_feed, f.vendor_name_map)
     return vendor_coverage(f.vendor_master, resolved, f.item_vendor_map, f.shipment_feed,
@@ -324,42 +336,51 @@ def coverage_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Checked and failing rows for each critical-field rule on the raw feeds."""
     return feed_quality(Feeds(spark, source_dir))
 
 
 def unmapped_invoice_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Invoice rows that name resolution drops, so the loss is visible."""
     f = Feeds(spark, source_dir)
     return silver.unmapped_invoices(f.invoice_feed, f.vendor_name_map)
 
 
 def latest_audit_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each vendor's most recent audit as one consistent row."""
     return latest_audit(Feeds(spark, source_dir).compliance_audits)
 
 
 def low_stock_items_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Inventory rows whose quantity on hand is below their reorder level."""
     inv = Feeds(spark, source_dir).inventory_feed
     return inv.filter(F.col("quantity_on_hand") < F.col("reorder_level"))
 
 
 def approx_invoices_per_vendor(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct invoice ids per vendor (HyperLogLog, about 1 % error)."""
     f = Feeds(spark, source_dir)
     resolved = silver.resolve_invoices(f.invoice_feed, f.vendor_name_map)
     return approx_distinct(resolved, ["vendor_id"], "invoice_id", rsd=0.01, alias="approx_invoices")
 
 
 def amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per vendor: exact count and approximate median, 90th and 99th percentile of amounts."""
     return approx_quantiles(clean_invoices(Feeds(spark, source_dir)), ["vendor_id"], "amount_usd")
 
 
 def top_vendors_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Normalised vendor names that dominate the invoice feed (skew check)."""
     return top_vendor_names(Feeds(spark, source_dir).invoice_feed)
 
 
 def payment_terms_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per vendor: spread of days from invoice date to due date."""
     return payment_terms(clean_invoices(Feeds(spark, source_dir)))
 
 
 def delivery_flag_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per carrier and ship month: shipments whose delivered flag contradicts their status."""
     return delivery_flag_mismatches(Feeds(spark, source_dir).shipment_feed)
 
 
