@@ -204,3 +204,17 @@ def test_finance_registry_matches_sql_apart_from_fingerprint(spark, sf001, duck)
     df = jobs.finance_registry_table(spark, sf001)
     assert_same_rows(df.select(*FINANCE_REGISTRY_COLUMNS).collect(),
                      duck.execute(FINANCE_REGISTRY_ROWS_SQL).fetchall())
+
+
+def test_vendor_extract_rows_come_back_whole(spark, sf001, duck):
+    rows = tables_jobs.vendor_extract(spark, sf001).collect()
+    master = {tuple(r) for r in duck.execute("SELECT * FROM vendor_master").fetchall()}
+    got = [tuple(r) for r in rows]
+    assert len(got) == min(100, len(master)) == len(set(got))
+    assert all(r in master for r in got)
+
+
+def test_inventory_export_is_one_file_with_every_row(spark, sf001, duck):
+    row = tables_jobs.inventory_parquet_export(spark, sf001).first()
+    assert row["data_files"] == 1
+    assert row["rows"] == duck.execute("SELECT count(*) FROM inventory_feed").fetchone()[0]
