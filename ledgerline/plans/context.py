@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,8 +43,6 @@ class RunContext:
     run_time: _dt.datetime
     run_id: str = DEFAULT_RUN_ID
     audit: WriteAudit | None = None
-    user: str | None = None
-    extra: dict = field(default_factory=dict)
     # Hash buckets of new silver upsert tables (by merge key): a count, "auto" (sized from the
     # first load) or None (unbucketed). Existing tables keep their layout.
     buckets: int | str | None = "auto"
@@ -69,7 +67,7 @@ class RunContext:
     def at(self, run_time: _dt.datetime) -> RunContext:
         """The same storage with another run time (for reruns)."""
         return RunContext(self.spark, self.warehouse, as_utc(run_time), self.run_id,
-                          self.audit, self.user, self.extra, self.buckets)
+                          self.audit, self.buckets)
 
     def path(self, layer: str, table: str) -> str:
         return self.warehouse.path(layer, table)

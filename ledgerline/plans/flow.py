@@ -22,7 +22,6 @@ from ledgerline.plans.context import Feeds, RunContext
 from ledgerline.plans.schemas import VENDOR_REGISTRY
 from ledgerline.sources.files import stamp_source
 from ledgerline.sources.validated import read_validated
-from ledgerline.tables.storage import has_data
 from ledgerline.tables.upsert import write_silver_upsert
 from ledgerline.tables.writer import write_table
 
@@ -249,12 +248,6 @@ class VendorFlow:
         self.gold_operations_summary()
 
 
-def tables_written(ctx: RunContext) -> list[str]:
-    """``layer.table`` of every table with data in the run's warehouse, in lineage order."""
-    order = MEDALLION_TABLES
-    return [t for t in order if has_data(ctx.spark, ctx.path(*t.split(".")))]
-
-
 # Every table a full run writes, in lineage order.
 MEDALLION_TABLES: Sequence[str] = (
     "bronze.finances_invoices", "bronze.inventory", "bronze.shipments", "bronze.vendors",

@@ -74,7 +74,6 @@ class Warehouse:
 
     spark: SparkSession
     root: str
-    register: bool = True
     _layers_ready: set = field(default_factory=set)
 
     def path(self, layer: str, table: str) -> str:
