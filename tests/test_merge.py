@@ -214,3 +214,22 @@ def test_auto_buckets_are_sized_from_the_first_load(spark):
     other = _path()
     upsert_table(fingerprint(spark.createDataFrame([("a", "1")], "k string, v string")), other, ["k"], buckets="auto")
     assert bucket_layout(spark, other)[0] == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_empty_source_changes_nothing(spark):
+    path = _path()
+    upsert_table(fingerprint(spark.createDataFrame([("a", "1")], "k string, v string")), path, ["k"])
+    before = sorted(spark.read.parquet(path).inputFiles())
+    result = upsert_table(fingerprint(spark.createDataFrame([], "k string, v string")), path, ["k"])
+    assert (result.inserted, result.updated, result.kept, result.rewritten) == (0, 0, 1, False)
+    assert sorted(spark.read.parquet(path).inputFiles()) == before
+
+
+def test_row_moving_between_partitions_leaves_no_copy_behind(spark):
+    path = _path()
+    s = "k string, region string"
+    upsert_table(fingerprint(spark.createDataFrame([("a", "north"), ("b", "south")], s)), path, ["k"],
+                 partition_by=["region"])
+    upsert_table(fingerprint(spark.createDataFrame([("a", "south")], s)), path, ["k"], partition_by=["region"])
+    got = sorted((r["k"], r["region"]) for r in spark.read.parquet(path).collect())
+    assert got == [("a", "south"), ("b", "south")]

@@ -164,3 +164,11 @@ def test_staged_overwrite_failure_keeps_previous_table(spark):
     assert sorted(r[0] for r in spark.read.parquet(path).collect()) == [0, 1, 2, 3, 4]
     write_table(spark.createDataFrame([(9,)], "n int"), path, staged=True)
     assert [r[0] for r in spark.read.parquet(path).collect()] == [9]
+
+
+def test_append_with_fewer_columns_reads_null_for_the_missing_ones(spark):
+    path = fresh()
+    write_table(spark.createDataFrame([("a", 1)], "name string, value bigint"), path, table="silver.narrow_append_test")
+    write_table(spark.createDataFrame([("b",)], "name string"), path, mode="append", table="silver.narrow_append_test")
+    got = sorted((tuple(r) for r in spark.table("silver.narrow_append_test").collect()), key=str)
+    assert got == sorted([("a", 1), ("b", None)], key=str)
