@@ -233,3 +233,23 @@ def test_row_moving_between_partitions_leaves_no_copy_behind(spark):
     upsert_table(fingerprint(spark.createDataFrame([("a", "south")], s)), path, ["k"], partition_by=["region"])
     got = sorted((r["k"], r["region"]) for r in spark.read.parquet(path).collect())
     assert got == [("a", "south"), ("b", "south")]
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(
+    first=st.dictionaries(st.sampled_from(list("abcdefgh")), vals, max_size=6),
+    second=st.dictionaries(st.sampled_from(list("abcdefgh")), vals, max_size=6),
+    buckets=st.sampled_from([None, 1, 3]),
+)
+def test_stored_upserts_agree_with_dictionary_model(spark, first, second, buckets):
+    path = _path()
+    schema = "k string, v string"
+    for batch in (first, second):
+        upsert_table(fingerprint(spark.createDataFrame(list(batch.items()), schema)), path, ["k"],
+                     buckets=buckets)
+    model = dict(first)
+    model.update(second)
+    if not model:
+        return
+    got = sorted(((r["k"], r["v"]) for r in spark.read.parquet(path).collect()), key=str)
+    assert got == sorted(model.items(), key=str)
