@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from ledgerline.functions.hashing import row_fingerprint
 from ledgerline.operators.merge import (
     ACTION,
+    ACTIONS,
     DuplicateKeyError,
     MergeResult,
     duplicate_keys,
@@ -99,8 +100,7 @@ def upsert_table(
             write_bucketed(rows, path, buckets, keys, partition_by)
         else:
             write_table(rows, path, mode="overwrite", partition_by=partition_by)
-        counts = obs.get
-        result = MergeResult(**{a: int(counts[a]) for a in counts}, rewritten=True)
+        result = MergeResult(**_action_counts(obs, merged), rewritten=True)
     else:
         staging = storage.sibling(path, "staging")
         if buckets:
@@ -110,8 +110,7 @@ def upsert_table(
             if partition_by:
                 writer = writer.partitionBy(*partition_by)
             writer.parquet(staging)
-        counts = obs.get
-        result = MergeResult(**{a: int(counts[a]) for a in counts})
+        result = MergeResult(**_action_counts(obs, merged))
         if result.kept + result.unchanged + result.updated != target_rows:
             # A target row met several source rows with its key: the merge would multiply it.
             storage.remove_own(spark, staging)
@@ -131,6 +130,17 @@ def upsert_table(
     return result
 
 
+def _action_counts(obs, merged: DataFrame) -> dict[str, int]:
+    """Per-action row counts observed during the write. When the optimizer proves the input
+    empty it drops the observation with the rest of the plan; count the actions then."""
+    try:
+        counts = obs.get
+        return {a: int(counts[a]) for a in ACTIONS}
+    except Exception:
+        got = {r[0]: int(r[1]) for r in merged.groupBy(ACTION).count().collect()}
+        return {a: got.get(a, 0) for a in ACTIONS}
+
+
 BUCKET_TARGET_BYTES = 256 * 1024 * 1024
 
 

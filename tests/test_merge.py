@@ -253,3 +253,12 @@ def test_stored_upserts_agree_with_dictionary_model(spark, first, second, bucket
         return
     got = sorted(((r["k"], r["v"]) for r in spark.read.parquet(path).collect()), key=str)
     assert got == sorted(model.items(), key=str)
+
+
+def test_empty_first_load_into_a_bucketed_table(spark):
+    path = _path()
+    result = upsert_table(fingerprint(spark.createDataFrame([], "k string, v string")), path, ["k"], buckets=1)
+    assert result.inserted == 0
+    later = upsert_table(fingerprint(spark.createDataFrame([("a", "1")], "k string, v string")), path, ["k"], buckets=1)
+    assert later.inserted == 1
+    assert [(r["k"], r["v"]) for r in spark.read.parquet(path).collect()] == [("a", "1")]
