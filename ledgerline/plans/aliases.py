@@ -5,7 +5,8 @@ name-map entries through two keys, tried in order:
 
 1. ``squashed``: upper-cased, common accents folded, everything but letters and digits removed
    (catches case, spacing, tabs, punctuation and accent variants);
-2. ``core``: the squashed name without legal-form words (LTD, LLC, GMBH, ...).
+2. ``words``: the same words in alphabetical order (catches reordered words);
+3. ``core``: the sorted words without legal-form words (LTD, LLC, GMBH, ...).
 
 Both are equi-joins. The candidate side is first reduced to one row per key (with the number
 of distinct vendors sharing it), so a popular key never multiplies rows; an ambiguous key
@@ -39,11 +40,19 @@ def squashed(name: Column) -> Column:
     return F.regexp_replace(folded, r"[^A-Z0-9]", "")
 
 
-def core(name: Column) -> Column:
+def _word_list(name: Column) -> Column:
     folded = F.translate(F.upper(name), ACCENTED, FOLDED)
-    words = F.regexp_replace(folded, r"[^A-Z0-9 ]", " ")
-    pattern = r"\b(" + "|".join(LEGAL_WORDS) + r")\b"
-    return F.regexp_replace(F.regexp_replace(words, pattern, " "), r"[^A-Z0-9]", "")
+    words = F.split(F.trim(F.regexp_replace(folded, r"[^A-Z0-9]+", " ")), " ")
+    return F.filter(words, lambda w: w != "")
+
+
+def words(name: Column) -> Column:
+    return F.array_join(F.array_sort(_word_list(name)), " ")
+
+
+def core(name: Column) -> Column:
+    kept = F.filter(_word_list(name), lambda w: ~w.isin(*LEGAL_WORDS))
+    return F.array_join(F.array_sort(kept), " ")
 
 
 def _by_key(candidates: DataFrame, key: str) -> DataFrame:
@@ -69,7 +78,11 @@ def resolve_aliases(invoices: DataFrame, vendor_map: DataFrame, master: DataFram
         names.join(vendor_map.select(F.col("vendor").alias("vendor_variant")), "vendor_variant", "left_anti")
         .groupBy("vendor_variant")
         .agg(F.count(F.lit(1)).alias("invoice_rows"))
-        .withColumns({"__sq": squashed(F.col("vendor_variant")), "__core": core(F.col("vendor_variant"))})
+        .withColumns({
+            "__sq": squashed(F.col("vendor_variant")),
+            "__words": words(F.col("vendor_variant")),
+            "__core": core(F.col("vendor_variant")),
+        })
     )
     names_of = master.select(normalize_key("vendor_id").alias("vendor_id"), F.upper(F.trim("name")).alias("master_name"))
     cands = (
@@ -77,26 +90,36 @@ def resolve_aliases(invoices: DataFrame, vendor_map: DataFrame, master: DataFram
             vendor_map.select("vendor_id", F.col("vendor").alias("master_name"))
         )
         .dropna()
-        .withColumns({"__sq": squashed(F.col("master_name")), "__core": core(F.col("master_name"))})
+        .withColumns({
+            "__sq": squashed(F.col("master_name")),
+            "__words": words(F.col("master_name")),
+            "__core": core(F.col("master_name")),
+        })
     )
     sq = _by_key(cands, "__sq").select(
         "__sq", F.col("vendor_id").alias("sq_id"), F.col("master_name").alias("sq_name"),
         F.col("candidates").alias("sq_n"),
     )
+    wo = _by_key(cands, "__words").select(
+        "__words", F.col("vendor_id").alias("wo_id"), F.col("master_name").alias("wo_name"),
+        F.col("candidates").alias("wo_n"),
+    )
     co = _by_key(cands, "__core").select(
         "__core", F.col("vendor_id").alias("co_id"), F.col("master_name").alias("co_name"),
         F.col("candidates").alias("co_n"),
     )
-    joined = unmapped.join(sq, "__sq", "left").join(co, "__core", "left")
-    rule = F.when(F.col("sq_id").isNotNull(), F.lit("squashed_name")).when(
-        F.col("co_id").isNotNull(), F.lit("core_name")
+    joined = unmapped.join(sq, "__sq", "left").join(wo, "__words", "left").join(co, "__core", "left")
+    rule = (
+        F.when(F.col("sq_id").isNotNull(), F.lit("squashed_name"))
+        .when(F.col("wo_id").isNotNull(), F.lit("same_words"))
+        .when(F.col("co_id").isNotNull(), F.lit("core_name"))
     )
     return joined.select(
         "vendor_variant", "invoice_rows",
-        F.coalesce("sq_id", "co_id").alias("vendor_id"),
-        F.coalesce("sq_name", "co_name").alias("master_name"),
+        F.coalesce("sq_id", "wo_id", "co_id").alias("vendor_id"),
+        F.coalesce("sq_name", "wo_name", "co_name").alias("master_name"),
         rule.alias("match_rule"),
-        F.coalesce("sq_n", "co_n", F.lit(0)).cast("bigint").alias("candidates"),
+        F.coalesce("sq_n", "wo_n", "co_n", F.lit(0)).cast("bigint").alias("candidates"),
     )
 
 

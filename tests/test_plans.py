@@ -91,7 +91,7 @@ def test_alias_resolution_matches_exact_squashed_names(spark, sf001):
 def test_alias_resolution_on_made_up_names(spark):
     # Made-up vendor names for the test.
     inv = spark.createDataFrame(
-        [("Acme Tools Ltd",), ("ACME TOOLS LTD\t",), ("acme  tools, ltd",), ("Acme Tools",),
+        [("Acme Tools Ltd",), ("ACME TOOLS LTD\t",), ("acme  tools, ltd",), ("Acme Tools",), ("Tools Acme Ltd",),
          ("Zenith Café GmbH",), ("ZENITH CAFE GMBH",), ("Nobody Inc",), (None,)], "vendor string")
     vmap = spark.createDataFrame([("ACME TOOLS LTD", "V1")], "vendor string, vendor_id string")
     master = spark.createDataFrame([("V1", "Acme Tools Ltd"), ("V2", "Zenith Café GmbH")], "vendor_id string, name string")
@@ -101,6 +101,7 @@ def test_alias_resolution_on_made_up_names(spark):
         "ACME TOOLS LTD\t": ("V1", "squashed_name"),
         "ACME  TOOLS, LTD": ("V1", "squashed_name"),
         "ACME TOOLS": ("V1", "core_name"),
+        "TOOLS ACME LTD": ("V1", "same_words"),
         "ZENITH CAFÉ GMBH": ("V2", "squashed_name"),
         "ZENITH CAFE GMBH": ("V2", "squashed_name"),
         "NOBODY INC": (None, None),
