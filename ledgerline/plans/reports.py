@@ -251,6 +251,29 @@ def delivery_flag_mismatches(shipments: DataFrame) -> DataFrame:
     )
 
 
+# Invoice amounts at or above this are reported as outliers (ordinary invoices are far below).
+OUTLIER_AMOUNT = 1_000_000.0
+
+
+def credit_notes(invoices: DataFrame, outlier_amount: float = OUTLIER_AMOUNT) -> DataFrame:
+    """Per vendor and invoice month (dated invoices): invoices, credit notes (negative
+    amounts) and their total, outliers (amounts at or above ``outlier_amount``) and their
+    total, and the total of the ordinary invoices in between."""
+    amount = F.col("amount_usd")
+    credit = amount < 0
+    outlier = amount >= F.lit(outlier_amount)
+    ordinary = (amount >= 0) & (amount < F.lit(outlier_amount))
+    dated = invoices.filter(F.col("invoice_date").isNotNull())
+    return dated.groupBy("vendor_id", F.trunc("invoice_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("invoices"),
+        F.count_if(credit).alias("credit_notes"),
+        F.coalesce(F.sum(F.when(credit, amount)), F.lit(0.0)).alias("credit_amount"),
+        F.count_if(outlier).alias("outliers"),
+        F.coalesce(F.sum(F.when(outlier, amount)), F.lit(0.0)).alias("outlier_amount"),
+        F.coalesce(F.sum(F.when(ordinary, amount)), F.lit(0.0)).alias("ordinary_amount"),
+    )
+
+
 # --- entry points over landed feeds -------------------------------------------------------
 
 def invoice_summary_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -379,6 +402,11 @@ def payment_terms_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return payment_terms(clean_invoices(Feeds(spark, source_dir)))
 
 
+def credit_note_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per vendor and invoice month: credit notes and huge outliers next to ordinary invoices."""
+    return credit_notes(clean_invoices(Feeds(spark, source_dir)))
+
+
 def delivery_flag_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per carrier and ship month: shipments whose delivered flag contradicts their status."""
     return delivery_flag_mismatches(Feeds(spark, source_dir).shipment_feed)
@@ -614,3 +642,14 @@ SELECT carrier, CAST(date_trunc('month', sd) AS DATE) AS ship_month, count(*) AS
        count(*) FILTER (WHERE NOT delivered AND says_delivered) AS delivered_not_flagged
 FROM d WHERE sd IS NOT NULL GROUP BY 1, 2
 """
+
+CREDIT_NOTES_SQL = f"""
+WITH {silver.CLEAN_INVOICES_CTE_SQL}
+SELECT vendor_id, CAST(date_trunc('month', invoice_date) AS DATE) AS month, count(*) AS invoices,
+       count(*) FILTER (WHERE amount_usd < 0) AS credit_notes,
+       coalesce(sum(amount_usd) FILTER (WHERE amount_usd < 0), 0.0) AS credit_amount,
+       count(*) FILTER (WHERE amount_usd >= 1000000) AS outliers,
+       coalesce(sum(amount_usd) FILTER (WHERE amount_usd >= 1000000), 0.0) AS outlier_amount,
+       coalesce(sum(amount_usd) FILTER (WHERE amount_usd >= 0 AND amount_usd < 1000000), 0.0) AS ordinary_amount
+FROM clean WHERE invoice_date IS NOT NULL GROUP BY 1, 2
+"""

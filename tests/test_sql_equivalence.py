@@ -28,6 +28,7 @@ CASES = {
     "low_stock_items": (reports.low_stock_items_report, reports.LOW_STOCK_ITEMS_SQL),
     "payment_terms": (reports.payment_terms_report, reports.PAYMENT_TERMS_SQL),
     "delivery_flags": (reports.delivery_flag_report, reports.DELIVERY_FLAG_MISMATCHES_SQL),
+    "credit_notes": (reports.credit_note_report, reports.CREDIT_NOTES_SQL),
     "bronze_invoices": (bronze.load_bronze_invoices, bronze.BRONZE_INVOICES_SQL),
     "bronze_shipments": (bronze.load_bronze_shipments, bronze.BRONZE_SHIPMENTS_SQL),
     "bronze_web_forms": (bronze.load_bronze_web_forms, bronze.BRONZE_WEB_FORMS_SQL),
