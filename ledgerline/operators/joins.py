@@ -146,17 +146,21 @@ def salted_join(
     how: str = "inner",
     salts: int = 16,
     min_share: float = 0.01,
+    hot: list | None = None,
 ) -> DataFrame:
     """Equi-join on ``on`` with hot keys spread over ``salts`` tasks.
 
     Rows of ``big`` whose key holds at least ``min_share`` of its rows get a salt from the hash
     of ``spread_by`` (deterministic, so task retries see the same split); the rows of ``small``
     with those keys are repeated once per salt. Other keys join as usual (salt 0). ``how`` is
-    ``"inner"`` or ``"left"`` (``big`` preserved). The result equals the plain join.
+    ``"inner"`` or ``"left"`` (``big`` preserved). The result equals the plain join whatever
+    keys are salted, so ``hot`` may be found on a cheaper input (e.g. the raw feed's key
+    column) and passed in.
     """
     if how not in ("inner", "left"):
         raise ValueError("salted joins preserve the big side only: use inner or left")
-    hot = hot_keys(big, on, min_share)
+    if hot is None:
+        hot = hot_keys(big.select(on), on, min_share)
     if not hot:
         return big.join(small, on=on, how=how)
     is_hot = F.col(on).isin(hot)

@@ -22,7 +22,7 @@ from ledgerline.functions.hashing import row_fingerprint
 from ledgerline.functions.text import normalize_key, yes_flag
 from ledgerline.operators.aggregates import collapse_by_max, distinct_or_fail, pick_per_key
 from ledgerline.operators.columns import stamp_run
-from ledgerline.operators.joins import lookup, rejects, salted_join, sized_broadcast
+from ledgerline.operators.joins import hot_keys, lookup, rejects, salted_join, sized_broadcast
 from ledgerline.session import as_utc
 
 # Columns of the clean invoice table that its fingerprint covers, in order.
@@ -58,6 +58,8 @@ COMPLIANCE_COLUMNS = ["vendor_id", "compliance_score", "last_audit_date", "statu
 # Vendor of items that have no entry in the item-to-vendor map.
 DEFAULT_ITEM_VENDOR = "V0000000000"
 REGISTRY_SOURCE_TAG = "vendor_registry_adf"
+# A vendor holding at least this share of all shipments is spread over several tasks.
+HOT_SHARE = 0.01
 
 
 # --- invoices -----------------------------------------------------------------------------
@@ -225,8 +227,10 @@ def inventory_shipments(
         "vendor_id", "shipment_id", "ship_date", "shipment_date", "destination", "status"
     )
     # A vendor may hold a large share of all shipments: its rows are spread over several
-    # tasks, and its (few) items are repeated to each of them.
-    paired = salted_join(ships, items, "vendor_id", spread_by="shipment_id", how="inner")
+    # tasks, and its (few) items are repeated to each of them. Hot vendors are found on the
+    # raw feed's vendor column, a one-column scan.
+    hot = hot_keys(shipments.select("vendor_id"), "vendor_id", HOT_SHARE)
+    paired = salted_join(ships, items, "vendor_id", spread_by="shipment_id", how="inner", hot=hot)
     return paired.join(sized_broadcast(vendor_details(vendors)), on="vendor_id", how="left").select(
         *INVENTORY_SHIPMENT_COLUMNS
     )
@@ -248,7 +252,8 @@ def shipment_detail(
         F.col("status").alias("shipment_status"),
     )
     names = vendors.select("vendor_id", F.col("name").alias("vendor_name"))
-    out = salted_join(ships, items, "vendor_id", spread_by="shipment_id", how="left").join(
+    hot = hot_keys(shipments.select("vendor_id"), "vendor_id", HOT_SHARE)
+    out = salted_join(ships, items, "vendor_id", spread_by="shipment_id", how="left", hot=hot).join(
         sized_broadcast(names), on="vendor_id", how="left"
     )
     return out.select(*SHIPMENT_DETAIL_COLUMNS)
