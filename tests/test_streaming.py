@@ -70,3 +70,28 @@ def test_web_form_appends_keep_the_first_arrival_across_restarts(spark):
     stream_web_form_appends(spark, landing, target, checkpoint)
     got = {r["submission_id"]: (r["comments"], r["source_file"]) for r in written_submissions(spark, target).collect()}
     assert got == {"S1": ("first", "web_forms_1"), "S3": ("new", "web_forms_2")}
+
+
+def test_shipment_status_keeps_state_across_restarts(spark):
+    from ledgerline.plans.schemas import SHIPMENT_FEED
+    from ledgerline.streaming.shipments import STATUS_COLUMNS, stream_shipment_status
+
+    root = tempfile.mkdtemp(prefix="run-stream-", dir="/tmp")
+    landing = f"{root}/landing"
+    t1, t2 = dt.datetime(2024, 1, 1, 9), dt.datetime(2024, 1, 3, 9)
+    # Made-up shipments for the test: SHP1 is re-sent as delivered in the second file.
+    land(spark, landing, "shipments_1", [
+        ("SHP1", "V1", "1/1/2024", "1/5/2024", "Town", "In Transit", "Carrier", False, "shipments_1", t1),
+        ("SHP2", None, "1/1/2024", "1/5/2024", "Town", "Pending", "Carrier", None, "shipments_1", t1),
+    ], SHIPMENT_FEED, 0)
+    target, checkpoint = f"{root}/status", f"{root}/checkpoint"
+    stream_shipment_status(spark, landing, target, checkpoint, table="silver.status_stream_test", buckets=2)
+    land(spark, landing, "shipments_2", [
+        ("SHP1", "V1", "1/1/2024", "1/5/2024", "Town", "Delivered", "Carrier", True, "shipments_2", t2),
+    ], SHIPMENT_FEED, 1)
+    stream_shipment_status(spark, landing, target, checkpoint, table="silver.status_stream_test", buckets=2)
+    got = {r["shipment_id"]: tuple(r) for r in spark.read.parquet(target).select(*STATUS_COLUMNS).collect()}
+    assert got == {
+        "SHP1": ("SHP1", "V1", "Delivered", True, t2, 2),
+        "SHP2": ("SHP2", None, "Pending", None, t1, 1),
+    }
