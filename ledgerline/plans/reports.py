@@ -167,21 +167,24 @@ def vendor_coverage(
     master: DataFrame, invoices_resolved: DataFrame, item_vendor: DataFrame,
     shipments: DataFrame, compliance: DataFrame, registry: DataFrame,
 ) -> DataFrame:
-    """For every master vendor, which feeds mention it (ids compared normalised)."""
-    def mentions(df: DataFrame, flag: str) -> DataFrame:
-        return (
-            df.select(normalize_key("vendor_id").alias("vendor_id")).dropna().distinct()
-            .withColumn(flag, F.lit(True))
-        )
+    """For every master vendor, which feeds mention it (ids compared normalised).
 
-    out = master_ids(master)
-    flags = {
+    All feeds' ids go through one union and one grouped aggregate (combined per task before
+    the shuffle), then meet the master ids in a single join.
+    """
+    feeds = {
         "has_invoices": invoices_resolved, "has_items": item_vendor, "has_shipments": shipments,
         "has_audit": compliance, "in_registry": registry,
     }
-    for flag, df in flags.items():
-        out = out.join(mentions(df, flag), on="vendor_id", how="left")
-    return out.select("vendor_id", *[F.coalesce(F.col(f), F.lit(False)).alias(f) for f in flags])
+    tagged = None
+    for flag, df in feeds.items():
+        part = df.select(normalize_key("vendor_id").alias("vendor_id"), F.lit(flag).alias("__feed"))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    seen = tagged.dropna(subset=["vendor_id"]).groupBy("vendor_id").agg(
+        *[F.max(F.col("__feed") == flag).alias(flag) for flag in feeds]
+    )
+    out = master_ids(master).join(seen, on="vendor_id", how="left")
+    return out.select("vendor_id", *[F.coalesce(F.col(f), F.lit(False)).alias(f) for f in feeds])
 
 
 def latest_audit(compliance: DataFrame) -> DataFrame:
