@@ -7,6 +7,8 @@ import json
 import tempfile
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ledgerline.operators.columns import (
@@ -184,3 +186,22 @@ def test_salted_join_equals_plain_join_on_skewed_keys(spark):
             "shipment_id", "vendor_id", "item_id")
         key = lambda r: tuple(str(x) for x in r)
         assert sorted(salted.collect(), key=key) == sorted(plain.collect(), key=key)
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=st.lists(st.tuples(st.sampled_from(["a", "b", "c", None]), st.integers(0, 3),
+                               st.sampled_from(["x", "y", None])), max_size=12))
+def test_pick_per_key_matches_a_brute_force_choice(spark, rows):
+    from ledgerline.operators.aggregates import pick_per_key
+
+    df = spark.createDataFrame(rows, "k string, t int, s string")
+    got = sorted((tuple(r) for r in pick_per_key(df, ["k"], ["t", "s"]).collect()), key=str)
+    best = {}
+    for k, t, s in rows:
+        if k is None:
+            continue
+        cand = (t, "" if s is None else "\x01" + s)  # NULL sorts lowest
+        if k not in best or cand > best[k][0]:
+            best[k] = (cand, (k, t, s))
+    want = [v[1] for v in best.values()] + [r for r in rows if r[0] is None]
+    assert got == sorted(want, key=str)
