@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +36,7 @@ class ChunkTable:
         self.max_chunks = max_chunks
         pieces = [self.library.id_to_piece(i) for i in range(self.library.get_piece_size())]
         self.independent = MARKER in pieces and not any(MARKER in piece.lstrip(MARKER) for piece in pieces)
-        self.ids: dict[str, list[int]] = {}
+        self.ids: dict[str, bytes] = {}  # four bytes an id
         self.decoded: dict[str, str] = {}
 
     def _segment(self, chunks: list[str]) -> None:
@@ -42,16 +44,16 @@ class ChunkTable:
         it stands for the chunk's first space."""
         ids = self.library.encode([chunk[1:] for chunk in chunks], num_threads=1)
         texts = self.library.decode(ids, num_threads=1)
-        self.ids.update(zip(chunks, ids, strict=True))
+        self.ids.update(zip(chunks, map(_packed, ids), strict=True))
         self.decoded.update(zip(chunks, [" " + text for text in texts], strict=True))
-        self.ids[" "] = [self.library.piece_to_id(MARKER)]
+        self.ids[" "] = _packed([self.library.piece_to_id(MARKER)])
         self.decoded[" "] = " "
 
-    def encode(self, texts: list[str]) -> tuple[list[list[int]], list[str]]:
+    def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[str]]:
         """The ids of each text as the library gives them, and the text that it decodes them to."""
         if not self.independent:
             ids = self.library.encode(texts, num_threads=1)
-            return ids, self.library.decode(ids, num_threads=1)
+            return [np.array(found, np.int32) for found in ids], self.library.decode(ids, num_threads=1)
         marked = [self.library.normalize(text).replace(MARKER, " ") if text else "" for text in texts]
         chunks = [CHUNK.findall(text) for text in marked]
         if len(self.ids) > self.max_chunks:
@@ -59,10 +61,14 @@ class ChunkTable:
             self.decoded.clear()
         if new := set(chain.from_iterable(chunks)).difference(self.ids):
             self._segment(list(new))
-        ids = [list(chain.from_iterable(map(self.ids.__getitem__, found))) for found in chunks]
+        ids = [np.frombuffer(b"".join(map(self.ids.__getitem__, found)), np.int32) for found in chunks]
         return ids, ["".join(map(self.decoded.__getitem__, found))[1:] for found in chunks]
 
 
+def _packed(ids: list[int]) -> bytes:
+    return array("i", ids).tobytes()
+
+
 def encode(docs: DataFrame, model_file: str) -> DataFrame:
     """One row per row of ``docs``: doc_id, ids (as the library encodes the whole text, without begin
     or end ids) and decoded (the text of these ids).

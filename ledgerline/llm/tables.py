@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.session import storage_root
+from ledgerline.session import run_folder
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -16,7 +16,9 @@ def read_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder, so that reading it twice neither
-    computes it twice nor depends on the executors that made it."""
-    storage_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` once to the shared storage folder, so that reading it twice neither computes it
+    twice nor depends on the executors that made it."""
+    spark = df.sparkSession
+    folder = run_folder(spark, "step")
+    df.write.option("compression", "zstd").parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)

@@ -90,7 +90,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 200_000, min_share:
 
     At most ``max_rows`` labelled documents count, those whose ids have the least hashes. A
     beginning needs ``min_share`` of the toxic documents and two at least, and must be at least
-    thirty times as frequent in them as elsewhere. It must also stand before many different words,
+    thirty times as frequent in them as elsewhere, with at most one clean document to fifty. It must also stand before many different words,
     which what copies of one toxic document have in common does not. Of beginnings that contain
     each other the shortest stays. Null labels and texts are left out; repeated ids count once.
     """
@@ -113,7 +113,10 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 200_000, min_share:
         return Grammar({})
     rate = (F.col("toxic") / total.toxic) / ((F.col("clean") + 0.5) / max(total.clean, 1))
     marked = counts.filter(
-        (F.col("stem") != "") & (F.col("toxic") >= max(2, min_share * total.toxic)) & (rate >= 30)
+        (F.col("stem") != "")
+        & (F.col("toxic") >= max(2, min_share * total.toxic))
+        & (rate >= 30)
+        & (F.col("clean") <= 0.02 * F.col("toxic"))
     )
     pairs = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{4,}(?=\P{L}+(\p{L}+))"), F.lit(0))
     following = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{4,}(?=\P{L}+(\p{L}+))"), F.lit(1))
