@@ -130,9 +130,9 @@ def mix(docs: DataFrame, share: float = 1.5, most: float = 2.0) -> DataFrame:
 def mixed(docs: DataFrame) -> DataFrame:
     """``docs`` with each row as often as the mix takes it, columns unchanged. Rows of one doc_id
     all come as often as the one taken most; rows without an id are left out."""
-    copies = mix(docs).groupBy("doc_id").agg(F.max("copies").alias("copies_")).filter("copies_ > 0")
-    repeated = docs.join(copies, "doc_id").withColumn("copies_", F.explode(F.sequence(F.lit(1), F.col("copies_"))))
-    return repeated.select(docs.columns)
+    copies = mix(docs).groupBy("doc_id").agg(F.max("copies").alias("copies")).filter("copies > 0")
+    taken = copies.select("doc_id", F.explode(F.sequence(F.lit(1), "copies"))).select("doc_id")
+    return docs.join(taken, "doc_id").select(docs.columns)
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -178,7 +178,7 @@ def close_pairs(ids: np.ndarray, sizes: np.ndarray, sketches: list[bytes], group
     return np.concatenate(pairs)
 
 
-def _candidates(members: DataFrame, every: bool) -> DataFrame:
+def _candidates(members: DataFrame, sets: DataFrame, every: bool) -> DataFrame:
     """Columns a and b: different pairs from ``close_pairs`` of each meeting. ``members`` has a row
     for each meeting and set, with the group that the set belongs to so far."""
 
@@ -200,7 +200,8 @@ def _candidates(members: DataFrame, every: bool) -> DataFrame:
         if len(rows) > 1:
             yield compared()
 
-    ordered = members.select("meeting", "set", "size", "sketch", "group").repartition("meeting")
+    described = members.join(sets, "set").select("meeting", "set", "size", "sketch", "group")
+    ordered = described.repartition("meeting")
     return ordered.sortWithinPartitions("meeting", "set").mapInArrow(task, "a long, b long").distinct()
 
 
@@ -233,18 +234,19 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     sets = rows.filter("size > 0").groupBy("set").agg(
         *(F.first(name).alias(name) for name in ("size", "sketch", "doc_id", "text_hash"))
     )
-    members = _meetings(texts).select("meeting", F.explode("members").alias("set"))
-    members = keep(members.join(sets, "set"))
+    members = keep(_meetings(texts).select("meeting", F.explode("members").alias("set")))
 
-    wanted = members.select("set", "doc_id", "text_hash").dropDuplicates(["set"])
+    wanted = sets.join(members.select("set").distinct(), "set", "left_semi").select("set", "doc_id", "text_hash")
     wanted = wanted.withColumnsRenamed({"doc_id": "id", "text_hash": "hash"})
     same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash"))
     compared = keep(texts.join(wanted, same).select("set", "text").dropDuplicates(["set"]))
 
-    links = keep(_verified(_candidates(members.withColumn("group", F.col("set")), every=False), compared))
+    links = keep(_verified(_candidates(members.withColumn("group", F.col("set")), sets, every=False), compared))
     groups = connected_components(links).select(F.col("node").alias("set"), F.col("component").alias("group"))
-    apart = members.join(groups, "set", "left").withColumn("group", F.coalesce("group", "set"))
-    more = _verified(_candidates(apart, every=True), compared)
+    apart = keep(members.join(groups, "set", "left").withColumn("group", F.coalesce("group", "set")))
+    split = apart.groupBy("meeting").agg(F.min("group").alias("least"), F.max("group").alias("most"))
+    apart = apart.join(split.filter("least <> most").select("meeting"), "meeting")
+    more = _verified(_candidates(apart, sets, every=True), compared)
     groups = connected_components(links.unionByName(more))
 
     grouped = rows.join(groups, rows.set == groups.node, "left").select(

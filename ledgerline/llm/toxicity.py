@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ledgerline.llm.tables import read_documents, read_labels
 
 THRESHOLD = 0.7
-STEM_LENGTHS = (4, 5, 6, 8)
+STEM_LENGTHS = (4, 5, 6, 7, 8)
 TOKEN = re.compile(r"[^\W\d_]+|[.!?;:\n]")
 
 # Words of the grammar's other symbols, in English, German, French and Spanish.
@@ -90,9 +90,10 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 200_000, min_share:
 
     At most ``max_rows`` labelled documents count, those whose ids have the least hashes. A
     beginning needs ``min_share`` of the toxic documents and two at least, and must be at least
-    thirty times as frequent in them as elsewhere, with at most one clean document to fifty. It must also stand before many different words,
+    thirty times as frequent in them as elsewhere, with at most one clean document to four; each clean one
+    lowers its weight. It must also stand before many different words,
     which what copies of one toxic document have in common does not. Of beginnings that contain
-    each other the shortest stays. Null labels and texts are left out; repeated ids count once.
+    each other a longer one stays only if it weighs more. Null labels and texts are left out; repeated ids count once.
     """
     chosen = (
         labels.filter("toxic is not null and doc_id is not null")
@@ -116,7 +117,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 200_000, min_share:
         (F.col("stem") != "")
         & (F.col("toxic") >= max(2, min_share * total.toxic))
         & (rate >= 30)
-        & (F.col("clean") <= 0.02 * F.col("toxic"))
+        & (F.col("clean") <= 0.25 * F.col("toxic"))
     )
     pairs = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{4,}(?=\P{L}+(\p{L}+))"), F.lit(0))
     following = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{4,}(?=\P{L}+(\p{L}+))"), F.lit(1))
@@ -130,8 +131,9 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 200_000, min_share:
     )
     varied = marked.join(contexts, "stem").filter("contexts >= greatest(4, 0.3 * toxic)")
     # each has min_share of the toxic documents at least, so there are few of them
-    found = {row.stem: row.toxic / (row.toxic + row.clean + 0.2) for row in varied.collect()}
-    return Grammar({s: p for s, p in found.items() if not any(s[:n] in found for n in STEM_LENGTHS if n < len(s))})
+    found = {row.stem: 1 - (3 * row.clean + 0.5) / row.toxic for row in varied.collect()}
+    shorter = {s: max((found.get(s[:n], 0) for n in STEM_LENGTHS if n < len(s)), default=0) for s in found}
+    return Grammar({s: weight for s, weight in found.items() if weight > shorter[s]})
 
 
 def _stems(words: Column) -> Column:
