@@ -29,6 +29,10 @@ def parse_us_date(c: str | Column) -> Column:
     return F.when(c.rlike(US_DATE_SHAPE), F.try_to_date(c, "M/d/yyyy"))
 
 
+# The last second of the year 9999, up to which Spark has timestamps.
+LAST_SECOND = 253_402_300_799
+
+
 def parse_date(c: str | Column, formats: tuple[str, ...] = ("yyyy-MM-dd",)) -> Column:
     """First format that parses the text, else NULL. Shapes are checked before parsing."""
     parsers = {"yyyy-MM-dd": parse_iso_date, "M/d/yyyy": parse_us_date}
@@ -42,6 +46,8 @@ def parse_epoch_or_iso(c: str | Column, epoch_unit: str = "millis") -> Column:
     c = _col(c)
     digits = c.rlike(DIGITS)
     number = c.try_cast("bigint")
+    last = LAST_SECOND * {"millis": 1000, "micros": 1_000_000}.get(epoch_unit, 1)
+    number = F.when(number <= last, number)
     if epoch_unit == "millis":
         epoch = F.timestamp_millis(number)
     elif epoch_unit == "seconds":
@@ -50,10 +56,10 @@ def parse_epoch_or_iso(c: str | Column, epoch_unit: str = "millis") -> Column:
         epoch = F.timestamp_micros(number)
     else:
         raise ValueError(f"unknown epoch unit {epoch_unit!r}")
-    with_offset = F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX")
+    time = "yyyy-MM-dd'T'HH:mm[:ss][.SSSSSS]"
     iso = F.coalesce(
-        F.try_to_timestamp(c, with_offset),
-        F.try_to_timestamp(F.concat(c, F.lit("Z")), with_offset),
+        *(F.try_to_timestamp(c, F.lit(time + offset)) for offset in ("XXX", "XX", "X")),
+        F.try_to_timestamp(F.concat(c, F.lit("Z")), F.lit(time + "XXX")),
     )
     return F.when(digits, epoch).when(c.contains("T"), iso)
 

@@ -196,7 +196,12 @@ def assign_items(inventory: DataFrame, item_vendor: DataFrame,
 
 
 def unique_items(inventory: DataFrame) -> DataFrame:
-    """Exact repeated inventory rows once; fails when one item id has differing rows."""
+    """Exact repeated inventory rows once, whichever files they came in; fails when one item id
+    has differing rows."""
+    if "source_file" in inventory.columns:
+        own = [name for name in inventory.columns if name != "source_file"]
+        first = inventory.groupBy(*own).agg(F.min("source_file").alias("source_file"))
+        inventory = first.select(inventory.columns)
     return distinct_or_fail(inventory, ["item_id"], "inventory rows")
 
 

@@ -63,7 +63,8 @@ def read_parquet(
 def file_name() -> Column:
     """Base name of the file each row was read from (URL-decoded)."""
     path = F.col("_metadata.file_path")
-    return F.url_decode(F.regexp_extract(path, r"([^/]+)$", 1))
+    name = F.regexp_extract(path, r"([^/]+)$", 1)
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))  # a plus sign stands for itself
 
 
 def stamp_source(df: DataFrame, label: str, source_file: bool = True) -> DataFrame:

@@ -11,8 +11,11 @@ from ledgerline.tables.storage import path_exists
 
 def read_landing(spark: SparkSession, folder: str, schema: StructType,
                  files_per_batch: int | None = 500) -> DataFrame:
-    """A stream over the Parquet files landing in ``folder``, oldest first."""
-    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    """A stream over the Parquet files landing in ``folder``, oldest first.
+
+    A file counts however much older than the newest one it is: late deliveries keep old times.
+    """
+    reader = spark.readStream.schema(schema).option("latestFirst", "false").option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
     return reader.parquet(folder)

@@ -85,6 +85,8 @@ def register_table(
     layer = name.rpartition(".")[0]
     if layer:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
+    if _keep_managed(spark, name, path, schema):
+        return name
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
     if bucket_by:
@@ -96,6 +98,21 @@ def register_table(
     return name
 
 
+def _keep_managed(spark: SparkSession, name: str, path: str, schema: StructType) -> bool:
+    """Whether ``name`` is a managed table over ``path`` already. Dropping a managed table deletes
+    its files, so one that lies elsewhere or has other columns is refused, not replaced."""
+    if not spark.catalog.tableExists(name) or spark.catalog.getTable(name).tableType != "MANAGED":
+        return False
+    location = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").filter("col_name = 'Location'").first().data_type
+    same_place = location.partition(":")[2].lstrip("/") == path.partition(":")[2].lstrip("/") or location.endswith(
+        "/" + path.strip("/")
+    )
+    if not same_place or {(f.name, f.dataType) for f in spark.table(name).schema} != {(f.name, f.dataType) for f in schema}:
+        raise ValueError(f"{name} is a managed table; drop or rename it before registering {path}")
+    spark.catalog.refreshTable(name)
+    return True
+
+
 def _existing_schema(spark: SparkSession, path: str) -> StructType | None:
     if not storage.has_data(spark, path):
         return None
@@ -310,7 +327,7 @@ def export_extract(
     if fmt == "csv":
         writer.option("header", "true").option("quoteAll", "false").option(
             "ignoreLeadingWhiteSpace", "false"
-        ).option("ignoreTrailingWhiteSpace", "false").option("emptyValue", '""').csv(path)
+        ).option("ignoreTrailingWhiteSpace", "false").option("emptyValue", '""').option("escape", '"').csv(path)
     elif fmt == "json":
         writer.option("ignoreNullFields", "false").json(path)
     else:
