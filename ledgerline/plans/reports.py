@@ -135,6 +135,23 @@ def shipment_delays(shipments: DataFrame) -> DataFrame:
     )
 
 
+def shipment_lead_times(shipments: DataFrame) -> DataFrame:
+    """Per carrier and ship month: least, mean and greatest days from ship date to expected
+    delivery, over each shipment's latest row; rows without both dates are left out."""
+    order = ["landed_at", "status", "carrier", "ship_date", "expected_delivery_date"]
+    current = pick_per_key(shipments, ["shipment_id"], order)
+    shipped, expected = parse_us_date("ship_date"), parse_us_date("expected_delivery_date")
+    dated = current.select(
+        "carrier", F.trunc(shipped, "month").alias("ship_month"), F.date_diff(expected, shipped).alias("days")
+    ).filter("days is not null")
+    return dated.groupBy("carrier", "ship_month").agg(
+        F.count("*").alias("shipments"),
+        F.min("days").alias("min_days"),
+        F.avg("days").alias("mean_days"),
+        F.max("days").alias("max_days"),
+    )
+
+
 def master_ids(master: DataFrame) -> DataFrame:
     """Distinct normalised, non-NULL master vendor ids."""
     return master.select(normalize_key("vendor_id").alias("vendor_id")).dropna().distinct()
@@ -342,6 +359,11 @@ def shipment_delay_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return shipment_delays(Feeds(spark, source_dir).shipment_feed)
 
 
+def lead_time_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per carrier and ship month: how many days carriers promise to take."""
+    return shipment_lead_times(Feeds(spark, source_dir).shipment_feed)
+
+
 def key_conformance_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per feed: how its vendor ids deviate from the canonical form and from the master."""
     f = Feeds(spark, source_dir)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import parse_epoch_or_iso
+from ledgerline.plans.reports import shipment_lead_times
 from ledgerline.plans.silver import unique_items
 from ledgerline.sources.files import file_name
 from ledgerline.streaming.common import read_landing, run_available
@@ -62,3 +63,17 @@ def test_repeated_items_in_two_files_count_once(spark):
     found = unique_items(spark.createDataFrame(rows, "item_id string, quantity int, source_file string"))
     assert sorted(tuple(r) for r in found.collect()) == [("ITM1", 2, "a.csv"), ("ITM2", None, "b.csv")]
     assert found.filter(F.col("item_id") == "ITM1").count() == 1
+
+
+def test_lead_times_use_the_latest_row_and_real_dates(spark):
+    day = dt.datetime(2024, 1, 1)
+    rows = [
+        ("S1", "A", "1/31/2024", "2/2/2024", "Pending", day),
+        ("S1", "A", "1/31/2024", "2/5/2024", "Delivered", day + dt.timedelta(1)),
+        ("S2", "A", "1/2/2024", "1/1/2024", "Pending", day),
+        ("S3", "A", "2/30/2024", "3/1/2024", "Pending", day),
+        ("S4", None, "3/1/2024", "3/1/2024", "Pending", day),
+    ]
+    names = "shipment_id string, carrier string, ship_date string, expected_delivery_date string, status string, landed_at timestamp"
+    found = {tuple(r) for r in shipment_lead_times(spark.createDataFrame(rows, names)).collect()}
+    assert found == {("A", dt.date(2024, 1, 1), 2, -1, 2.0, 5), (None, dt.date(2024, 3, 1), 1, 0, 0.0, 0)}
