@@ -147,6 +147,41 @@ def plan_merge(
     return matched.unionByName(null_src).unionByName(null_tgt)
 
 
+def changed_rows(
+    target: DataFrame,
+    source: DataFrame,
+    keys: Sequence[str],
+    hash_col: str | None = "hashstring",
+) -> DataFrame:
+    """Source rows as the merged table will hold them, each with its ``_merge_action``.
+
+    The same rules as ``plan_merge`` without the rows that only the target has. Of the target,
+    only the keys, the fingerprint and columns that the source lacks are read.
+    """
+    columns, given = list(target.columns), set(source.columns)
+    compared = [hash_col] if hash_col and hash_col in given and hash_col in columns else []
+    if hash_col and hash_col in given and not compared:
+        columns.append(hash_col)
+    types = dict(source.dtypes) | dict(target.dtypes)
+    read = dict.fromkeys([*keys, *compared, *(c for c in columns if c not in given)])
+    stored = target.filter(~_any_null(keys)).select(
+        *[F.col(c).alias(f"__t_{c}") for c in read], F.lit(True).alias("__t_present")
+    )
+    on = [F.col(k) == F.col(f"__t_{k}") for k in keys]
+    matched = source.filter(~_any_null(keys)).join(stored, on, "left")
+    action = F.when(F.col("__t_present").isNull(), F.lit("inserted"))
+    for c in compared:
+        action = action.when(F.col(c).eqNullSafe(F.col(f"__t_{c}")), F.lit("unchanged"))
+
+    def values(of_target: bool) -> list[Column]:
+        other = {c: F.col(f"__t_{c}") if of_target else F.lit(None) for c in columns if c not in given}
+        return [other.get(c, F.col(c)).cast(types[c]).alias(c) for c in columns]
+
+    rows = matched.select(*values(True), action.otherwise(F.lit("updated")).alias(ACTION))
+    unkeyed = source.filter(_any_null(keys)).select(*values(False), F.lit("inserted").alias(ACTION))
+    return rows.unionByName(unkeyed)
+
+
 def observe_actions(merged: DataFrame) -> tuple[DataFrame, Observation]:
     """Attach per-action counters that fill in while the merged rows are written."""
     obs = Observation("merge_actions")

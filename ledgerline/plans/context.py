@@ -43,9 +43,6 @@ class RunContext:
     run_time: _dt.datetime
     run_id: str = DEFAULT_RUN_ID
     audit: WriteAudit | None = None
-    # Hash buckets of new silver upsert tables (by merge key): a count, "auto" (sized from the
-    # first load) or None (unbucketed). Existing tables keep their layout.
-    buckets: int | str | None = "auto"
 
     @classmethod
     def create(
@@ -55,19 +52,14 @@ class RunContext:
         run_time: _dt.datetime | None = None,
         run_id: str = DEFAULT_RUN_ID,
         label: str = "run",
-        buckets: int | str | None = "auto",
     ) -> RunContext:
-        """``buckets``: how new silver upsert tables are bucketed by their merge key — a
-        count, ``"auto"`` (sized from the first load) or None (not bucketed)."""
         root = root or run_folder(spark, label)
         wh = Warehouse(spark, root)
-        return cls(spark, wh, as_utc(run_time), run_id, WriteAudit(spark, wh.audit_path),
-                   buckets=buckets)
+        return cls(spark, wh, as_utc(run_time), run_id, WriteAudit(spark, wh.audit_path))
 
     def at(self, run_time: _dt.datetime) -> RunContext:
         """The same storage with another run time (for reruns)."""
-        return RunContext(self.spark, self.warehouse, as_utc(run_time), self.run_id,
-                          self.audit, self.buckets)
+        return RunContext(self.spark, self.warehouse, as_utc(run_time), self.run_id, self.audit)
 
     def path(self, layer: str, table: str) -> str:
         return self.warehouse.path(layer, table)

@@ -95,7 +95,6 @@ class VendorFlow:
         self.merges[table] = write_silver_upsert(
             rows, self.ctx.path("silver", table), self.ctx.name("silver", table), keys,
             required_columns=columns, audit=self.ctx.audit, check_unique=check_unique,
-            buckets=self.ctx.buckets,
         )
         return self._read("silver", table)
 

@@ -35,16 +35,14 @@ def current_status(shipments: DataFrame) -> DataFrame:
 
 def stream_shipment_status(
     spark: SparkSession, landing: str, target: str, checkpoint: str,
-    *, table: str | None = None, buckets: int | None = None, files_per_batch: int | None = 500,
+    *, table: str | None = None, files_per_batch: int | None = 500,
 ) -> None:
-    """Fold every shipment file not yet committed into the status table, then stop. With
-    ``table`` and ``buckets`` the table is bucketed by shipment id, so a batch merge shuffles
-    only the batch's updated keys."""
+    """Fold every shipment file not yet committed into the status table, then stop."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         # Merging updated keys is idempotent, so a replayed batch writes the same rows.
         upsert_table(batch.select(*STATUS_COLUMNS), target, ["shipment_id"], hash_col=None,
-                     table=table, buckets=buckets, check_unique=False)
+                     table=table, check_unique=False)
 
     query = (
         current_status(read_landing(spark, landing, SHIPMENT_FEED, files_per_batch))

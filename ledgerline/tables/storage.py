@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
@@ -25,23 +26,25 @@ def _is_data_file(name: str) -> bool:
     return not (name.startswith("_") or name.startswith("."))
 
 
-def data_files(spark: SparkSession, path: str) -> list[str]:
-    """Visible data files below ``path`` (hidden ``_``/``.`` entries and folders skipped)."""
+def _data_files(spark: SparkSession, path: str) -> Iterator[str]:
     fs, p = _fs(spark, path)
     if not fs.exists(p):
-        return []
-    out: list[str] = []
+        return
     it = fs.listFiles(p, True)
     while it.hasNext():
         st = it.next()
         rel = str(st.getPath().toString())[len(str(fs.makeQualified(p).toString())):]
         if all(_is_data_file(part) for part in rel.split("/") if part):
-            out.append(str(st.getPath().toString()))
-    return out
+            yield str(st.getPath().toString())
+
+
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """Visible data files below ``path`` (hidden ``_``/``.`` entries and folders skipped)."""
+    return list(_data_files(spark, path))
 
 
 def has_data(spark: SparkSession, path: str) -> bool:
-    return len(data_files(spark, path)) > 0
+    return next(_data_files(spark, path), None) is not None
 
 
 def rename(spark: SparkSession, src: str, dst: str) -> None:

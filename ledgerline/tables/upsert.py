@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerline.functions.hashing import row_fingerprint
 from ledgerline.operators.merge import (
@@ -13,6 +14,7 @@ from ledgerline.operators.merge import (
     ACTIONS,
     DuplicateKeyError,
     MergeResult,
+    changed_rows,
     duplicate_keys,
     insert_if_absent,
     observe_actions,
@@ -20,14 +22,12 @@ from ledgerline.operators.merge import (
 )
 from ledgerline.tables import storage
 from ledgerline.tables.audit import WriteAudit
-from ledgerline.operators.joins import estimated_bytes
 from ledgerline.tables.writer import (
-    _layout,
-    bucket_layout,
+    read_partitioned,
     register_table,
+    replace_partitions,
     require_columns,
-    swap_in,
-    write_bucketed,
+    stage,
     write_table,
 )
 
@@ -56,80 +56,87 @@ def upsert_table(
     audit: WriteAudit | None = None,
     check_unique: bool = True,
     partition_by: Sequence[str] | None = None,
-    buckets: int | str | None = None,
 ) -> MergeResult:
     """Merge ``source`` into the table at ``path`` by ``keys`` (see ``operators.merge``).
 
-    The first load writes the source as the table. Later loads write the merged rows to a
-    staging folder and swap it in only when rows were inserted or updated; otherwise the
-    table's files are left untouched. ``check_unique`` fails on duplicate non-NULL source keys
-    before anything is written. The table is registered by location when ``table`` is given.
-
-    With ``buckets`` (a count or ``"auto"``) a new table is stored
-    hash-bucketed by ``keys``: a merge then reads the target as a bucketed scan and shuffles
-    only the source, and the merged rows come out of the join already one bucket per task.
-    An existing table always keeps the layout it was written with.
+    The first load writes the source as the table. Later loads first write the rows that are new
+    or changed to a hidden folder, reading only keys and fingerprints of the table. Without such
+    rows the table's files are left untouched. Otherwise the other rows are copied next to them:
+    in a table with ``partition_by`` only those of partitions that gain or lose a row, else all.
+    ``check_unique`` fails on duplicate non-NULL source keys before anything is written. The
+    table is registered by location when ``table`` is given.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
+    partition_by = list(partition_by or [])
     spark = source.sparkSession
     if check_unique:
-        dup = duplicate_keys(source, keys)
-        if dup is not None:
-            raise DuplicateKeyError(f"several source rows share the key {dict(zip(keys, dup))}")
-    first = not storage.has_data(spark, path)
-    buckets = _bucket_count(source, path, keys, buckets, first)
-    bucket_by = (buckets, keys) if buckets else None
-    scan_name = None
-    if first:
-        target = None
-    elif buckets:
-        # Only a catalog entry carries the bucket layout to the scan; without a table name a
-        # temporary entry is used and dropped again below.
-        scan_name = table or f"default.__merge_target_{uuid.uuid4().hex[:12]}"
-        register_table(spark, path, scan_name, spark.read.parquet(path).schema, partition_by, bucket_by)
-        target = spark.table(scan_name)
-    else:
-        target = spark.read.parquet(path)
-    # Parquet answers a plain count from file metadata, so this costs no scan.
-    target_rows = 0 if first else spark.read.parquet(path).count()
-    merged = plan_merge(target, source, keys, hash_col)
-    counted, obs = observe_actions(merged)
-    rows = counted.drop(ACTION)
-    if first:
-        if buckets:
-            write_bucketed(rows, path, buckets, keys, partition_by)
-        else:
-            write_table(rows, path, mode="overwrite", partition_by=partition_by)
-        result = MergeResult(**_action_counts(obs, merged), rewritten=True)
+        _refuse_duplicates(source, keys)
+    if storage.has_data(spark, path):
+        types = {c: source.schema[c].dataType for c in partition_by if c in source.columns}
+        target = read_partitioned(spark, path, types)
+        if not check_unique:  # several new rows may share a key, but none that the table has
+            _refuse_duplicates(source.join(target.select(*keys), keys, "left_semi"), keys)
+        result, schema = _merge(target, source, path, keys, hash_col, partition_by)
     else:
-        staging = storage.sibling(path, "staging")
-        if buckets:
-            write_bucketed(rows, staging, buckets, keys, partition_by, shuffle=False)
-        else:
-            writer = _layout(rows, partition_by, None).write.mode("overwrite")
-            if partition_by:
-                writer = writer.partitionBy(*partition_by)
-            writer.parquet(staging)
-        result = MergeResult(**_action_counts(obs, merged))
-        if result.kept + result.unchanged + result.updated != target_rows:
-            # A target row met several source rows with its key: the merge would multiply it.
-            storage.remove_own(spark, staging)
-            raise DuplicateKeyError("several source rows share a key that matches a target row")
-        schema_changed = list(rows.columns) != list(target.columns)
-        if result.inserted or result.updated or schema_changed:
-            swap_in(spark, staging, path)
-            result.rewritten = True
-        else:
-            storage.remove_own(spark, staging)
-    if scan_name and scan_name != table:
-        spark.sql(f"DROP TABLE IF EXISTS {scan_name}")
+        merged = plan_merge(None, source, keys, hash_col)
+        counted, obs = observe_actions(merged)
+        write_table(counted.drop(ACTION), path, mode="overwrite", partition_by=partition_by)
+        result, schema = MergeResult(**_action_counts(obs, merged), rewritten=True), source.schema
     if table:
-        register_table(spark, path, table, rows.schema, partition_by, bucket_by)
+        register_table(spark, path, table, schema, partition_by)
     if audit is not None:
         audit.record(table or path, "merge", result.rows_after)
     return result
 
 
+def _refuse_duplicates(source: DataFrame, keys: Sequence[str]) -> None:
+    dup = duplicate_keys(source, keys)
+    if dup is not None:
+        raise DuplicateKeyError(f"several source rows share the key {dict(zip(keys, dup))}")
+
+
+def _merge(
+    target: DataFrame, source: DataFrame, path: str, keys: list[str], hash_col: str | None, partition_by: list[str]
+) -> tuple[MergeResult, StructType]:
+    """Merge into a table that has rows; returns the counts and the table's schema afterwards."""
+    spark = source.sparkSession
+    merged = changed_rows(target, source, keys, hash_col)
+    counted, obs = observe_actions(merged)
+    staging = storage.sibling(path, "changes")
+    try:
+        changes = stage(counted.filter(F.col(ACTION).isin("inserted", "updated")), staging)
+        result = MergeResult(**_action_counts(obs, merged))
+        # Parquet answers a plain count from file metadata, so this costs no scan.
+        result.kept = target.count() - result.updated - result.unchanged
+        new = changes.drop(ACTION)
+        widened = new.columns != target.columns
+        if result.inserted or result.updated or widened:
+            updated = changes.filter(F.col(ACTION) == "updated").select(*keys)
+            if widened or not partition_by or not _merge_partitions(target, new, updated, path, keys, partition_by):
+                rows = target.join(updated, keys, "left_anti").unionByName(new, allowMissingColumns=True)
+                write_table(rows.select(*new.columns), path, partition_by=partition_by, staged=True)
+            result.rewritten = True
+    finally:
+        storage.remove_own(spark, staging)
+    return result, new.schema
+
+
+def _merge_partitions(
+    target: DataFrame, new: DataFrame, updated: DataFrame, path: str, keys: list[str], partition_by: list[str]
+) -> bool:
+    """Rewrite only the partitions, by their first column, that gain or lose a row. Does nothing
+    and returns False if one of them would be left without rows, as its files would then stay."""
+    first = partition_by[0]
+    gone = target.join(updated, keys, "left_semi").select(first)
+    values = [row[0] for row in new.select(first).union(gone).distinct().collect()]  # one a folder
+    part = target.filter(F.col(first).isin([v for v in values if v is not None]) | F.lit(None in values) & F.col(first).isNull())
+    rows = part.join(updated, keys, "left_anti").select(*new.columns).unionByName(new)
+    if not part.select(*partition_by).distinct().subtract(rows.select(*partition_by)).isEmpty():
+        return False
+    replace_partitions(rows, path, partition_by)
+    return True
+
+
 def _action_counts(obs, merged: DataFrame) -> dict[str, int]:
     """Per-action row counts observed during the write. When the optimizer proves the input
     empty it drops the observation with the rest of the plan; count the actions then."""
@@ -141,33 +148,6 @@ def _action_counts(obs, merged: DataFrame) -> dict[str, int]:
         return {a: got.get(a, 0) for a in ACTIONS}
 
 
-BUCKET_TARGET_BYTES = 256 * 1024 * 1024
-
-
-def _bucket_count(source: DataFrame, path: str, keys: Sequence[str],
-                  requested: int | str | None, first: bool) -> int | None:
-    """How many buckets the table at ``path`` has, or gets on its first load.
-
-    An existing bucketed table keeps the layout it was written with. A new one gets the
-    requested count; ``"auto"`` sizes it from the optimizer's estimate of the first load
-    (about 256 MB per bucket), at most the session's shuffle partitions.
-    """
-    spark = source.sparkSession
-    if not first:
-        layout = bucket_layout(spark, path)
-        if layout is None:
-            return None
-        n, stored_keys = layout
-        if list(stored_keys) != list(keys):
-            raise ValueError(f"{path} is bucketed by {stored_keys}, not by {list(keys)}")
-        return n
-    if requested != "auto":
-        return requested
-    est = estimated_bytes(source) or 0
-    ceiling = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(ceiling, -(-est // BUCKET_TARGET_BYTES)))
-
-
 def write_silver_upsert(
     df: DataFrame,
     path: str,
@@ -179,7 +159,6 @@ def write_silver_upsert(
     partition_by: Sequence[str] | None = None,
     audit: WriteAudit | None = None,
     check_unique: bool = True,
-    buckets: int | str | None = None,
     full_refresh: bool = False,
 ) -> MergeResult:
     """Check required columns, fingerprint the rows, merge them and register the table.
@@ -190,26 +169,15 @@ def write_silver_upsert(
     require_columns(df, required_columns)
     hashed = fingerprint(df, required_columns, hash_col)
     if full_refresh:
-        keys = [primary_key] if isinstance(primary_key, str) else list(primary_key)
-        spark = df.sparkSession
-        buckets = _bucket_count(hashed, path, keys, buckets, True)
-        staging = storage.sibling(path, "staging")
-        if buckets:
-            write_bucketed(hashed, staging, buckets, keys, partition_by)
-        else:
-            write_table(hashed, staging, mode="overwrite", partition_by=partition_by)
-        swap_in(spark, staging, path)
-        rows = spark.read.parquet(path).count()
-        if table:
-            register_table(spark, path, table, hashed.schema, partition_by,
-                           (buckets, keys) if buckets else None)
+        write_table(hashed, path, partition_by=partition_by, table=table, staged=True)
+        rows = df.sparkSession.read.parquet(path).count()
         if audit is not None:
             audit.record(table or path, "overwrite", rows)
         return MergeResult(inserted=rows, rewritten=True)
     try:
         return upsert_table(
             hashed, path, primary_key, hash_col=hash_col, table=table, audit=audit,
-            check_unique=check_unique, partition_by=partition_by, buckets=buckets,
+            check_unique=check_unique, partition_by=partition_by,
         )
     except DuplicateKeyError:
         raise
@@ -230,7 +198,8 @@ def append_unseen(
     """Append source rows whose key hash is not yet in the table; never update. Returns the
     number of rows appended."""
     spark = source.sparkSession
-    target = spark.read.parquet(path) if storage.has_data(spark, path) else None
+    types = {c: source.schema[c].dataType for c in partition_by or []}
+    target = read_partitioned(spark, path, types) if storage.has_data(spark, path) else None
     new_rows = insert_if_absent(target, source, unique_cols, hash_col)
     # Materialise the new rows before appending: the anti-join reads the table being written.
     staging = storage.sibling(path, "staging")

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import json
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from ledgerline.tables import storage
 from ledgerline.tables.audit import WriteAudit
@@ -59,6 +57,16 @@ def read_table(
     return reader.load(path_or_name)
 
 
+def read_partitioned(spark: SparkSession, path: str, types: dict[str, DataType]) -> DataFrame:
+    """The table at ``path`` with the given types for its partition columns, whose folder names
+    would otherwise be read as numbers or dates where they look like some (``01`` as 1)."""
+    return spark.read.schema(_typed(spark.read.parquet(path).schema, types)).parquet(path)
+
+
+def _typed(schema: StructType, types: dict[str, DataType]) -> StructType:
+    return StructType([StructField(f.name, types.get(f.name, f.dataType), True) for f in schema.fields])
+
+
 def _nullable(schema: StructType) -> StructType:
     return StructType([StructField(f.name, f.dataType, True) for f in schema.fields])
 
@@ -69,14 +77,11 @@ def register_table(
     name: str | None = None,
     schema: StructType | None = None,
     partition_by: Sequence[str] | None = None,
-    bucket_by: tuple[int, Sequence[str]] | None = None,
 ) -> str:
     """Expose the files at ``path`` as an external Parquet table, replacing an earlier entry.
 
     The name defaults to the last path segment. Partitioned tables have their partitions
-    recovered, so every partition is visible right after registration. ``bucket_by`` =
-    ``(n, columns)`` declares files written by ``write_bucketed``, so scans by name know the
-    layout and joins on those columns need no shuffle of this side.
+    recovered, so every partition is visible right after registration.
     """
     name = name or path.rstrip("/").rpartition("/")[2]
     if schema is None:
@@ -89,9 +94,6 @@ def register_table(
         return name
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-    if bucket_by:
-        n, cols = bucket_by
-        parts += f" CLUSTERED BY ({', '.join(cols)}) INTO {int(n)} BUCKETS"
     spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet{parts} LOCATION '{path}'")
     if partition_by:
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
@@ -137,9 +139,14 @@ def _check_append(df: DataFrame, existing: StructType, merge_schema: bool) -> St
 
 
 def _layout(df: DataFrame, partition_by: Sequence[str] | None, files: int | None) -> DataFrame:
+    for c in partition_by or []:
+        if df.schema[c].dataType == StringType():
+            # Folder names cannot tell empty text from NULL.
+            refused = F.raise_error(F.lit(f"empty text in partition column {c} would be read back as NULL"))
+            df = df.withColumn(c, F.when(F.col(c) == "", refused).otherwise(F.col(c)))
     if files:
         # A shuffle into `files` writers keeps the upstream plan parallel (unlike coalesce).
-        return df.repartition(files)
+        return df.repartition(files, *(partition_by or []))
     if partition_by:
         # Group rows of a partition value into few files; AQE splits skewed values.
         return df.hint("rebalance", *partition_by)
@@ -184,6 +191,7 @@ def write_table(
     if mode == "append" and fmt == "parquet":
         existing = _existing_schema(spark, path)
         if existing is not None:
+            existing = _typed(existing, {c: df.schema[c].dataType for c in partition_by or []})
             final_schema = _check_append(df, existing, merge_schema)
     if dry_run:
         return table
@@ -264,7 +272,11 @@ def replace_table(
     )
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(staging)
+    try:
+        writer.parquet(staging)
+    except Exception:
+        storage.remove_own(spark, staging)
+        raise
     swap_in(spark, staging, path)
     if table:
         register_table(spark, path, table, _nullable(df.schema), partition_by)
@@ -272,6 +284,13 @@ def replace_table(
         audit.record(table or path, operation, _count(spark, path, _nullable(df.schema)))
 
 
+def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Replace the partitions that ``df`` has rows for, which may be read from the same table;
+    others keep their files."""
+    writer = _layout(df, partition_by, None).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*partition_by).parquet(path)
+
+
 def swap_in(spark: SparkSession, staging: str, path: str) -> None:
     """Move a completed staging folder into place, retiring the previous table folder."""
     retired = storage.sibling(path, "retired")
@@ -344,73 +363,20 @@ def compact_table(
 ) -> int:
     """Rewrite a table of many small files as fewer files with the same rows.
 
-    The file count defaults to the table size over ``target_file_bytes`` (at least one).
+    The file count defaults to the table size over ``target_file_bytes`` (at least one); a
+    partitioned table gets files of the session's advisory size in each partition instead.
     The rewrite is staged; the old files stay readable until it is complete. Returns the
     number of data files afterwards.
     """
     fs, p = storage._fs(spark, path)
     size = int(fs.getContentSummary(p).getLength())
     n = target_files or max(1, -(-size // target_file_bytes))
-    df = spark.read.parquet(path)
-    if partition_by:
-        replace_table(df.repartition(n, *[F.col(c) for c in partition_by]), path,
-                      partition_by=partition_by, audit=audit, operation="compact")
-    else:
-        replace_table(df, path, files=n, audit=audit, operation="compact")
+    df = read_partitioned(spark, path, {c: StringType() for c in partition_by or []})
+    files = target_files if partition_by else n
+    replace_table(df, path, partition_by=partition_by, files=files, audit=audit)
     return len(storage.data_files(spark, path))
 
 
-LAYOUT_ENTRY = "_bucketing"
-
-
-def bucket_layout(spark: SparkSession, path: str) -> tuple[int, list[str]] | None:
-    """The ``(buckets, keys)`` a table at ``path`` was written with, if it is bucketed.
-
-    The layout is kept in a hidden ``_bucketing`` entry inside the table folder, which
-    Parquet readers skip, so a later run reuses it whatever count it would pick itself.
-    """
-    entry = f"{path.rstrip('/')}/{LAYOUT_ENTRY}"
-    if not storage.path_exists(spark, entry):
-        return None
-    layout = json.loads(spark.read.text(entry).first()[0])
-    return int(layout["buckets"]), list(layout["keys"])
-
-
-def _record_layout(spark: SparkSession, path: str, buckets: int, keys: Sequence[str]) -> None:
-    text = json.dumps({"buckets": int(buckets), "keys": list(keys)})
-    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(
-        f"{path.rstrip('/')}/{LAYOUT_ENTRY}"
-    )
-
-
-def write_bucketed(
-    df: DataFrame,
-    path: str,
-    buckets: int,
-    keys: Sequence[str],
-    partition_by: Sequence[str] | None = None,
-    shuffle: bool = True,
-) -> None:
-    """Write ``df`` to ``path`` as ``buckets`` hash buckets of ``keys`` (Spark's bucket layout).
-
-    With ``shuffle`` the rows are first hash-partitioned by the keys into ``buckets`` tasks, so
-    each task writes one bucket file. Pass ``shuffle=False`` when the rows already come from a
-    join partitioned that way (a merge against a bucketed target).
-    """
-    spark = df.sparkSession
-    name = f"default.__bucketed_{uuid.uuid4().hex[:12]}"
-    out = df.repartition(buckets, *[F.col(k) for k in keys]) if shuffle else df
-    writer = out.write.mode("overwrite").format("parquet").option("path", path)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    try:
-        writer.bucketBy(buckets, *keys).saveAsTable(name)
-    finally:
-        # The temporary entry only carried the layout to the writer; the files stay.
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-    _record_layout(spark, path, buckets, keys)
-
-
 def save_as_table(
     df: DataFrame,
     name: str,

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.merge import ACTION, DuplicateKeyError, insert_if_absent, plan_merge
 from ledgerline.tables.upsert import fingerprint, upsert_table
+from ledgerline.tables.writer import compact_table, write_table
 
 SCHEMA = "k string, v string, hashstring string"
 
@@ -144,25 +145,61 @@ def test_merge_result_does_not_depend_on_partitioning(spark):
     assert sorted(map(tuple, one.collect())) == sorted(map(tuple, many.collect()))
 
 
-def test_bucketed_target_is_not_shuffled_by_a_merge(spark):
-    root = tempfile.mkdtemp(prefix="run-bucketed-", dir="/tmp")
+def _numbered(spark, first, last, value, partition="0"):
+    ids = spark.range(first, last).select(F.col("id").cast("string").alias("k"), F.lit(value).alias("v"))
+    return fingerprint(ids.withColumn("part", F.lit(partition)))
+
+
+def _files(spark, path):
+    return {f.rpartition("/")[2] for f in spark.read.parquet(path).inputFiles()}
+
+
+def test_merge_after_a_small_first_load_runs_in_many_tasks(spark):
+    path = _path()
+    upsert_table(_numbered(spark, 0, 10, "1"), path, ["k"])
+    result = upsert_table(_numbered(spark, 5, 40_000, "2").repartition(6), path, ["k"])
+    assert (result.inserted, result.updated, result.kept) == (39_990, 5, 5)
+    assert spark.read.parquet(path).count() == 40_000
+    assert len(_files(spark, path)) > 1
+
+
+def test_unchanged_rerun_writes_no_file(spark):
+    path = _path()
+    rows = _numbered(spark, 0, 300, "1")
+    upsert_table(rows, path, ["k"])
+    before = _files(spark, path)
+    result = upsert_table(rows, path, ["k"])
+    assert (result.unchanged, result.kept, result.rewritten) == (300, 0, False)
+    assert _files(spark, path) == before
+
+
+def test_change_in_one_partition_rewrites_only_that_partition(spark):
+    path = _path()
+    rows = _numbered(spark, 0, 100, "1", "01").unionByName(_numbered(spark, 100, 200, "1", "02"))
+    upsert_table(rows, path, ["k"], partition_by=["part"])
+    before = {part: _files(spark, f"{path}/part={part}") for part in ("01", "02")}
+    result = upsert_table(_numbered(spark, 50, 60, "2", "01"), path, ["k"], partition_by=["part"])
+    assert (result.inserted, result.updated, result.kept) == (0, 10, 190)
+    assert _files(spark, f"{path}/part=02") == before["02"]
+    assert not _files(spark, f"{path}/part=01") & before["01"]
+    assert spark.read.parquet(path).groupBy("v").count().orderBy("v").collect() == [("1", 190), ("2", 10)]
+
+
+def test_merged_table_can_be_appended_to_compacted_and_merged_again(spark):
+    root = tempfile.mkdtemp(prefix="run-merged-", dir="/tmp")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS silver LOCATION '{root}/silver'")
-    path = f"{root}/t"
-    rows = spark.range(2000).select(F.col("id").cast("string").alias("k"), F.lit("1").alias("v"))
-    upsert_table(fingerprint(rows), path, ["k"], table="silver.bucketed_merge_test", buckets=4)
-    target = spark.table("silver.bucketed_merge_test")
-    source = fingerprint(spark.range(1500, 2500).select(F.col("id").cast("string").alias("k"), F.lit("2").alias("v")))
-    merged = plan_merge(target, source, ["k"])
-    merged.createOrReplaceTempView("bucketed_merge_plan")
-    text = spark.sql("EXPLAIN SELECT * FROM bucketed_merge_plan").first()[0]
-    join_part = text.split("SortMergeJoin")[1]
-    target_side = join_part.split("FileScan")[1]
-    assert "Bucketed: true" in target_side
-    assert text.count("Exchange hashpartitioning") == 1  # only the source side moves
-    result = upsert_table(source, path, ["k"], table="silver.bucketed_merge_test", buckets=4)
-    assert (result.inserted, result.updated, result.unchanged) == (500, 500, 0)
-    assert spark.read.parquet(path).count() == 2500
-    assert spark.table("silver.bucketed_merge_test").count() == 2500
+    path, name = f"{root}/t", "silver.merged_layout_test"
+    upsert_table(_numbered(spark, 0, 100, "1", "01"), path, ["k"], table=name, partition_by=["part"])
+    write_table(_numbered(spark, 100, 150, "1", "02"), path, mode="append", table=name, partition_by=["part"])
+    compact_table(spark, path, partition_by=["part"])
+    upsert_table(_numbered(spark, 90, 160, "2", "02"), path, ["k"], table=name, partition_by=["part"])
+    counts = spark.table(name).groupBy("part", "v").count().orderBy("part", "v").collect()
+    assert counts == [("01", "1", 90), ("02", "2", 70)]
+
+
+def test_empty_text_is_refused_as_a_partition(spark):
+    with pytest.raises(Exception, match="empty text in partition column part"):
+        write_table(_numbered(spark, 0, 2, "1", ""), _path(), partition_by=["part"])
 
 
 def test_duplicate_source_keys_may_load_first_but_never_multiply_target_rows(spark):
@@ -187,35 +224,6 @@ def test_full_refresh_replaces_instead_of_merging(spark):
     assert [(r["k"], r["v"]) for r in spark.read.parquet(path).collect()] == [("a", "9")]
 
 
-def test_existing_bucket_layout_wins_over_a_new_request(spark):
-    from ledgerline.tables.writer import bucket_layout
-
-    path = _path()
-    rows = fingerprint(spark.range(300).select(F.col("id").cast("string").alias("k"), F.lit("1").alias("v")))
-    upsert_table(rows, path, ["k"], buckets=4)
-    assert bucket_layout(spark, path) == (4, ["k"])
-    changed = fingerprint(spark.range(250, 400).select(F.col("id").cast("string").alias("k"), F.lit("2").alias("v")))
-    result = upsert_table(changed, path, ["k"], buckets=16)
-    assert (result.inserted, result.updated, result.unchanged, result.kept) == (100, 50, 0, 250)
-    assert bucket_layout(spark, path) == (4, ["k"])
-    got = {r["k"]: r["v"] for r in spark.read.parquet(path).collect()}
-    assert len(got) == 400 and got["0"] == "1" and got["399"] == "2" and got["260"] == "2"
-
-
-def test_auto_buckets_are_sized_from_the_first_load(spark):
-    from ledgerline.tables.writer import bucket_layout
-
-    path = _path()
-    stored = _path()
-    spark.createDataFrame([("a", "1")], "k string, v string").write.parquet(stored)
-    upsert_table(fingerprint(spark.read.parquet(stored)), path, ["k"], buckets="auto")
-    assert bucket_layout(spark, path) == (1, ["k"])
-    # A source of unknown size gets the session's shuffle partitions.
-    other = _path()
-    upsert_table(fingerprint(spark.createDataFrame([("a", "1")], "k string, v string")), other, ["k"], buckets="auto")
-    assert bucket_layout(spark, other)[0] == int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def test_empty_source_changes_nothing(spark):
     path = _path()
     upsert_table(fingerprint(spark.createDataFrame([("a", "1")], "k string, v string")), path, ["k"])
@@ -239,14 +247,12 @@ def test_row_moving_between_partitions_leaves_no_copy_behind(spark):
 @given(
     first=st.dictionaries(st.sampled_from(list("abcdefgh")), vals, max_size=6),
     second=st.dictionaries(st.sampled_from(list("abcdefgh")), vals, max_size=6),
-    buckets=st.sampled_from([None, 1, 3]),
 )
-def test_stored_upserts_agree_with_dictionary_model(spark, first, second, buckets):
+def test_stored_upserts_agree_with_dictionary_model(spark, first, second):
     path = _path()
     schema = "k string, v string"
     for batch in (first, second):
-        upsert_table(fingerprint(spark.createDataFrame(list(batch.items()), schema)), path, ["k"],
-                     buckets=buckets)
+        upsert_table(fingerprint(spark.createDataFrame(list(batch.items()), schema)), path, ["k"])
     model = dict(first)
     model.update(second)
     if not model:
@@ -255,10 +261,10 @@ def test_stored_upserts_agree_with_dictionary_model(spark, first, second, bucket
     assert got == sorted(model.items(), key=str)
 
 
-def test_empty_first_load_into_a_bucketed_table(spark):
+def test_empty_first_load(spark):
     path = _path()
-    result = upsert_table(fingerprint(spark.createDataFrame([], "k string, v string")), path, ["k"], buckets=1)
+    result = upsert_table(fingerprint(spark.createDataFrame([], "k string, v string")), path, ["k"])
     assert result.inserted == 0
-    later = upsert_table(fingerprint(spark.createDataFrame([("a", "1")], "k string, v string")), path, ["k"], buckets=1)
+    later = upsert_table(fingerprint(spark.createDataFrame([("a", "1")], "k string, v string")), path, ["k"])
     assert later.inserted == 1
     assert [(r["k"], r["v"]) for r in spark.read.parquet(path).collect()] == [("a", "1")]

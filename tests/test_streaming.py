@@ -85,11 +85,11 @@ def test_shipment_status_keeps_state_across_restarts(spark):
         ("SHP2", None, "1/1/2024", "1/5/2024", "Town", "Pending", "Carrier", None, "shipments_1", t1),
     ], SHIPMENT_FEED, 0)
     target, checkpoint = f"{root}/status", f"{root}/checkpoint"
-    stream_shipment_status(spark, landing, target, checkpoint, table="silver.status_stream_test", buckets=2)
+    stream_shipment_status(spark, landing, target, checkpoint, table="silver.status_stream_test")
     land(spark, landing, "shipments_2", [
         ("SHP1", "V1", "1/1/2024", "1/5/2024", "Town", "Delivered", "Carrier", True, "shipments_2", t2),
     ], SHIPMENT_FEED, 1)
-    stream_shipment_status(spark, landing, target, checkpoint, table="silver.status_stream_test", buckets=2)
+    stream_shipment_status(spark, landing, target, checkpoint, table="silver.status_stream_test")
     got = {r["shipment_id"]: tuple(r) for r in spark.read.parquet(target).select(*STATUS_COLUMNS).collect()}
     assert got == {
         "SHP1": ("SHP1", "V1", "Delivered", True, t2, 2),
