@@ -36,7 +36,7 @@ def _tied(links: DataFrame, greater: bool) -> DataFrame:
     if greater:
         return tied.filter("b >= a").select(F.col("b").alias("a"), F.col("least").alias("b")).unionByName(
             least.filter("a = least").select("a", F.col("least").alias("b"))
-        ).distinct()
+        )
     return tied.select(F.col("b").alias("a"), F.col("least").alias("b")).unionByName(
         least.select("a", F.col("least").alias("b"))
     ).distinct()

@@ -247,7 +247,7 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     split = apart.groupBy("meeting").agg(F.min("group").alias("least"), F.max("group").alias("most"))
     apart = apart.join(split.filter("least <> most").select("meeting"), "meeting")
     more = _verified(_candidates(apart, sets, every=True), compared)
-    groups = connected_components(links.unionByName(more))
+    groups = connected_components(groups.select(F.col("set").alias("a"), F.col("group").alias("b")).unionByName(more))
 
     grouped = rows.join(groups, rows.set == groups.node, "left").select(
         "doc_id", "text_hash", F.col("size").alias("n_shingles"), F.coalesce("component", "set").alias("group")
