@@ -24,11 +24,19 @@ THRESHOLD = 0.7
 STEM_LENGTHS = (4, 5, 6, 7, 8)
 TOKEN = re.compile(r"[^\W\d_]+|[.!?;:\n]")
 
-# Words of the grammar's other symbols, in English, German, French and Spanish.
-THREATS = "kill hurt destroy beat burn töten umbringen schlagen tuer frapper matar golpear".split()
-TARGETS = "you your yours they them he she du dich dein ihr euch tu toi vous ton tú te usted ustedes".split()
+# Words of the grammar's other symbols, in English, German, French and Spanish. Threats are word
+# beginnings, which an ending of up to ENDING letters may follow: longer ones make other words.
+THREATS = (
+    "kill hurt destroy beat burn murder töte getötet umbring umgebracht umzubringen schlag schläg geschlagen "
+    "tuer tuez frapp frapper mata matar golpe golpear"
+).split()
+ENDING = 3
+TARGETS = "you your yours they them he him she du dich dein ihr ihn euch tu toi vous ton tú te usted ustedes".split()
+OBJECTS = {"dich", "euch", "te", "vous"}  # whom a threat is aimed at, wherever they stand
+INTENTS = set("will ll shall gonna going werde werden wirst wird vais allons va voy vamos".split())
 NEGATIONS = "not no never nobody isn aren nicht kein keine nie ne pas jamais nunca jamás".split()
 REPORTS = "said says called calls wrote quoted sagte schrieb nannte dit écrit appelé dijo escribió llamó".split()
+THREAT_HEADS = {stem[: STEM_LENGTHS[0]] for stem in THREATS}
 
 
 @dataclass
@@ -36,18 +44,28 @@ class Grammar:
     """Transducers with their weights; ``insults`` gives each word beginning its probability."""
 
     insults: dict[str, float]
-    threat: float = 0.5
+    threat: float = 0.7  # enough for the threshold
     near: int = 2  # words between a negation and what it negates
     symbols: dict[str, str] = field(init=False)
 
     def __post_init__(self) -> None:
-        groups = {"threat": THREATS, "target": TARGETS, "negation": NEGATIONS, "report": REPORTS}
+        groups = {"target": TARGETS, "negation": NEGATIONS, "report": REPORTS}
         self.symbols = {word: symbol for symbol, words in groups.items() for word in words}
-        self.heads = {stem[: STEM_LENGTHS[0]] for stem in self.insults} | {w[: STEM_LENGTHS[0]] for w in THREATS}
+        self.heads = {stem[: STEM_LENGTHS[0]] for stem in self.insults} | THREAT_HEADS
 
     def insult(self, word: str) -> float:
         return max((self.insults.get(word[:n], 0.0) for n in STEM_LENGTHS), default=0.0)
 
+    def threatens(self, words: list[str], at: int) -> float:
+        """Weight of the word as a threat: it needs someone in the clause whom it threatens, either as
+        its object or because the clause says what will happen. "He was killed" only tells of violence."""
+        word = words[at]
+        if not any(word.startswith(stem) and len(word) <= len(stem) + ENDING for stem in THREATS):
+            return 0.0
+        targets = {other for other in words if self.symbols.get(other) == "target"}
+        aimed = targets & (OBJECTS | set(words[at + 1 : at + 4])) or targets and INTENTS.intersection(words)
+        return self.threat if aimed else 0.0
+
     def clause(self, words: list[str]) -> float:
         """Probability that one clause is toxic."""
         calm, targeted, reported, negated = 1.0, False, False, -1
@@ -60,8 +78,8 @@ class Grammar:
             elif symbol == "negation":
                 negated = at + self.near
             weight = self.insult(word)
-            if symbol == "threat":  # a threat needs someone whom it threatens
-                weight = max(weight, self.threat * targeted)
+            if word[: STEM_LENGTHS[0]] in THREAT_HEADS:
+                weight = max(weight, self.threatens(words, at))
             calm *= 1 - weight * (0.5 if at <= negated else 1.0)
         if targeted:
             calm **= 1.25
