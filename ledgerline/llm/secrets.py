@@ -7,7 +7,9 @@ each run of such tokens is decoded by itself, and the result is that of decoding
 
 from __future__ import annotations
 
+import random
 import re
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,6 +30,9 @@ NAMES = ("password", "passwd", "secret", "token", "api_key", "apikey")
 
 TOKEN = re.compile(r"[A-Za-z0-9+/_.-]+=*")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_.-]{12,}=*")
+CONSONANTS = re.compile(r"[b-df-hj-np-tv-xz]+", re.I)
+INNER_CAPITAL = re.compile(r"(?<=[A-Za-z])[A-Z]")
+ALPHABETS = (string.ascii_letters, string.ascii_lowercase, string.digits, string.ascii_letters + string.digits)
 CONTEXT = 48  # characters before a token in which its neighbours are looked for
 BEGIN, INSIDE, OUTSIDE = range(3)
 WIDTH = 1 << 12
@@ -48,13 +53,10 @@ def fixed_spans(text: str) -> list[Span]:
 
 
 def candidate_runs(text: str) -> list[list[re.Match]]:
-    """Runs of adjacent tokens that could belong to a secret: twelve characters or more, with a
-    digit and a letter. Tokens are adjacent if at most a space or a sign stands between them."""
+    """Runs of adjacent tokens that could belong to a secret: all of twelve characters or more.
+    Tokens are adjacent if at most a space or a sign stands between them."""
     runs: list[list[re.Match]] = []
     for m in CANDIDATE.finditer(text):
-        token = m[0]
-        if token.isalpha() or not any(c.isdigit() for c in token) or not any(c.isalpha() for c in token):
-            continue
         if runs and m.start() - runs[-1][-1].end() <= 1:
             runs[-1].append(m)
         else:
@@ -76,6 +78,8 @@ def features(text: str, m: re.Match, in_file: tuple[str, ...]) -> np.ndarray:
         f"shape {shape[:3]}",
         f"varied {int(varied * 5)}",
         f"digits {int(5 * sum(c.isdigit() for c in token) / len(token))}",
+        f"consonants {min(max(map(len, CONSONANTS.findall(token)), default=0), 7)}",
+        f"inner capitals {min(len(INNER_CAPITAL.findall(token)), 4)}",
         f"signs {sum(token.count(c) for c in '+/_.-') > 0}",
         f"dots {min(token.count('.'), 2)}",
         f"sign before {before.rstrip(' ')[-1:]}",
@@ -163,11 +167,43 @@ def tagged_runs(text: str) -> list[tuple[list[np.ndarray], list[int]]]:
     return found
 
 
+def varied_runs(text: str) -> list[tuple[list[np.ndarray], list[int]]]:
+    """The named secrets of a text under names that nobody lists, with random values of letters,
+    digits or both, and ordinary words of the text in their place, also capitalised and joined to
+    identifiers, which are no secrets; nor are words and numbers within sentences.
+
+    They teach the field what a secret looks like where the text's own ones are all of one form.
+    """
+    named = [m for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
+    if not named:
+        return []
+    chance, in_file, found = random.Random(text), file_features(text), []
+    words = [m[0] for m in CANDIDATE.finditer(text) if m[0].strip(".-/_").isalpha()] or ["documentation"]
+    words += [word.capitalize() for word in words] + [word + chance.choice(words).capitalize() for word in words]
+    for m in named:
+        for alphabet in ALPHABETS:
+            secret = "".join(chance.choices(alphabet, k=chance.randint(12, 32)))
+            for value, tag in ((secret, BEGIN), (chance.choice(words), OUTSIDE)):
+                name = "".join(chance.choices(string.ascii_lowercase, k=chance.randint(2, 8)))
+                before = text[max(0, m.start() - CONTEXT) : m.start()] + name + text[m.end(1) : m.start(2)]
+                found.append((before, value, text[m.end(2) : m.end(2) + 1], tag))
+            number = "".join(chance.choices(string.digits, k=chance.randint(12, 15)))
+            for value in (number, *chance.choices(words, k=3)):
+                found.append((" ".join(chance.choices(words, k=2)) + " ", value, " ", OUTSIDE))
+    return [
+        ([features(before + value + after, CANDIDATE.match(before + value + after, len(before)), in_file)], [tag])
+        for before, value, after, tag in found
+    ]
+
+
 def fit(docs: DataFrame, max_rows: int = 4000) -> ConditionalField:
-    """Learn from at most ``max_rows`` texts with a candidate token, those with the least hashes;
-    the fixed patterns say which tokens are secrets."""
+    """Learn from at most ``max_rows`` texts with a named secret or a long token that has a digit,
+    those with the least hashes; the fixed patterns say which tokens are secrets."""
     texts = (
-        docs.filter(F.rlike("text", F.lit(r"[0-9][A-Za-z+/_.-]*[0-9A-Za-z+/_.-]{11}")))
+        docs.filter(
+            F.rlike("text", F.lit(r"[0-9][A-Za-z+/_.-]*[0-9A-Za-z+/_.-]{11}"))
+            | F.rlike("text", F.lit(r"""(?i)(?:password|passwd|secret|token|api_?key)["']? *[:=]"""))
+        )
         .select(F.xxhash64("text").alias("order"), "text")
         .distinct()
         .orderBy("order", "text")
@@ -175,7 +211,7 @@ def fit(docs: DataFrame, max_rows: int = 4000) -> ConditionalField:
         .select("text")
     )
     field = ConditionalField()
-    field.fit([run for row in texts.toLocalIterator() for run in tagged_runs(row.text)])
+    field.fit([run for row in texts.toLocalIterator() for run in tagged_runs(row.text) + varied_runs(row.text)])
     return field
 
 
