@@ -113,7 +113,9 @@ def _cut_out(texts: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
             columns = [pa.array([row[k] for row in rows], kind) for k, kind in enumerate(types)]
             yield pa.record_batch(columns, names=["anchor", "context", "members", "bytes"])
 
-    joined = texts.join(per_text, KEY).select("text", "cuts")
+    per_text = per_text.withColumnsRenamed({"doc_id": "id", "text_hash": "hash"})
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash"))
+    joined = texts.join(per_text, same).select("text", "cuts")
     return joined.mapInArrow(task, "anchor long, context long, members long, bytes binary")
 
 

@@ -106,6 +106,14 @@ def passages_found(docs, size, anchor):
     return {(r.doc_id, r.n_bytes, tuple((s.start, s.end) for s in r.removed), bytes(r.kept)) for r in rows}
 
 
+def test_passages_shared_with_a_row_without_an_id(documents):
+    one, own = " ".join(made_up_words(5, 60)), [" ".join(made_up_words(k, 30)) for k in range(20, 24)]
+    texts = [f"{own[0]} {one} {own[1]}", f"{own[2]} {one} {own[3]}"]
+    found = passages_found(documents(texts, ids=[0, None]), 40, 8)
+    assert found == {(None if row[0] else 0, *row[1:]) for row in expected_passages(texts, 40)}
+    assert all(runs for _, _, runs, _ in found)
+
+
 def test_repeated_passages_match_brute_force(documents, odd_texts, monkeypatch):
     one, two = " ".join(made_up_words(5, 60)), " ".join(made_up_words(6, 60))
     texts = [t if t is None or len(t) < 5000 else t[:2000] for t in odd_texts]
