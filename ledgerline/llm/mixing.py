@@ -83,6 +83,11 @@ def pivot(group: pd.DataFrame) -> pd.DataFrame:
     return group.assign(copies=copies)
 
 
+def _text_key(docs: DataFrame) -> Column:
+    """What tells rows without an id apart: a hash of their text; 0 for rows with an id."""
+    return F.when(docs["doc_id"].isNull(), F.xxhash64(docs["text"])).otherwise(F.lit(0))
+
+
 def mix(docs: DataFrame, share: float = 1.5, most: float = 2.0) -> DataFrame:
     """One row per row of ``docs``: doc_id, size (words), source_size, target (both of its source),
     copies (0, 1 or 2 with the given ``most``) and taken (copies x size).
@@ -90,14 +95,19 @@ def mix(docs: DataFrame, share: float = 1.5, most: float = 2.0) -> DataFrame:
     Null texts and texts without words have size 0 and no copies. A null source is a source. Rows
     that repeat a doc_id are mixed separately.
     """
-    sized = keep(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
+    return _mix(docs, share, most).drop("text_key")
+
+
+def _mix(docs: DataFrame, share: float = 1.5, most: float = 2.0) -> DataFrame:
+    """The same with the column text_key (see ``_text_key``)."""
+    sized = keep(docs.select("doc_id", _text_key(docs).alias("text_key"), "source", word_count(F.col("text")).alias("size")))
     sources = source_targets(sized, share, most)
     key = [F.col("source").eqNullSafe(F.col("of"))]
     rows = (
         sized.join(F.broadcast(sources.withColumnRenamed("source", "of")), key)
         .drop("of")
         .withColumn("copies", F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0))
-        .withColumn("order", F.xxhash64("doc_id", "size"))
+        .withColumn("order", F.when(F.col("doc_id").isNull(), F.xxhash64("text_key", "size")).otherwise(F.xxhash64("doc_id", "size")))
         .withColumn("draw", F.pmod(F.xxhash64("order", F.lit("draw")), F.lit(1 << 30)) / float(1 << 30))
     )
     groups = F.ceil(F.col("rows") / GROUP_ROWS)
@@ -119,6 +129,7 @@ def mix(docs: DataFrame, share: float = 1.5, most: float = 2.0) -> DataFrame:
     result = rounded if done is None else done.unionByName(rounded)
     return result.select(
         "doc_id",
+        "text_key",
         "size",
         "source_size",
         "target",
@@ -129,10 +140,13 @@ def mix(docs: DataFrame, share: float = 1.5, most: float = 2.0) -> DataFrame:
 
 def mixed(docs: DataFrame) -> DataFrame:
     """``docs`` with each row as often as the mix takes it, columns unchanged. Rows of one doc_id
-    all come as often as the one taken most; rows without an id are left out."""
-    copies = mix(docs).groupBy("doc_id").agg(F.max("copies").alias("copies")).filter("copies > 0")
-    taken = copies.select("doc_id", F.explode(F.sequence(F.lit(1), "copies"))).select("doc_id")
-    return docs.join(taken, "doc_id").select(docs.columns)
+    all come as often as the one taken most, and so do rows without an id that have the same text."""
+    copies = _mix(docs).groupBy("doc_id", "text_key").agg(F.max("copies").alias("copies")).filter("copies > 0")
+    taken = copies.select(
+        F.col("doc_id").alias("id"), F.col("text_key").alias("key"), F.explode(F.sequence(F.lit(1), "copies"))
+    )
+    same = docs["doc_id"].eqNullSafe(taken["id"]) & (_text_key(docs) == taken["key"])
+    return docs.join(taken, same).select(*(docs[name] for name in docs.columns))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
