@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 BLOCK_BYTES = 1 << 21
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
-BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
+BASE = 0x9E3779B97F4A7C15
 
 
 def text_blocks(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -35,11 +35,14 @@ def text_blocks(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[i
         first = last
 
 
-def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and document number of every word; words never cross documents."""
+def word_bounds(
+    data: np.ndarray, offsets: np.ndarray, space: np.ndarray = SPACE
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and document number of every word; words never cross documents. ``space`` tells for
+    each byte whether it separates words."""
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
-    inside = np.concatenate([[False], ~SPACE[data], [False]])
+    inside = np.concatenate([[False], ~space[data], [False]])
     starts = np.flatnonzero(inside[1:-1] & (~inside[:-2] | edge[:-1]))
     ends = np.flatnonzero(inside[1:-1] & (~inside[2:] | edge[1:])) + 1
     return starts, ends, np.searchsorted(offsets, starts, "right") - 1
@@ -58,29 +61,48 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=4)
-def _powers(base: int, log_size: int) -> np.ndarray:
-    powers = np.full(1 << log_size, base, np.uint64)
-    powers[0] = 1
-    return np.cumprod(powers)
+PRIMES = (2147483647, 2147483629, 2147483587)  # the greatest under 2**31
 
 
-class RollingHash:
-    """64-bit hashes of any substrings of ``data``, each in constant time.
+@lru_cache(maxsize=12)
+def _powers(base: int, prime: int, log_size: int) -> np.ndarray:
+    """1, base, base**2 and so on, modulo ``prime``."""
+    powers = np.ones(1, np.uint64)
+    for k in range(log_size):
+        powers = np.concatenate([powers, powers * np.uint64(pow(base, 1 << k, prime)) % np.uint64(prime)])
+    return powers.astype(np.uint32)
+
+
+class PrefixPolynomial:
+    """Fingerprints of any substrings of ``data``, each in constant time, after Rabin and Karp.
 
-    Equal substrings have equal hashes wherever they start. The prefix sums are a polynomial
-    modulo 2**64, made independent of the position with the inverse of the base.
+    Prefix sums of a polynomial modulo a prime are made independent of the position with the
+    inverse of the base, so equal substrings have equal fingerprints (under 2**31) wherever they start.
     """
 
-    def __init__(self, data: np.ndarray):
-        self._log_size = max(12, int(len(data) + 1).bit_length())
-        powers = _powers(BASE, self._log_size)
+    def __init__(self, data: np.ndarray, prime: int = PRIMES[0], base: int = BASE):
+        self._base, self._prime = base % prime, prime
+        self._log_size = max(12, int(len(data)).bit_length())
+        terms = (data + np.uint64(1)) * _powers(self._base, prime, self._log_size)[: len(data)]
+        if len(data) > 1 << 24:  # then the sum of long substrings would pass 64 bits
+            terms %= np.uint64(prime)
         self._sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum((data + np.uint64(1)) * powers[: len(data)], out=self._sums[1:])
+        np.cumsum(terms, out=self._sums[1:])
+
+    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        prime = np.uint64(self._prime)
+        inverse = _powers(pow(self._base, -1, self._prime), self._prime, self._log_size)
+        return (self._sums[ends] - self._sums[starts]) % prime * inverse[starts] % prime
+
+
+class RollingHash:
+    """64-bit hashes of any substrings of ``data``, from their fingerprints modulo two primes."""
+
+    def __init__(self, data: np.ndarray):
+        self._high, self._low = (PrefixPolynomial(data, prime) for prime in PRIMES[:2])
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        inverse = _powers(pow(BASE, -1, 1 << 64), self._log_size)
-        return mix((self._sums[ends] - self._sums[starts]) * inverse[starts])
+        return mix(self._high.of(starts, ends) << np.uint64(32) | self._low.of(starts, ends))
 
 
 def windows(hashes: np.ndarray, document: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
