@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.tables import keep, read_documents
+from ledgerline.llm.tables import keep, read_documents, without_rows
 
 
 def normalised(text: Column) -> Column:
@@ -66,9 +66,11 @@ def _split_by_text(rows: DataFrame, collided: DataFrame, digest: Callable[[Colum
 
 
 def without_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of equal texts, columns unchanged."""
-    dropped = copy_groups(docs.select("doc_id", "text")).filter("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti")
+    """``docs`` with one row of each group of equal texts, columns unchanged. Of rows that share the
+    greatest id one stays, and so does one where no row has an id."""
+    groups = copy_groups(docs.select("doc_id", "text"))
+    decisions = groups.select(F.col("doc_id").alias("id"), F.col("text_sha256").alias("key"), "kept")
+    return without_rows(docs, decisions, F.sha2(normalised(docs["text"]), 256))
 
 
 def equal_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.blocks import RollingHash, mix, text_blocks, windows, word_bounds
 from ledgerline.llm.components import connected_components
-from ledgerline.llm.tables import keep, read_documents
+from ledgerline.llm.tables import keep, read_documents, without_rows
 
 WORDS = 5
 BLOCK = 2000  # members of a group that one task compares; larger groups are dealt out in pairs of blocks
@@ -220,14 +220,8 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(task, "a long, b long")
 
 
-def near_copy_groups(docs: DataFrame) -> DataFrame:
-    """One row per row of ``docs``: doc_id, n_shingles and component_id, the least doc_id that can be
-    reached by links, its own included.
-
-    Two texts are linked when the shingles that they share are 75% or more of those that either
-    has. Null texts count as empty; texts without words have no shingles and are linked with
-    nothing. Rows that repeat a doc_id are separate nodes; null ids are never the least one.
-    """
+def _grouped_rows(docs: DataFrame) -> DataFrame:
+    """One row per row of ``docs``: doc_id, text_hash, n_shingles and group, which linked texts share."""
     text = F.coalesce("text", F.lit(""))
     texts = docs.select("doc_id", F.xxhash64(text).alias("text_hash"), text.alias("text"))
     rows = keep(_describe(texts))
@@ -249,9 +243,20 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     more = _verified(_candidates(apart, sets, every=True), compared)
     groups = connected_components(groups.select(F.col("set").alias("a"), F.col("group").alias("b")).unionByName(more))
 
-    grouped = rows.join(groups, rows.set == groups.node, "left").select(
+    return rows.join(groups, rows.set == groups.node, "left").select(
         "doc_id", "text_hash", F.col("size").alias("n_shingles"), F.coalesce("component", "set").alias("group")
     )
+
+
+def near_copy_groups(docs: DataFrame) -> DataFrame:
+    """One row per row of ``docs``: doc_id, n_shingles and component_id, the least doc_id that can be
+    reached by links, its own included.
+
+    Two texts are linked when the shingles that they share are 75% or more of those that either
+    has. Null texts count as empty; texts without words have no shingles and are linked with
+    nothing. Rows that repeat a doc_id are separate nodes; null ids are never the least one.
+    """
+    grouped = _grouped_rows(docs)
     least = grouped.filter("n_shingles > 0").groupBy(F.col("group").alias("of")).agg(F.min("doc_id").alias("least"))
     reached = (F.col("group") == F.col("of")) & (F.col("n_shingles") > 0)
     return grouped.join(least, reached, "left").select(
@@ -260,10 +265,15 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
 
 
 def without_near_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of near copies, the one with the least doc_id;
-    columns unchanged. Rows without an id stay."""
-    dropped = near_copy_groups(docs).filter("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti")
+    """``docs`` with one row of each group of near copies, the one with the least doc_id; columns
+    unchanged. A row without an id stays only where none of the group has one; of rows that share the
+    least id, the one with the least hash stays. Texts without words stay."""
+    grouped = keep(_grouped_rows(docs))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")
+    first = grouped.filter("n_shingles > 0").groupBy(F.col("group").alias("of")).agg(F.min(order).alias("first"))
+    later = grouped.filter("n_shingles > 0").join(first.filter("first is not null"), F.col("group") == F.col("of"))
+    decisions = later.select(F.col("doc_id").alias("id"), F.col("text_hash").alias("key"), (order == F.col("first")).alias("kept"))
+    return without_rows(docs, decisions, F.xxhash64(F.coalesce(docs["text"], F.lit(""))))
 
 
 def linked_texts(spark: SparkSession, folder: str) -> DataFrame:

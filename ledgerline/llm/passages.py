@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.blocks import RollingHash, text_blocks
-from ledgerline.llm.tables import keep, read_documents
+from ledgerline.llm.tables import join_uneven, keep, read_documents
 
 SIZE = 400
 ANCHOR = 128
@@ -174,9 +174,8 @@ def repeated_spans(texts: DataFrame, size: int = SIZE, anchor: int = ANCHOR) ->
         found.groupBy("anchor")
         .agg(F.count("*").alias("n"), (F.min("context") != F.max("context")).alias("differ"))
         .filter("n > 1")
-        .drop("n")
     )
-    found = keep(found.join(anchors, "anchor"))
+    found = keep(join_uneven(found, anchors, ["anchor"], "n").drop("n"))
     whole = F.struct(F.lit(0).cast("long").alias("low"), (F.col("last") - F.col("first")).alias("high"))
 
     distinct = (
@@ -247,7 +246,8 @@ SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 
 
 def document_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of every document repeats elsewhere, and a digest of what remains."""
+    """How much of every document repeats elsewhere, and what remains: a digest of the bytes, and the text,
+    in which characters that were cut through are replaced."""
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
     return remove_repeats(read_documents(spark, folder)).select(
         "doc_id",
@@ -255,4 +255,5 @@ def document_passages(spark: SparkSession, folder: str) -> DataFrame:
         removed.alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("kept_text"),
     )

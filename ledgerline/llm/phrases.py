@@ -21,11 +21,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.blocks import BLOCK_BYTES, PRIMES, PrefixPolynomial, RollingHash, mix, text_blocks, word_bounds
-from ledgerline.llm.tables import keep, read_documents
+from ledgerline.llm.tables import join_uneven, keep, read_documents
 
 LONGEST = 4  # words of a phrase
 MOST_BITS = 1 << 27  # of the filter of frequent pairs; if it fills up, more runs are counted, none is lost
-COMMON_SHARE = 1000  # a part with over a thousandth of all lookups is looked up by broadcast
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[[ord(c) for c in string.ascii_uppercase]] += 32
@@ -229,16 +228,6 @@ def frequent_phrases(docs: DataFrame, least: int = 30, mask: int = (1 << 64) - 1
     return keep(written)
 
 
-def _looked_up(parts: DataFrame, phrases: DataFrame) -> DataFrame:
-    """``parts`` with the count n of the phrase in column part. A part that makes up a large share of all
-    rows is looked up by broadcast, so that none fills a task; there can be COMMON_SHARE of them at most."""
-    counts = phrases.filter("size > 0").select("lang", F.col("phrase").alias("part"), "n")
-    common = parts.groupBy("lang", "part").count().filter(F.col("count") * COMMON_SHARE > parts.count())
-    few = F.broadcast(keep(counts.join(common.drop("count"), ["lang", "part"])))
-    rest = parts.join(F.broadcast(few.drop("n")), ["lang", "part"], "left_anti")
-    return parts.join(few, ["lang", "part"]).unionByName(rest.join(counts, ["lang", "part"]))
-
-
 def collocations(docs: DataFrame, least: int = 30, top: int = 2000, covered: int = 80, mask: int = (1 << 64) - 1) -> DataFrame:
     """The ``top`` phrases of each language, columns lang, rank, phrase, a, l, r, n and score.
 
@@ -261,8 +250,10 @@ def collocations(docs: DataFrame, least: int = 30, top: int = 2000, covered: int
             cut.select("lang", "phrase", "a", "k", F.lit(False).alias("begins"), run(F.col("k") + 1, F.col("size") - F.col("k")).alias("part"))
         )
     )
+    uses = parts.groupBy("lang", "part").agg(F.count("*").alias("uses"))
+    counts = uses.join(phrases.filter("size > 0").select("lang", F.col("phrase").alias("part"), "n"), ["lang", "part"])
     scored = (
-        _looked_up(parts, phrases)
+        join_uneven(parts, counts, ["lang", "part"], "uses")
         .groupBy("lang", "phrase", "a", "k")
         .agg(F.max(F.when(F.col("begins"), F.col("n"))).alias("l"), F.max(F.when(~F.col("begins"), F.col("n"))).alias("r"))
         .withColumn("score", F.expr("cast(a as decimal(20, 0)) * 2000000 div (l + r)"))

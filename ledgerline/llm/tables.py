@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.session import run_folder
 
@@ -22,3 +23,29 @@ def keep(df: DataFrame) -> DataFrame:
     folder = run_folder(spark, "step")
     df.write.option("compression", "zstd").parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
+
+
+def without_rows(docs: DataFrame, decisions: DataFrame, key: Column) -> DataFrame:
+    """``docs`` without the rows that ``decisions`` (columns id, key and kept) rejects, and with one row
+    of those that share both id and key. ``key`` computes a row's key, such as a hash of its text, so
+    that rows are told apart even where ids repeat or are missing."""
+    keys = decisions.groupBy("id", "key").agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
+    keys = keep(keys.filter("not kept or rows > 1").select("id", "key", "kept"))
+    same = docs["doc_id"].eqNullSafe(keys["id"]) & (key == keys["key"])
+    rest = docs.join(keys, same, "left_anti")
+    repeated = keys.filter("kept")
+    if repeated.isEmpty():
+        return rest
+    rows = docs.join(repeated, same, "left_semi").select(F.struct(*(docs[name] for name in docs.columns)).alias("row"), key.alias("key"))
+    return rest.unionByName(rows.groupBy("row.doc_id", "key").agg(F.first("row").alias("row")).select("row.*"))
+
+
+def join_uneven(rows: DataFrame, found: DataFrame, keys: list[str], uses: str, share: int = 1000) -> DataFrame:
+    """``rows`` joined with ``found``, which has one row a key and in the column ``uses`` how many of
+    ``rows`` have it. Keys of over a thousandth of all rows are joined by broadcast, so that none fills
+    a task; there are ``share`` of them at most."""
+    found = keep(found)
+    common = F.col(uses) * share > rows.count()
+    few = F.broadcast(found.filter(common))
+    rest = rows.join(F.broadcast(few.select(keys)), keys, "left_anti")
+    return rows.join(few, keys).unionByName(rest.join(found.filter(~common), keys))

@@ -44,6 +44,18 @@ def test_without_copies_keeps_columns_and_rows_without_id(documents):
     assert exact_copies.without_copies(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_text_stays_though_ids_repeat(documents):
+    own = [" ".join(made_up_words(k, 30)) for k in range(5)]
+    texts = [own[0], own[0].upper(), own[1], own[1], own[2], own[2], own[3], own[3], own[4], None, ""]
+    ids = [1, 2, 1, 1, None, None, 2, None, 2, None, None]
+    for stage in (exact_copies.without_copies, near_copies.without_near_copies):
+        left = stage(documents(texts, ids=ids))
+        assert left.columns == documents(texts).columns
+        found = [(row.doc_id, row.text) for row in left.collect() if row.text]
+        assert sorted(text.lower() for _, text in found) == sorted(own)
+        assert {doc_id for doc_id, text in found if text == own[3]} == {2}
+
+
 def shingles(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(LOWER))
     return {tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
