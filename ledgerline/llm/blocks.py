@@ -19,8 +19,11 @@ SPACE[[9, 10, 11, 12, 13, 32]] = True
 BASE = 0x9E3779B97F4A7C15
 
 
-def text_blocks(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Yield (first row, UTF-8 bytes, offsets) for slices of a batch; null counts as empty."""
+def text_blocks(
+    batch: pa.RecordBatch, column: str = "text", size: int = BLOCK_BYTES
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Yield (first row, UTF-8 bytes, offsets) for slices of a batch, of ``size`` bytes or one longer
+    text; null counts as empty."""
     texts = pc.fill_null(batch.column(column).cast(pa.large_string()), "")
     if not len(texts):
         return
@@ -29,7 +32,7 @@ def text_blocks(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[i
     data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
     first = 0
     while first < len(texts):
-        last = int(np.searchsorted(offsets, offsets[first] + BLOCK_BYTES, "right")) - 1
+        last = int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1
         last = min(max(last, first + 1), len(texts))
         yield first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
         first = last

@@ -5,8 +5,8 @@ Spark shuffles are fingerprints with their counts and a pointer to one occurrenc
 runs are looked at in a second scan, where all their pairs are frequent. Only the text of frequent
 phrases is then fetched through the pointers, and all that follows works on this small table.
 
-A second, independent fingerprint travels along. Where the occurrences of a frequent fingerprint
-disagree in it, different phrases have collided, and these are counted again by their text.
+A checksum of a second fingerprint travels along. Where it doesn't fit the text that a frequent
+fingerprint points to, different phrases have collided, and these are counted again by their text.
 """
 
 from __future__ import annotations
@@ -20,10 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.blocks import BLOCK_BYTES, PRIMES, PrefixPolynomial, RollingHash, mix, text_blocks, word_bounds
+from ledgerline.llm.blocks import BASE, PRIMES, PrefixPolynomial, RollingHash, mix, text_blocks, word_bounds
 from ledgerline.llm.tables import join_uneven, keep, read_documents
 
 LONGEST = 4  # words of a phrase
+BLOCK_BYTES = 1 << 20  # of text that are looked at together
+PROOF = (1 << 20) - 1  # bits of the second fingerprint, few enough to add up 2**43 of them
 MOST_BITS = 1 << 27  # of the filter of frequent pairs; if it fills up, more runs are counted, none is lost
 
 LOWER = np.arange(256, dtype=np.uint8)
@@ -82,7 +84,8 @@ def runs_of_words(
             continue
         whole = piece[at] == piece[at + size - 1] if pairs is None else np.all([frequent[at + k] for k in range(size - 1)], 0)
         at = at[whole]
-        yield size, (fingerprints(at, size), proofs.of(first[at], last[at + size - 1]), document[at], starts[at])
+        second = proofs.of(first[at], last[at + size - 1]) & np.uint64(PROOF)
+        yield size, (fingerprints(at, size), second, document[at], starts[at])
 
 
 def passes(bits: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
@@ -120,19 +123,19 @@ def phrase_at(data: bytes, start: int, end: int, size: int) -> str:
 
 def _scan(texts: DataFrame, sizes: tuple[int, ...], mask: int, pairs: np.ndarray | None = None) -> DataFrame:
     """Counts of the runs of words in ``texts`` (row, lang, text), block by block: fingerprint, times,
-    proof (the second fingerprint), and where one occurrence is: its row and 8 x its first byte + size."""
+    proof (sum of the second fingerprints), and where one occurrence is: its row and 8 x its first byte + size."""
     shared = texts.sparkSession.sparkContext.broadcast(pairs)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, seeds = batch.column("row").to_numpy(), language_seeds(batch.column("lang"))
-            for row, whole, bounds in text_blocks(batch):
+            for row, whole, bounds in text_blocks(batch, size=BLOCK_BYTES):
                 for start, data, offsets in _parts(whole, bounds):
                     for size, runs in runs_of_words(data, offsets, seeds[row:], sizes, shared.value, mask):
                         found, proof, document, begin = runs
                         _, at, times = np.unique(found ^ mix(proof), return_index=True, return_counts=True)
                         place = (begin[at] - offsets[document[at]] + start) * 8 + size
-                        columns = [found[at].view(np.int64), times, proof[at].view(np.int64), rows[row:][document[at]], place]
+                        columns = [found[at].view(np.int64), times, proof[at].view(np.int64) * times, rows[row:][document[at]], place]
                         yield pa.record_batch(
                             [pa.array(column) for column in columns], names=["fingerprint", "times", "proof", "row", "place"]
                         )
@@ -143,23 +146,23 @@ def _scan(texts: DataFrame, sizes: tuple[int, ...], mask: int, pairs: np.ndarray
 def _frequent(scanned: DataFrame, least: int) -> DataFrame:
     """Fingerprints that occur ``least`` times, and the number of words of each language (size 0)."""
     counts = scanned.groupBy("fingerprint").agg(
-        F.sum("times").alias("n"),
-        F.min("proof").alias("proof"),
-        F.max("proof").alias("other"),
-        F.first("row").alias("row"),
-        F.first("place").alias("place"),
-    )
-    size = F.col("place") % 8
-    return keep(
-        counts.filter((F.col("n") >= least) | (size == 0)).select(
-            "fingerprint", "n", "row", "place", size.alias("size"), (F.col("proof") != F.col("other")).alias("collided")
-        )
+        F.sum("times").alias("n"), F.sum("proof").alias("proof"), F.first("row").alias("row"), F.first("place").alias("place")
     )
+    return keep(counts.filter((F.col("n") >= least) | (F.col("place") % 8 == 0)))
+
+
+def second_fingerprint(phrase: str) -> int:
+    """That of one phrase, as ``runs_of_words`` has it."""
+    total, base = 0, BASE % PRIMES[2]
+    for byte in reversed(phrase.encode()):
+        total = (total * base + byte + 1) % PRIMES[2]
+    return total & PROOF
 
 
 def _written_out(texts: DataFrame, frequent: DataFrame) -> DataFrame:
-    """The text of each fingerprint, from the occurrence that its pointer names."""
-    pointers = frequent.groupBy("row").agg(F.collect_list(F.struct("fingerprint", "n", "place")).alias("wanted"))
+    """The text of each fingerprint, from the occurrence that its pointer names; size -1 where others
+    that share the fingerprint have another text."""
+    pointers = frequent.groupBy("row").agg(F.collect_list(F.struct("fingerprint", "n", "proof", "place")).alias("wanted"))
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -168,11 +171,13 @@ def _written_out(texts: DataFrame, frequent: DataFrame) -> DataFrame:
                 data, name = text.as_py().encode(), lang.as_py()
                 for found in wanted.as_py():
                     start, size = divmod(found["place"], 8)
-                    rows.append((found["fingerprint"], name, phrase_at(data, start, len(data), size), size, found["n"]))
+                    phrase = phrase_at(data, start, len(data), size)
+                    alike = found["proof"] == found["n"] * second_fingerprint(phrase)
+                    rows.append((found["fingerprint"], name, phrase, size if alike else -1, found["n"]))
             yield _phrase_batch(rows)
 
     written = texts.join(pointers, "row").select("lang", "text", "wanted").mapInArrow(task, PHRASES)
-    return written.dropDuplicates(["fingerprint"])  # rows that repeat have one number
+    return written.dropDuplicates(["fingerprint", "size"])  # rows that repeat have one number
 
 
 PHRASES = "fingerprint long, lang string, phrase string, size int, n long"
@@ -191,7 +196,7 @@ def _counted_by_text(texts: DataFrame, collided: DataFrame, mask: int, least: in
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             langs, seeds = batch.column("lang"), language_seeds(batch.column("lang"))
-            for row, whole, bounds in text_blocks(batch):
+            for row, whole, bounds in text_blocks(batch, size=BLOCK_BYTES):
                 for _, data, offsets in _parts(whole, bounds):
                     text = data.tobytes()
                     for size, runs in runs_of_words(data, offsets, seeds[row:], tuple(range(1, LONGEST + 1)), None, mask):
@@ -219,13 +224,14 @@ def frequent_phrases(docs: DataFrame, least: int = 30, mask: int = (1 << 64) - 1
     lang, text = F.coalesce(F.col("lang"), F.lit("und")), F.coalesce(F.col("text"), F.lit(""))
     texts = docs.select(F.xxhash64("doc_id", lang, text).alias("row"), lang.alias("lang"), text.alias("text"))
     short = _frequent(_scan(texts, (0, 1, 2), mask), least)
-    pairs = filter_of(short.filter("size = 2 or collided"))
+    pairs = filter_of(short.select("fingerprint"))
     found = short.unionByName(_frequent(_scan(texts, tuple(range(3, LONGEST + 1)), mask, pairs), least))
-    written = _written_out(texts, found.filter("not collided")).select("lang", "phrase", "size", "n")
-    collided = found.filter("collided").select("fingerprint").distinct()
-    if not collided.isEmpty():
-        written = written.unionByName(_counted_by_text(texts, collided, mask, least))
-    return keep(written)
+    written = keep(_written_out(texts, found))
+    collided = written.filter("size < 0").select("fingerprint").distinct()
+    if collided.isEmpty():
+        return written.select("lang", "phrase", "size", "n")
+    alike = written.join(collided, "fingerprint", "left_anti").select("lang", "phrase", "size", "n")
+    return keep(alike.unionByName(_counted_by_text(texts, collided, mask, least)))
 
 
 def collocations(docs: DataFrame, least: int = 30, top: int = 2000, covered: int = 80, mask: int = (1 << 64) - 1) -> DataFrame:
