@@ -24,7 +24,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.hashing import key_hash
@@ -43,7 +43,7 @@ class MergeResult:
     updated: int = 0
     unchanged: int = 0
     kept: int = 0
-    rewritten: bool = False
+    rewritten: bool = False  # whether stored files were replaced
 
     @property
     def rows_after(self) -> int:
@@ -182,6 +182,51 @@ def changed_rows(
     return rows.unionByName(unkeyed)
 
 
+def changed_groups(
+    target: DataFrame,
+    source: DataFrame,
+    keys: Sequence[str],
+    hash_col: str | None = "hashstring",
+) -> DataFrame:
+    """The same as ``changed_rows`` where several rows may share a key and belong together.
+
+    All source rows of a key are compared with all stored ones as a set: by their number and the sum
+    of their fingerprints' hashes, in which order doesn't count but repeats do. If the sets differ, all
+    source rows of the key are ``updated`` and take the place of the stored ones. A column that only
+    the target has keeps its value where one stored row has the key, and is NULL else.
+    """
+    columns, given = list(target.columns), set(source.columns)
+    compared = bool(hash_col) and hash_col in given and hash_col in columns
+    if hash_col and hash_col in given and not compared:
+        columns.append(hash_col)
+    types = dict(source.dtypes) | dict(target.dtypes)
+    lacking = [c for c in columns if c not in given]
+    digest = F.xxhash64(hash_col).cast("decimal(38, 0)") if compared else F.lit(None).cast("decimal(38, 0)")
+    stored = (
+        target.filter(~_any_null(keys))
+        .groupBy(*[F.col(k).alias(f"__t_{k}") for k in keys])
+        .agg(
+            F.count("*").alias("__t_rows"),
+            F.sum(digest).alias("__t_digest"),
+            *[F.when(F.count("*") == 1, F.first(c)).alias(f"__t_{c}") for c in lacking],
+        )
+    )
+    together = Window.partitionBy(*keys)
+    rows = source.filter(~_any_null(keys)).withColumns(
+        {"__s_rows": F.count("*").over(together), "__s_digest": F.sum(digest).over(together)}
+    )
+    same = (F.col("__s_rows") == F.col("__t_rows")) & (F.col("__s_digest") == F.col("__t_digest"))
+    action = F.when(F.col("__t_rows").isNull(), "inserted").when(same, "unchanged").otherwise("updated")
+    matched = rows.join(stored, [F.col(k) == F.col(f"__t_{k}") for k in keys], "left")
+
+    def values(extra: str | None) -> list[Column]:
+        other = {c: F.col(extra + c) if extra else F.lit(None) for c in lacking}
+        return [other.get(c, F.col(c)).cast(types[c]).alias(c) for c in columns]
+
+    unkeyed = source.filter(_any_null(keys)).select(*values(None), F.lit("inserted").alias(ACTION))
+    return matched.select(*values("__t_"), action.alias(ACTION)).unionByName(unkeyed)
+
+
 def observe_actions(merged: DataFrame) -> tuple[DataFrame, Observation]:
     """Attach per-action counters that fill in while the merged rows are written."""
     obs = Observation("merge_actions")

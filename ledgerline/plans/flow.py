@@ -23,7 +23,7 @@ from ledgerline.plans.schemas import VENDOR_REGISTRY
 from ledgerline.sources.files import stamp_source
 from ledgerline.sources.validated import read_validated
 from ledgerline.tables.upsert import write_silver_upsert
-from ledgerline.tables.writer import write_table
+from ledgerline.tables.writer import read_partitioned, write_table
 
 # Silver upsert tables: name, merge key and the columns their fingerprint covers.
 SILVER_UPSERTS = {
@@ -215,7 +215,7 @@ class VendorFlow:
             path = self.ctx.path("gold", "final_vendor_summary")
             write_table(summary, path, mode="overwrite", partition_by=["tier"], staged=True,
                         table=self.ctx.name("gold", "final_vendor_summary"), audit=self.ctx.audit)
-            stored = self.spark.read.schema(summary.schema).parquet(path)
+            stored = read_partitioned(self.spark, path, {"tier": summary.schema["tier"].dataType})
             self.log_run(stored)
             return stored.select(*gold.VENDOR_SUMMARY_COLUMNS)
 

@@ -49,9 +49,12 @@ WEB_FORM_SUBMISSIONS = _schema(
     ("submission_id", S), ("full_name", S), ("email", S), ("phone", S), ("address", S),
     ("submitted_at", S), ("comments", S), ("source_file", S), ("landed_at", TS),
 )
+# The vendor list of a quarter, one CSV file each.
+VENDOR_FILE = _schema(("vendor_id", S), ("vendor_name", S), ("vendor_type", S))
 
 FEEDS = {
     "invoice_feed": INVOICE_FEED,
+    "manual_invoices": INVOICE_FEED,
     "vendor_master": VENDOR_MASTER,
     "vendor_name_map": VENDOR_NAME_MAP,
     "inventory_feed": INVENTORY_FEED,

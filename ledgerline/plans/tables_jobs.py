@@ -19,7 +19,7 @@ from ledgerline.sources.validated import read_validated
 from ledgerline.tables.audit import recent_writes
 from ledgerline.tables.storage import data_files
 from ledgerline.tables.upsert import append_unseen
-from ledgerline.tables.writer import export_extract, export_parquet, write_table
+from ledgerline.tables.writer import export_extract, export_parquet, from_folder_text, write_table
 
 RUN_LABEL_TIME = _dt.datetime(2025, 6, 1, 12, 0, 0)
 
@@ -67,7 +67,7 @@ def registry_by_tier(spark: SparkSession, source_dir: str) -> DataFrame:
     name = ctx.name("silver", "vendor_registry_by_tier")
     write_table(Feeds(spark, source_dir).vendor_registry, ctx.path("silver", "vendor_registry_by_tier"),
                 mode="overwrite", partition_by=["tier"], table=name, audit=ctx.audit)
-    return spark.table(name).select(*VENDOR_REGISTRY.fieldNames())
+    return from_folder_text(spark.table(name), ["tier"]).select(*VENDOR_REGISTRY.fieldNames())
 
 
 def inventory_parquet_export(spark: SparkSession, source_dir: str) -> DataFrame:

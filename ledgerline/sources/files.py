@@ -13,20 +13,25 @@ def read_csv(
     header: bool = True,
     infer_schema: bool = True,
     schema: StructType | None = None,
+    line_breaks: bool = True,
+    empty_text: bool = False,
 ) -> DataFrame:
     """Headered CSV. Quoted fields may hold commas, doubled quotes and line breaks.
 
     With ``schema`` the types are taken as declared; otherwise they are inferred (ISO dates
     become ``date``, ``M/d/yyyy`` stays text) or, with ``infer_schema=False``, all text.
-    Empty fields, quoted or not, read as NULL: CSV has no way to tell empty text from NULL.
+    Empty fields read as NULL; with ``empty_text`` only bare ones do, and ``""`` is empty text.
+    Without ``line_breaks`` inside fields, a large file is split between tasks.
     """
     reader = (
         spark.read.option("header", str(header).lower())
-        .option("multiLine", "true")
+        .option("multiLine", str(line_breaks).lower())
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
     )
+    if empty_text:
+        reader = reader.option("nullValue", "\x00")  # a text that no field has, so "" isn't taken for it
     if schema is not None:
         reader = reader.schema(schema)
     else:

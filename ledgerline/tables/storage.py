@@ -47,6 +47,14 @@ def has_data(spark: SparkSession, path: str) -> bool:
     return next(_data_files(spark, path), None) is not None
 
 
+def partition_columns(spark: SparkSession, path: str) -> list[str]:
+    """The columns that the table at ``path`` is laid out by, from the folders of its files."""
+    fs, p = _fs(spark, path)
+    base = str(fs.makeQualified(p).toString())
+    folders = next(_data_files(spark, path), base)[len(base):].split("/")[:-1]
+    return [folder.partition("=")[0] for folder in folders if "=" in folder]
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     fs, s = _fs(spark, src)
     _, d = _fs(spark, dst)

@@ -14,6 +14,7 @@ from ledgerline.operators.merge import (
     ACTIONS,
     DuplicateKeyError,
     MergeResult,
+    changed_groups,
     changed_rows,
     duplicate_keys,
     insert_if_absent,
@@ -23,6 +24,7 @@ from ledgerline.operators.merge import (
 from ledgerline.tables import storage
 from ledgerline.tables.audit import WriteAudit
 from ledgerline.tables.writer import (
+    append_rows,
     read_partitioned,
     register_table,
     replace_partitions,
@@ -61,9 +63,11 @@ def upsert_table(
 
     The first load writes the source as the table. Later loads first write the rows that are new
     or changed to a hidden folder, reading only keys and fingerprints of the table. Without such
-    rows the table's files are left untouched. Otherwise the other rows are copied next to them:
-    in a table with ``partition_by`` only those of partitions that gain or lose a row, else all.
-    ``check_unique`` fails on duplicate non-NULL source keys before anything is written. The
+    rows the table's files are left untouched, and rows that are only new are appended to them. Where
+    stored rows change, the others are copied next to the new ones: in a table with ``partition_by``
+    only those of partitions that gain or lose a row, else all. ``check_unique`` fails on duplicate
+    non-NULL source keys before anything is written; without it, rows that share a key belong together
+    and replace the stored rows of that key together (see ``operators.merge.changed_groups``). The
     table is registered by location when ``table`` is given.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
@@ -74,9 +78,8 @@ def upsert_table(
     if storage.has_data(spark, path):
         types = {c: source.schema[c].dataType for c in partition_by if c in source.columns}
         target = read_partitioned(spark, path, types)
-        if not check_unique:  # several new rows may share a key, but none that the table has
-            _refuse_duplicates(source.join(target.select(*keys), keys, "left_semi"), keys)
-        result, schema = _merge(target, source, path, keys, hash_col, partition_by)
+        merged = (changed_rows if check_unique else changed_groups)(target, source, keys, hash_col)
+        result, schema = _merge(target, merged, path, keys, partition_by)
     else:
         merged = plan_merge(None, source, keys, hash_col)
         counted, obs = observe_actions(merged)
@@ -96,26 +99,29 @@ def _refuse_duplicates(source: DataFrame, keys: Sequence[str]) -> None:
 
 
 def _merge(
-    target: DataFrame, source: DataFrame, path: str, keys: list[str], hash_col: str | None, partition_by: list[str]
+    target: DataFrame, merged: DataFrame, path: str, keys: list[str], partition_by: list[str]
 ) -> tuple[MergeResult, StructType]:
-    """Merge into a table that has rows; returns the counts and the table's schema afterwards."""
-    spark = source.sparkSession
-    merged = changed_rows(target, source, keys, hash_col)
+    """Bring the ``merged`` source rows into a table that has rows; returns the counts and the table's
+    schema afterwards."""
+    spark = target.sparkSession
     counted, obs = observe_actions(merged)
     staging = storage.sibling(path, "changes")
     try:
         changes = stage(counted.filter(F.col(ACTION).isin("inserted", "updated")), staging)
         result = MergeResult(**_action_counts(obs, merged))
-        # Parquet answers a plain count from file metadata, so this costs no scan.
-        result.kept = target.count() - result.updated - result.unchanged
         new = changes.drop(ACTION)
         widened = new.columns != target.columns
-        if result.inserted or result.updated or widened:
-            updated = changes.filter(F.col(ACTION) == "updated").select(*keys)
+        updated = changes.filter(F.col(ACTION) == "updated").select(*keys).distinct()
+        replaced = target.join(updated, keys, "left_semi").count() if result.updated else 0
+        # Parquet answers a plain count from file metadata, so this costs no scan.
+        result.kept = target.count() - replaced - result.unchanged
+        if result.updated or widened:
             if widened or not partition_by or not _merge_partitions(target, new, updated, path, keys, partition_by):
                 rows = target.join(updated, keys, "left_anti").unionByName(new, allowMissingColumns=True)
                 write_table(rows.select(*new.columns), path, partition_by=partition_by, staged=True)
             result.rewritten = True
+        elif result.inserted:
+            append_rows(new, path, partition_by)
     finally:
         storage.remove_own(spark, staging)
     return result, new.schema
@@ -196,7 +202,7 @@ def append_unseen(
     audit: WriteAudit | None = None,
 ) -> int:
     """Append source rows whose key hash is not yet in the table; never update. Returns the
-    number of rows appended."""
+    number of rows appended; without any, nothing is written to a table that exists."""
     spark = source.sparkSession
     types = {c: source.schema[c].dataType for c in partition_by or []}
     target = read_partitioned(spark, path, types) if storage.has_data(spark, path) else None
@@ -206,6 +212,7 @@ def append_unseen(
     new_rows.write.mode("overwrite").parquet(staging)
     staged = spark.read.schema(new_rows.schema).parquet(staging)
     n = staged.count()
-    write_table(staged, path, mode="append", partition_by=partition_by, table=table, audit=audit)
+    if n or target is None:
+        write_table(staged, path, mode="append", partition_by=partition_by, table=table, audit=audit)
     storage.remove_own(spark, staging)
     return n

@@ -60,7 +60,28 @@ def read_table(
 def read_partitioned(spark: SparkSession, path: str, types: dict[str, DataType]) -> DataFrame:
     """The table at ``path`` with the given types for its partition columns, whose folder names
     would otherwise be read as numbers or dates where they look like some (``01`` as 1)."""
-    return spark.read.schema(_typed(spark.read.parquet(path).schema, types)).parquet(path)
+    table = spark.read.schema(_typed(spark.read.parquet(path).schema, types)).parquet(path)
+    return from_folder_text(table, [name for name, kind in types.items() if kind == StringType()])
+
+
+MARK = "="  # starts the folder text of a value that could not be told apart without it
+
+
+def to_folder_text(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Text columns as folder names keep them. Folders cannot tell empty text from NULL, so it becomes
+    ``=``, and a text that starts with ``=`` gets another one in front."""
+    marked = {
+        c: F.when((F.col(c) == "") | F.col(c).startswith(MARK), F.concat(F.lit(MARK), c)).otherwise(F.col(c))
+        for c in columns
+        if df.schema[c].dataType == StringType()
+    }
+    return df.withColumns(marked) if marked else df
+
+
+def from_folder_text(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The opposite of ``to_folder_text``, for a partitioned table that is read by name."""
+    given = {c: F.when(F.col(c).startswith(MARK), F.substr(F.col(c), F.lit(2))).otherwise(F.col(c)) for c in columns}
+    return df.withColumns(given) if given else df
 
 
 def _typed(schema: StructType, types: dict[str, DataType]) -> StructType:
@@ -139,11 +160,7 @@ def _check_append(df: DataFrame, existing: StructType, merge_schema: bool) -> St
 
 
 def _layout(df: DataFrame, partition_by: Sequence[str] | None, files: int | None) -> DataFrame:
-    for c in partition_by or []:
-        if df.schema[c].dataType == StringType():
-            # Folder names cannot tell empty text from NULL.
-            refused = F.raise_error(F.lit(f"empty text in partition column {c} would be read back as NULL"))
-            df = df.withColumn(c, F.when(F.col(c) == "", refused).otherwise(F.col(c)))
+    df = to_folder_text(df, partition_by or [])
     if files:
         # A shuffle into `files` writers keeps the upstream plan parallel (unlike coalesce).
         return df.repartition(files, *(partition_by or []))
@@ -284,6 +301,11 @@ def replace_table(
         audit.record(table or path, operation, _count(spark, path, _nullable(df.schema)))
 
 
+def append_rows(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Add files with the rows of ``df``, which has the table's columns; all others stay as they are."""
+    _layout(df, partition_by, None).write.mode("append").partitionBy(*partition_by).parquet(path)
+
+
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace the partitions that ``df`` has rows for, which may be read from the same table;
     others keep their files."""
@@ -364,14 +386,17 @@ def compact_table(
     """Rewrite a table of many small files as fewer files with the same rows.
 
     The file count defaults to the table size over ``target_file_bytes`` (at least one); a
-    partitioned table gets files of the session's advisory size in each partition instead.
+    partitioned table keeps its layout and gets files of the session's advisory size in each partition
+    instead. ``partition_by`` lays it out by other columns.
     The rewrite is staged; the old files stay readable until it is complete. Returns the
     number of data files afterwards.
     """
     fs, p = storage._fs(spark, path)
     size = int(fs.getContentSummary(p).getLength())
     n = target_files or max(1, -(-size // target_file_bytes))
-    df = read_partitioned(spark, path, {c: StringType() for c in partition_by or []})
+    stored = storage.partition_columns(spark, path)
+    partition_by = partition_by or stored
+    df = read_partitioned(spark, path, {c: StringType() for c in stored})
     files = target_files if partition_by else n
     replace_table(df, path, partition_by=partition_by, files=files, audit=audit)
     return len(storage.data_files(spark, path))

@@ -11,8 +11,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ledgerline.operators.merge import ACTION, DuplicateKeyError, insert_if_absent, plan_merge
+from ledgerline.tables.storage import partition_columns
 from ledgerline.tables.upsert import fingerprint, upsert_table
-from ledgerline.tables.writer import compact_table, write_table
+from ledgerline.tables.writer import compact_table, read_partitioned, write_table
 
 SCHEMA = "k string, v string, hashstring string"
 
@@ -197,19 +198,46 @@ def test_merged_table_can_be_appended_to_compacted_and_merged_again(spark):
     assert counts == [("01", "1", 90), ("02", "2", 70)]
 
 
-def test_empty_text_is_refused_as_a_partition(spark):
-    with pytest.raises(Exception, match="empty text in partition column part"):
-        write_table(_numbered(spark, 0, 2, "1", ""), _path(), partition_by=["part"])
+def test_any_text_survives_as_a_partition(spark):
+    path, values = _path(), ["", "=", "=x", "01", "1", "a/b c", None]
+    rows = fingerprint(spark.createDataFrame([(f"k{i}", v) for i, v in enumerate(values)], "k string, part string"))
+    stored = lambda: dict(read_partitioned(spark, path, {"part": rows.schema["part"].dataType}).select("k", "part").collect())
+    upsert_table(rows, path, ["k"], partition_by=["part"])
+    assert stored() == {f"k{i}": v for i, v in enumerate(values)}
+    compact_table(spark, path)  # finds the layout by itself
+    assert partition_columns(spark, path) == ["part"]
+    moved = fingerprint(spark.createDataFrame([("k0", "1"), ("k3", ""), ("k9", "=x")], "k string, part string"))
+    upsert_table(moved, path, ["k"], partition_by=["part"])
+    assert stored() == {f"k{i}": v for i, v in enumerate(values)} | {"k0": "1", "k3": "", "k9": "=x"}
 
 
-def test_duplicate_source_keys_may_load_first_but_never_multiply_target_rows(spark):
+def test_rows_that_share_a_key_are_compared_and_replaced_together(spark):
     path = _path()
-    dup = fingerprint(spark.createDataFrame([("a", "1"), ("a", "2"), ("b", "3")], "k string, v string"))
-    first = upsert_table(dup, path, ["k"], check_unique=False)
-    assert first.inserted == 3
-    with pytest.raises(DuplicateKeyError):
-        upsert_table(dup, path, ["k"], check_unique=False)
-    assert spark.read.parquet(path).count() == 3
+
+    def rows(*pairs):
+        return fingerprint(spark.createDataFrame(pairs, "k string, v string"))
+
+    stored = lambda: sorted(spark.read.parquet(path).select("k", "v").collect())
+    first = upsert_table(rows(("a", "1"), ("a", "2"), ("b", "3"), ("b", "3")), path, ["k"], check_unique=False)
+    assert first.inserted == 4
+    before = _files(spark, path)
+    again = upsert_table(rows(("b", "3"), ("a", "2"), ("b", "3"), ("a", "1")), path, ["k"], check_unique=False)
+    assert (again.unchanged, again.rows_after, _files(spark, path)) == (4, 4, before)
+    fewer = upsert_table(rows(("b", "3"), ("a", "2"), ("a", "2")), path, ["k"], check_unique=False)
+    assert (fewer.updated, fewer.kept, fewer.rows_after) == (3, 0, 3)
+    assert stored() == [("a", "2"), ("a", "2"), ("b", "3")]
+
+
+def test_new_rows_leave_old_files_in_place(spark):
+    path = _path()
+    upsert_table(_numbered(spark, 0, 300, "1"), path, ["k"])
+    before = _files(spark, path)
+    unkeyed = _numbered(spark, 0, 1, "1").withColumn("k", F.lit(None).cast("string"))
+    for check_unique in (True, False):
+        result = upsert_table(_numbered(spark, 0, 300, "1").unionByName(unkeyed), path, ["k"], check_unique=check_unique)
+        assert (result.inserted, result.unchanged, result.rewritten) == (1, 300, False)
+        assert before < _files(spark, path)
+    assert spark.read.parquet(path).count() == 302
 
 
 def test_full_refresh_replaces_instead_of_merging(spark):
