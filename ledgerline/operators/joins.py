@@ -1,9 +1,7 @@
-"""Equi-joins with explicit, size-checked broadcasting.
+"""Equi-joins of facts with lookup tables and dimensions, and of two large sides.
 
-Spark chooses between broadcast-hash and sort-merge joins by itself (and adaptive execution
-re-plans at runtime from real sizes). ``sized_broadcast`` adds a hint only when the small side
-is *proven* small by counting at most ``max_rows + 1`` of its rows; beyond that bound the join
-falls back to a shuffle join, where adaptive skew handling splits hot keys.
+Whether a side is broadcast is left to Spark, which knows its size in bytes: from file sizes when it
+plans, and from the shuffled data when adaptive execution plans again.
 """
 
 from __future__ import annotations
@@ -15,63 +13,31 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.text import normalize_key
 
-# Lookups are narrow (a key and a few attributes), so this bound keeps a broadcast to tens of
-# megabytes per executor.
-BROADCAST_MAX_ROWS = 250_000
-
-
-# A side the optimizer already estimates above this many bytes is not counted at all.
-ESTIMATE_CEILING_BYTES = 512 * 1024 * 1024
-
-
-def estimated_bytes(df: DataFrame) -> int | None:
-    """The optimizer's size estimate of ``df`` (file sizes scaled by the projection), if any."""
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return None
-
-
-def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` is proven to hold at most ``max_rows`` rows.
-
-    A side the optimizer estimates above ``ESTIMATE_CEILING_BYTES`` is rejected without a job;
-    otherwise at most ``max_rows + 1`` rows are counted.
-    """
-    est = estimated_bytes(df)
-    if est is not None and est > ESTIMATE_CEILING_BYTES:
-        return False
-    return df.select(F.lit(1)).limit(max_rows + 1).count() <= max_rows
-
-
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint if it is proven to hold at most ``max_rows`` rows."""
-    return F.broadcast(df) if is_small(df, max_rows) else df
+PAIRS_PER_TASK = 4_000_000
+MAX_SPREAD_KEYS = 10_000  # bounds the table of heavy keys, which is broadcast
 
 
 def lookup(
     df: DataFrame,
     mapping: DataFrame,
     on: str | Sequence[str],
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Resolve keys through a lookup table; rows without a match are dropped (inner join).
 
     Use ``rejects`` for the rows this drops.
     """
-    return df.join(sized_broadcast(mapping, max_broadcast_rows), on=on, how="inner")
+    return df.join(mapping, on=on, how="inner")
 
 
 def rejects(
     df: DataFrame,
     mapping: DataFrame,
     on: str | Sequence[str],
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Rows of ``df`` that ``lookup`` would drop (no match, or a NULL key)."""
     keys = [on] if isinstance(on, str) else list(on)
     m = mapping.select(*keys).distinct()
-    return df.join(sized_broadcast(m, max_broadcast_rows), on=keys, how="left_anti")
+    return df.join(m, on=keys, how="left_anti")
 
 
 def enrich(
@@ -79,7 +45,6 @@ def enrich(
     dim: DataFrame,
     on: str,
     normalize: bool = False,
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Add dimension columns and keep unmatched facts (left join on ``on``).
 
@@ -87,31 +52,16 @@ def enrich(
     its own key value.
     """
     if not normalize:
-        return fact.join(sized_broadcast(dim, max_broadcast_rows), on=on, how="left")
+        return fact.join(dim, on=on, how="left")
     k = "__enrich_key"
     d = dim.withColumn(k, normalize_key(on)).drop(on)
     f = fact.withColumn(k, normalize_key(on))
-    return f.join(sized_broadcast(d, max_broadcast_rows), on=k, how="left").drop(k)
-
-
-def match(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """Many-to-many inner match on equal keys (NULL never matches).
-
-    Hot keys are split at runtime by adaptive skew-join handling, so one vendor holding a
-    large share of rows does not end up in a single task.
-    """
-    return left.join(right, on=on, how="inner")
-
-
-def combine(left: DataFrame, right: DataFrame, keys: str | Sequence[str]) -> DataFrame:
-    """Full outer join on a (composite) key, keeping keys from either side."""
-    return left.join(right, on=keys, how="full_outer")
+    return f.join(d, on=k, how="left").drop(k)
 
 
 def enrich_many(
     fact: DataFrame,
     dims: Sequence[tuple[DataFrame, str, Sequence[str]]],
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Chain left joins of several dimensions onto a fact table.
 
@@ -123,52 +73,42 @@ def enrich_many(
         cols = [c for c in columns if c != key]
         d = dim.select(key, *cols)
         out = out.drop(*[c for c in cols if c in out.columns])
-        out = out.join(sized_broadcast(d, max_broadcast_rows), on=key, how="left")
+        out = out.join(d, on=key, how="left")
     return out
 
 
-def hot_keys(df: DataFrame, key: str, min_share: float) -> list:
-    """Key values holding at least ``min_share`` of the rows (never more than 1/min_share of
-    them). Counts are combined per task before the shuffle."""
-    n = df.count()
-    if n == 0:
-        return []
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-    hot = counts.filter(F.col(key).isNotNull() & (F.col("__n") >= F.lit(min_share * n)))
-    return [r[0] for r in hot.select(key).collect()]
+def key_spread(big: DataFrame, small: DataFrame, on: str, pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
+    """The keys whose join gives more than ``pairs_per_task`` rows, with the number of ``tasks`` that
+    their rows of ``big`` should be spread over: the more pairs, the more tasks.
+
+    Both sides are only counted by key, which Spark combines before it shuffles. Of more than
+    ``MAX_SPREAD_KEYS`` such keys the heaviest are returned; the others fill a task each anyway.
+    """
+    rows = big.groupBy(on).agg(F.count(F.lit(1)).alias("__rows"))
+    partners = small.groupBy(on).agg(F.count(F.lit(1)).alias("__partners"))
+    pairs = F.col("__rows").cast("double") * F.coalesce("__partners", F.lit(1))
+    tasks = F.least(F.col("__rows"), F.ceil(pairs / pairs_per_task)).cast("int")
+    heavy = rows.join(partners, on, "left").select(on, tasks.alias("tasks")).filter("tasks > 1")
+    return heavy.orderBy(F.desc("tasks"), on).limit(MAX_SPREAD_KEYS)
 
 
 def salted_join(
-    big: DataFrame,
-    small: DataFrame,
-    on: str,
-    spread_by: str,
-    how: str = "inner",
-    salts: int = 16,
-    min_share: float = 0.01,
-    hot: list | None = None,
+    big: DataFrame, small: DataFrame, on: str, spread_by: str, how: str = "inner", spread: DataFrame | None = None
 ) -> DataFrame:
-    """Equi-join on ``on`` with hot keys spread over ``salts`` tasks.
-
-    Rows of ``big`` whose key holds at least ``min_share`` of its rows get a salt from the hash
-    of ``spread_by`` (deterministic, so task retries see the same split); the rows of ``small``
-    with those keys are repeated once per salt. Other keys join as usual (salt 0). ``how`` is
-    ``"inner"`` or ``"left"`` (``big`` preserved). The result equals the plain join whatever
-    keys are salted, so ``hot`` may be found on a cheaper input (e.g. the raw feed's key
-    column) and passed in.
+    """Equi-join on ``on`` in which heavy keys are spread over several tasks.
+
+    ``spread`` holds those keys and their tasks (see ``key_spread``, also the default). Their rows of
+    ``big`` are told apart by the hash of ``spread_by``, so a repeated task sees the same split, and
+    their rows of ``small`` go to each of the tasks. ``how`` is ``"inner"`` or ``"left"`` (``big``
+    preserved). The result equals that of the plain join whatever keys are spread, so ``spread`` may
+    be found on cheaper inputs.
     """
     if how not in ("inner", "left"):
         raise ValueError("salted joins preserve the big side only: use inner or left")
-    if hot is None:
-        hot = hot_keys(big.select(on), on, min_share)
-    if not hot:
-        return big.join(small, on=on, how=how)
-    is_hot = F.col(on).isin(hot)
-    salted_big = big.withColumn(
-        "__salt", F.when(is_hot, F.pmod(F.xxhash64(spread_by), F.lit(salts))).otherwise(F.lit(0))
-    )
-    spread_small = small.withColumn(
-        "__salt",
-        F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
-    )
-    return salted_big.join(spread_small, on=[on, "__salt"], how=how).drop("__salt")
+    spread = F.broadcast((key_spread(big, small, on) if spread is None else spread).withColumnRenamed("tasks", "__tasks"))
+    # Rows without a key have no partner, so any task may take them.
+    tasks = F.coalesce("__tasks", F.when(F.col(on).isNull(), 1000), F.lit(1))
+    parted = big.join(spread, on, "left").withColumn("__part", F.pmod(F.xxhash64(spread_by), tasks).cast("int"))
+    copies = F.explode(F.sequence(F.lit(0), F.coalesce("__tasks", F.lit(1)) - 1))
+    repeated = small.join(spread, on, "left").withColumn("__part", copies).drop("__tasks")
+    return parted.drop("__tasks").join(repeated, [on, "__part"], how).drop("__part")

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.plans.context import Feeds, RunContext
+from ledgerline.plans.schemas import INVOICE_FEED
+from ledgerline.sources.deliveries import read_deliveries
 from ledgerline.sources.files import read_csv, read_json, stamp_source
 from ledgerline.sources.jdbc import read_jdbc
 from ledgerline.tables.storage import remove_own, sibling
@@ -56,6 +58,14 @@ def ingest_feed(ctx: RunContext, feeds: Feeds, feed: str) -> DataFrame:
     return ingest(ctx, feeds.read(feed), table, label)
 
 
+def land_drifting_invoices(ctx: RunContext, path: str) -> DataFrame:
+    """Land invoice CSV files whose columns drift. No file is refused: what does not fit the feed's
+    columns and types is kept as text in ``rescued`` (see ``sources.deliveries``)."""
+    rows = read_deliveries(ctx.spark, path, INVOICE_FEED, rescued="rescued")
+    table, label = BRONZE_TABLES["invoice_feed"]
+    return ingest(ctx, rows, table, label).select(*rows.columns)
+
+
 def ingest_database_table(
     ctx: RunContext,
     url: str,

@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import datetime as _dt
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.plans.schemas import FEEDS
 from ledgerline.session import as_utc, run_folder
+from ledgerline.sources.deliveries import read_deliveries
+from ledgerline.sources.files import read_json
+from ledgerline.sources.jdbc import read_jdbc
 from ledgerline.tables.audit import WriteAudit
 from ledgerline.tables.storage import Warehouse
 
 DEFAULT_RUN_ID = "debug_test"
+CSV_DELIVERIES = ("invoice_feed", "shipment_feed", "inventory_feed", "vendor_master")
 
 
 @dataclass
@@ -34,6 +38,39 @@ class Feeds:
         raise AttributeError(name)
 
 
+@dataclass
+class RawFeeds(Feeds):
+    """Feeds as they are delivered to ``folder``, each as a file or a folder of files under its name.
+
+    Invoices, shipments, inventory and the vendor master are headered CSV, web forms are JSON arrays
+    and the registry is Parquet. Audits lie in a database table, read in ranges of their date. The
+    tables that assign vendor ids are no deliveries: they are read from ``<lookups>/<name>.parquet``.
+    """
+
+    lookups: str
+    database_url: str
+    audit_table: str
+    database_options: dict[str, str] = field(default_factory=dict)
+    database_reads: int = 8
+
+    def path(self, name: str) -> str:
+        return f"{self.folder.rstrip('/')}/{name}"
+
+    def read(self, name: str) -> DataFrame:
+        if name in CSV_DELIVERIES:
+            return read_deliveries(self.spark, self.path(name), FEEDS[name])
+        if name == "web_form_submissions":
+            return read_json(self.spark, self.path(name), multiline=True, schema=FEEDS[name])
+        if name == "compliance_audits":
+            return read_jdbc(
+                self.spark, self.database_url, self.audit_table, partition_column="last_audit_date",
+                num_partitions=self.database_reads, properties=self.database_options,
+            )
+        if name == "vendor_registry":
+            return super().read(name)
+        return Feeds(self.spark, self.lookups).read(name)
+
+
 @dataclass
 class RunContext:
     """Everything a job run needs besides its inputs."""

@@ -9,21 +9,23 @@ stamp them, which gives the same rows without the extra copy.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions.backfill import backfill_date
 from ledgerline.functions.dates import timestamp_literal
 from ledgerline.operators.aggregates import run_metrics
 from ledgerline.operators.merge import MergeResult
 from ledgerline.plans import gold, silver
-from ledgerline.plans.bronze import BRONZE_TABLES, COMPLIANCE_TABLE, ingest, ingest_feed
+from ledgerline.plans.bronze import BRONZE_TABLES, COMPLIANCE_REQUIRED, COMPLIANCE_TABLE, ingest, ingest_feed
 from ledgerline.plans.context import Feeds, RunContext
 from ledgerline.plans.schemas import VENDOR_REGISTRY
 from ledgerline.sources.files import stamp_source
 from ledgerline.sources.validated import read_validated
 from ledgerline.tables.upsert import write_silver_upsert
-from ledgerline.tables.writer import read_partitioned, write_table
+from ledgerline.tables.writer import read_partitioned, require_columns, write_table
 
 # Silver upsert tables: name, merge key and the columns their fingerprint covers.
 SILVER_UPSERTS = {
@@ -71,8 +73,9 @@ class VendorFlow:
 
     def bronze_compliance(self) -> DataFrame:
         def land() -> DataFrame:
-            return ingest(self.ctx, self.feeds.compliance_audits, COMPLIANCE_TABLE,
-                          "vendor_compliance", source_file=False)
+            audits = self.feeds.compliance_audits
+            require_columns(audits, COMPLIANCE_REQUIRED)
+            return ingest(self.ctx, audits, COMPLIANCE_TABLE, "vendor_compliance", source_file=False)
 
         if self.land_bronze:
             return self._once(f"bronze.{COMPLIANCE_TABLE}", land)
@@ -184,6 +187,22 @@ class VendorFlow:
 
         return self._once("silver.shipment_detail", run)
 
+    def enriched_tables(self) -> dict[str, DataFrame]:
+        """Replace the stored inputs of supply jobs: items with their vendor, shipments with a date, and
+        the vendor master; each keeps every row and column of its feed."""
+        def store(table: str, rows: DataFrame) -> DataFrame:
+            path = self.ctx.path("silver", table)
+            write_table(rows, path, staged=True, table=self.ctx.name("silver", table), audit=self.ctx.audit)
+            return self.spark.read.parquet(path)
+
+        items = silver.assign_items(self.feeds.inventory_feed, self.feeds.item_vendor_map)
+        rows = {
+            "inventory_enriched": items.select(*self.feeds.inventory_feed.columns, "vendor_id"),
+            "shipments_enriched": backfill_date(self.feeds.shipment_feed),
+            "vendors_clean": self.feeds.vendor_master,
+        }
+        return {table: self._once(f"silver.{table}", partial(store, table, df)) for table, df in rows.items()}
+
     def silver_web_forms(self) -> DataFrame:
         def run() -> DataFrame:
             # One row per submission id by construction.

@@ -12,10 +12,11 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.functions.backfill import backfill_date
 from ledgerline.functions.dates import timestamp_literal
 from ledgerline.operators.aggregates import pick_per_key
 from ledgerline.operators.columns import fill_zero
-from ledgerline.plans.silver import CLEAN_INVOICES_CTE_SQL, with_shipment_date
+from ledgerline.plans.silver import CLEAN_INVOICES_CTE_SQL
 from ledgerline.session import as_utc
 
 VENDOR_SUMMARY_COLUMNS = [
@@ -81,7 +82,7 @@ def vendor_summary(
 def shipment_totals(shipments: DataFrame) -> DataFrame:
     """Per stored vendor id (NULL is its own group): shipments, exact 'Delivered' and
     'Pending' counts and the latest backfilled shipment date. Re-sends count."""
-    dated = with_shipment_date(shipments)
+    dated = backfill_date(shipments)
     return dated.groupBy("vendor_id").agg(
         F.count(F.lit(1)).alias("total_shipments"),
         F.count_if(F.col("status") == "Delivered").alias("delivered_shipments"),

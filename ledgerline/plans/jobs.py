@@ -3,7 +3,10 @@ against a fresh warehouse under the session's storage root and returns its table
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.plans import gold, silver
 from ledgerline.plans.flow import VendorFlow
@@ -62,6 +65,22 @@ def shipment_detail_table(spark: SparkSession, source_dir: str) -> DataFrame:
     return flow.silver_shipment_detail().select(*silver.SHIPMENT_DETAIL_COLUMNS)
 
 
+def enriched_tables_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ids in the stored tables inventory_enriched, shipments_enriched and vendors_clean, one row
+    per stored row."""
+    ids = {"inventory_enriched": "item_id", "shipments_enriched": "shipment_id", "vendors_clean": "vendor_id"}
+    tables = VendorFlow.fresh(spark, source_dir, "silver-enriched").enriched_tables()
+    dates = {"shipments_enriched": F.col("shipment_date")}
+    rows = [
+        table.select(
+            F.lit(name).alias("table_name"), F.col(ids[name]).alias("record_id"), "vendor_id",
+            dates.get(name, F.lit(None)).cast("date").alias("shipment_date"),
+        )
+        for name, table in tables.items()
+    ]
+    return reduce(DataFrame.unionByName, rows)
+
+
 def web_forms_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Valid web-form submissions, one per id, upserted into silver.web_forms_clean."""
     flow = VendorFlow.fresh(spark, source_dir, "silver-web-forms")

@@ -16,7 +16,6 @@ from ledgerline.functions.dates import parse_iso_date, parse_us_date, utc_date
 from ledgerline.functions.text import VENDOR_ID_PATTERN, normalize_key
 from ledgerline.operators.aggregates import pick_per_key, table_stats
 from ledgerline.operators.columns import preview
-from ledgerline.operators.joins import sized_broadcast
 from ledgerline.operators.quality import check_quality, in_range, not_null, unique
 from ledgerline.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
 from ledgerline.plans import gold, silver
@@ -165,7 +164,7 @@ def vendor_key_conformance(id_columns: dict[str, DataFrame], master: DataFrame)
     for name, frame in id_columns.items():
         part = frame.select(F.lit(name).alias("table_name"), F.col(frame.columns[0]).alias("id"))
         tagged = part if tagged is None else tagged.unionByName(part)
-    known = sized_broadcast(master_ids(master).select(F.col("vendor_id").alias("__known"), F.lit(True).alias("__k")))
+    known = master_ids(master).select(F.col("vendor_id").alias("__known"), F.lit(True).alias("__k"))
     norm = normalize_key("id")
     joined = tagged.withColumn("__norm", norm).join(known, F.col("__norm") == F.col("__known"), "left")
     canonical = F.col("id").rlike(VENDOR_ID_PATTERN)

@@ -11,7 +11,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.backfill import backfill_offset, DEFAULT_BASE, DEFAULT_DAYS
+from ledgerline.functions.backfill import backfill_date
 from ledgerline.functions.dates import (
     extract_year,
     parse_epoch_or_iso,
@@ -22,7 +22,7 @@ from ledgerline.functions.hashing import row_fingerprint
 from ledgerline.functions.text import normalize_key, yes_flag
 from ledgerline.operators.aggregates import collapse_by_max, distinct_or_fail, pick_per_key
 from ledgerline.operators.columns import stamp_run
-from ledgerline.operators.joins import hot_keys, lookup, rejects, salted_join, sized_broadcast
+from ledgerline.operators.joins import key_spread, lookup, rejects, salted_join
 from ledgerline.session import as_utc
 
 # Columns of the clean invoice table that its fingerprint covers, in order.
@@ -58,8 +58,6 @@ COMPLIANCE_COLUMNS = ["vendor_id", "compliance_score", "last_audit_date", "statu
 # Vendor of items that have no entry in the item-to-vendor map.
 DEFAULT_ITEM_VENDOR = "V0000000000"
 REGISTRY_SOURCE_TAG = "vendor_registry_adf"
-# A vendor holding at least this share of all shipments is spread over several tasks.
-HOT_SHARE = 0.01
 
 
 # --- invoices -----------------------------------------------------------------------------
@@ -114,7 +112,7 @@ def finance_with_vendor(invoices: DataFrame, vendors: DataFrame, name_from: str
         "location", "rating",
     )
     f = invoices.withColumn("__k", normalize_key("vendor_id"))
-    joined = f.join(sized_broadcast(v), on="__k", how="left")
+    joined = f.join(v, on="__k", how="left")
     name = F.col("vendor") if name_from == "invoice" else F.col("__master_name")
     return joined.select(
         "invoice_id", "vendor_id", "amount_usd", "invoice_date", "due_date", "paid_flag",
@@ -190,7 +188,7 @@ def assign_items(inventory: DataFrame, item_vendor: DataFrame,
                  default_vendor: str = DEFAULT_ITEM_VENDOR) -> DataFrame:
     """Inventory rows with the vendor supplying each item, or the default vendor."""
     m = item_vendor.select("item_id", F.col("vendor_id").alias("__vendor"))
-    return inventory.join(sized_broadcast(m), on="item_id", how="left").withColumn(
+    return inventory.join(m, on="item_id", how="left").withColumn(
         "vendor_id", F.coalesce(F.col("__vendor"), F.lit(default_vendor))
     ).drop("__vendor")
 
@@ -210,12 +208,6 @@ def current_shipments(shipments: DataFrame) -> DataFrame:
     return pick_per_key(shipments, ["shipment_id"], ["landed_at", "status"])
 
 
-def with_shipment_date(shipments: DataFrame, column: str = "shipment_date") -> DataFrame:
-    return shipments.withColumn(
-        column, F.date_add(F.lit(DEFAULT_BASE), backfill_offset("shipment_id", DEFAULT_DAYS))
-    )
-
-
 def vendor_details(vendors: DataFrame) -> DataFrame:
     return vendors.select("vendor_id", F.col("name").alias("vendor_name"), "location", "rating")
 
@@ -228,15 +220,14 @@ def inventory_shipments(
     items = assign_items(unique_items(inventory), item_vendor).select(
         "vendor_id", "item_id", "item_name", "quantity_on_hand", "reorder_level", "last_updated"
     )
-    ships = with_shipment_date(current_shipments(shipments)).select(
+    ships = backfill_date(current_shipments(shipments)).select(
         "vendor_id", "shipment_id", "ship_date", "shipment_date", "destination", "status"
     )
-    # A vendor may hold a large share of all shipments: its rows are spread over several
-    # tasks, and its (few) items are repeated to each of them. Hot vendors are found on the
-    # raw feed's vendor column, a one-column scan.
-    hot = hot_keys(shipments.select("vendor_id"), "vendor_id", HOT_SHARE)
-    paired = salted_join(ships, items, "vendor_id", spread_by="shipment_id", how="inner", hot=hot)
-    return paired.join(sized_broadcast(vendor_details(vendors)), on="vendor_id", how="left").select(
+    # A vendor may hold a large share of all pairs. How many tasks it needs is found on the raw
+    # feeds' key columns.
+    spread = key_spread(shipments, assign_items(inventory, item_vendor), "vendor_id")
+    paired = salted_join(ships, items, "vendor_id", spread_by="shipment_id", how="inner", spread=spread)
+    return paired.join(vendor_details(vendors), on="vendor_id", how="left").select(
         *INVENTORY_SHIPMENT_COLUMNS
     )
 
@@ -251,15 +242,15 @@ def shipment_detail(
         F.col("reorder_level").alias("inventory_reorder_level"),
         F.col("last_updated").alias("inventory_last_updated"),
     )
-    ships = with_shipment_date(current_shipments(shipments)).select(
+    ships = backfill_date(current_shipments(shipments)).select(
         "shipment_id", "vendor_id", "shipment_date",
         F.col("destination").alias("shipment_destination"),
         F.col("status").alias("shipment_status"),
     )
     names = vendors.select("vendor_id", F.col("name").alias("vendor_name"))
-    hot = hot_keys(shipments.select("vendor_id"), "vendor_id", HOT_SHARE)
-    out = salted_join(ships, items, "vendor_id", spread_by="shipment_id", how="left", hot=hot).join(
-        sized_broadcast(names), on="vendor_id", how="left"
+    spread = key_spread(shipments, assign_items(inventory, item_vendor), "vendor_id")
+    out = salted_join(ships, items, "vendor_id", spread_by="shipment_id", how="left", spread=spread).join(
+        names, on="vendor_id", how="left"
     )
     return out.select(*SHIPMENT_DETAIL_COLUMNS)
 

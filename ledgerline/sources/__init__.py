@@ -1,5 +1,6 @@
 """Readers for raw feeds and stored tables."""
 
+from ledgerline.sources.deliveries import csv_layouts, read_deliveries
 from ledgerline.sources.files import read_csv, read_json, read_parquet, stamp_source
 from ledgerline.sources.jdbc import read_jdbc
 from ledgerline.sources.validated import SchemaDriftError, read_validated
@@ -7,7 +8,9 @@ from ledgerline.tables.writer import read_table
 
 __all__ = [
     "SchemaDriftError",
+    "csv_layouts",
     "read_csv",
+    "read_deliveries",
     "read_jdbc",
     "read_json",
     "read_parquet",

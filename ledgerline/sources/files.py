@@ -15,13 +15,15 @@ def read_csv(
     schema: StructType | None = None,
     line_breaks: bool = True,
     empty_text: bool = False,
+    options: dict[str, str] | None = None,
 ) -> DataFrame:
     """Headered CSV. Quoted fields may hold commas, doubled quotes and line breaks.
 
     With ``schema`` the types are taken as declared; otherwise they are inferred (ISO dates
     become ``date``, ``M/d/yyyy`` stays text) or, with ``infer_schema=False``, all text.
     Empty fields read as NULL; with ``empty_text`` only bare ones do, and ``""`` is empty text.
-    Without ``line_breaks`` inside fields, a large file is split between tasks.
+    Without ``line_breaks`` inside fields, a large file is split between tasks. ``options`` pass
+    through to the reader.
     """
     reader = (
         spark.read.option("header", str(header).lower())
@@ -29,6 +31,7 @@ def read_csv(
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
+        .options(**(options or {}))
     )
     if empty_text:
         reader = reader.option("nullValue", "\x00")  # a text that no field has, so "" isn't taken for it

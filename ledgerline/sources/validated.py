@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ledgerline.tables.storage import has_data
+from ledgerline.tables.storage import data_files, partition_columns
+
+SCHEMA_READS = 16  # files whose schema is read at a time
 
 
 class SchemaDriftError(ValueError):
@@ -29,15 +33,21 @@ def schema_drift(actual: StructType, declared: StructType) -> list[str]:
 def read_validated(
     spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet"
 ) -> DataFrame:
-    """Read ``path`` only if its files carry exactly the declared columns and types.
+    """Read ``path`` only if each of its files carries exactly the declared columns and types.
 
-    Fails when no data files are found, when a declared column is missing or retyped, or when
-    an undeclared column is present. Returns the rows in the declared column order.
+    Fails when no data files are found, and names every file in which a declared column is missing
+    or retyped or which has an undeclared column. Of Parquet files only the footers are read for
+    this, by Spark tasks. Returns the rows in the declared column order.
     """
-    if not has_data(spark, path):
+    files = data_files(spark, path)
+    if not files:
         raise SchemaDriftError(f"no data files at {path}")
-    actual = spark.read.format(fmt).option("mergeSchema", "true").load(path).schema
-    problems = schema_drift(actual, schema)
+    # Columns that a partitioned table keeps in its folder names belong to each of its files.
+    options = {"basePath": path} if partition_columns(spark, path) else {}
+    with ThreadPoolExecutor(SCHEMA_READS) as pool:
+        schemas = pool.map(lambda file: spark.read.format(fmt).options(**options).load(file).schema, files)
+        drifts = {file: schema_drift(found, schema) for file, found in zip(files, schemas, strict=True)}
+    problems = [f"{file}: {'; '.join(drift)}" for file, drift in drifts.items() if drift]
     if problems:
-        raise SchemaDriftError(f"{path}: " + "; ".join(problems))
+        raise SchemaDriftError("\n".join(problems))
     return spark.read.format(fmt).schema(schema).load(path).select(*schema.fieldNames())

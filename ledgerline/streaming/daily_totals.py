@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import parse_iso_date
-from ledgerline.operators.joins import sized_broadcast
 from ledgerline.plans.schemas import INVOICE_FEED
 from ledgerline.streaming.common import read_landing, run_available
 from ledgerline.tables.storage import has_data
@@ -42,7 +41,7 @@ def batch_totals(batch: DataFrame, prior_max_date, delay_days: int = 30) -> Data
         F.date_sub(F.greatest(F.max("file_max").over(earlier), prior_max_date), delay_days).alias("watermark"),
     )
     # One row per landing file of the batch: broadcast once its size is proven.
-    judged = dated.join(sized_broadcast(marks.select("source_file", "watermark")), "source_file")
+    judged = dated.join(marks.select("source_file", "watermark"), "source_file")
     late = F.col("watermark").isNotNull() & (F.col("invoice_day") < F.col("watermark"))
     totals = judged.groupBy("invoice_day").agg(
         F.count_if(~late).alias("rows"),

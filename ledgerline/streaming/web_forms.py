@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators.aggregates import pick_per_key
-from ledgerline.operators.joins import sized_broadcast
 from ledgerline.plans import silver
 from ledgerline.plans.schemas import WEB_FORM_SUBMISSIONS
 from ledgerline.streaming.common import read_landing, run_available
@@ -34,7 +33,7 @@ def stream_web_form_appends(
             # Only ids of this batch matter: a semi-join against the batch keys (broadcast
             # when proven small) narrows the written table before the anti-join.
             seen = written.select("submission_id").join(
-                sized_broadcast(rows.select("submission_id")), "submission_id", "left_semi"
+                rows.select("submission_id"), "submission_id", "left_semi"
             )
             rows = rows.join(seen, "submission_id", "left_anti")
         (rows.withColumn("batch_id", F.lit(batch_id))

@@ -171,7 +171,7 @@ def test_overwrite_replaces_the_schema(spark):
 
 
 def test_salted_join_equals_plain_join_on_skewed_keys(spark):
-    from ledgerline.operators.joins import hot_keys, salted_join
+    from ledgerline.operators.joins import key_spread, salted_join
 
     # Made-up shipments: one vendor holds most rows; NULL and unmatched keys included.
     big = spark.createDataFrame(
@@ -179,10 +179,11 @@ def test_salted_join_equals_plain_join_on_skewed_keys(spark):
         "shipment_id string, vendor_id string")
     small = spark.createDataFrame([("HOT", "I1"), ("HOT", "I2"), ("V1", "I3"), ("V2", "I4"), (None, "I5")],
                                   "vendor_id string, item_id string")
-    assert hot_keys(big, "vendor_id", 0.1) == ["HOT"]
+    spread = key_spread(big, small, "vendor_id", pairs_per_task=50)  # 800 pairs of HOT, and under 30 of each other vendor
+    assert [tuple(r) for r in spread.collect()] == [("HOT", 16)]
     for how in ("inner", "left"):
         plain = big.join(small, "vendor_id", how).select("shipment_id", "vendor_id", "item_id")
-        salted = salted_join(big, small, "vendor_id", "shipment_id", how=how, salts=8).select(
+        salted = salted_join(big, small, "vendor_id", "shipment_id", how=how, spread=spread).select(
             "shipment_id", "vendor_id", "item_id")
         key = lambda r: tuple(str(x) for x in r)
         assert sorted(salted.collect(), key=key) == sorted(plain.collect(), key=key)
