@@ -1,7 +1,8 @@
 """Cheap estimates over large inputs, each with a stated error.
 
-* ``approx_distinct``: HyperLogLog++ distinct counts per group (relative standard error
-  ``rsd``), merged from per-task sketches, so no group's values are ever gathered in one place.
+* ``approx_distinct``: HyperLogLog distinct counts per group (relative standard error at most
+  ``rsd``), merged from per-task sketches, so no group's values are ever gathered in one place. A
+  sketch grows with the values it has seen, so many small groups take little memory.
 * ``approx_quantiles``: Greenwald-Khanna style percentiles per group with rank error about
   ``1/accuracy`` of the group size.
 * ``heavy_hitters``: values holding at least a given share of all rows. Counts are combined
@@ -11,6 +12,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -21,10 +23,11 @@ def approx_distinct(
     df: DataFrame, group: Sequence[str], column: str, rsd: float = 0.01, alias: str | None = None
 ) -> DataFrame:
     """Estimated distinct non-NULL ``column`` values per group (groups with at least one)."""
+    size = min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd))))  # log2 of the registers of a full sketch
     return (
         df.filter(F.col(column).isNotNull())
         .groupBy(*group)
-        .agg(F.approx_count_distinct(column, rsd).cast("bigint").alias(alias or f"approx_{column}"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg(column, size)).alias(alias or f"approx_{column}"))
     )
 
 

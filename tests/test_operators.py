@@ -23,6 +23,7 @@ from ledgerline.operators.columns import (
 )
 from ledgerline.operators.joins import enrich, enrich_many, lookup, rejects
 from ledgerline.operators.quality import check_quality, in_range, not_null, unique
+from ledgerline.operators.sketches import approx_distinct
 from ledgerline.plans import gold
 from ledgerline.plans.bronze import ingest_csv, ingest_json
 from ledgerline.plans.context import RunContext
@@ -206,3 +207,12 @@ def test_pick_per_key_matches_a_brute_force_choice(spark, rows):
             best[k] = (cand, (k, t, s))
     want = [v[1] for v in best.values()] + [r for r in rows if r[0] is None]
     assert got == sorted(want, key=str)
+
+
+def test_distinct_counts_of_small_groups_are_exact(spark):
+    # A small group's sketch lists its values, so it takes little memory and makes no error.
+    rows = spark.range(60_000).selectExpr("id % 40 AS g", "string(id div 2) AS v")
+    exact = dict(rows.groupBy("g").agg(F.countDistinct("v")).collect())
+    assert dict(approx_distinct(rows, ["g"], "v").collect()) == exact
+    large = spark.range(200_000).selectExpr("1 AS g", "string(id) AS v")
+    assert abs(approx_distinct(large, ["g"], "v").first()[1] - 200_000) < 0.03 * 200_000
