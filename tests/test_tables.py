@@ -3,6 +3,7 @@ layouts, registration, snapshots, staged replacement and compaction."""
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 import pytest
@@ -119,6 +120,17 @@ def test_compaction_keeps_rows_and_reduces_files(spark):
     assert sorted(map(tuple, spark.read.parquet(path).collect())) == sorted(map(tuple, df.collect()))
 
 
+def test_compaction_takes_in_whole_files(spark):
+    path = fresh()
+    write_table(spark.range(6000).selectExpr("id", "sha2(string(id), 256) AS v"), path, files=24)
+    old = {r["id"]: r["f"] for r in spark.read.parquet(path).selectExpr("id", "input_file_name() AS f").collect()}
+    size = sum(os.path.getsize(f.removeprefix("file:")) for f in storage.data_files(spark, path))
+    assert 1 < compact_table(spark, path, target_file_bytes=size // 3) < 24
+    new = spark.read.parquet(path).selectExpr("id", "input_file_name() AS f").collect()
+    assert len(new) == 6000
+    assert len({(old[r["id"]], r["f"]) for r in new}) == 24
+
+
 def test_write_audit_records_every_write_newest_first(spark):
     root = tempfile.mkdtemp(prefix="run-audit-", dir="/tmp")
     audit = WriteAudit(spark, f"{root}/audit")
