@@ -98,6 +98,7 @@ class VendorFlow:
         self.merges[table] = write_silver_upsert(
             rows, self.ctx.path("silver", table), self.ctx.name("silver", table), keys,
             required_columns=columns, audit=self.ctx.audit, check_unique=check_unique,
+            mostly_stored=True,  # every run reads its feeds whole
         )
         return self._read("silver", table)
 

@@ -10,7 +10,14 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ledgerline.operators.merge import ACTION, DuplicateKeyError, insert_if_absent, plan_merge
+from ledgerline.operators.merge import (
+    ACTION,
+    DuplicateKeyError,
+    differing_groups,
+    in_groups,
+    insert_if_absent,
+    plan_merge,
+)
 from ledgerline.tables.storage import partition_columns
 from ledgerline.tables.upsert import fingerprint, upsert_table
 from ledgerline.tables.writer import compact_table, read_partitioned, write_table
@@ -296,3 +303,31 @@ def test_empty_first_load(spark):
     later = upsert_table(fingerprint(spark.createDataFrame([("a", "1")], "k string, v string")), path, ["k"])
     assert later.inserted == 1
     assert [(r["k"], r["v"]) for r in spark.read.parquet(path).collect()] == [("a", "1")]
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
+@given(
+    first=st.lists(st.tuples(keys, vals), min_size=1, max_size=8),
+    second=st.lists(st.tuples(keys, vals), max_size=8),
+)
+def test_comparing_digests_first_gives_the_same_merge(spark, first, second):
+    schema, results = "k string, v string", []
+    for mostly_stored in (False, True):
+        path = _path()
+        for batch in (first, first + second, second):
+            rows = fingerprint(spark.createDataFrame(batch, schema))
+            result = upsert_table(rows, path, ["k"], check_unique=False, mostly_stored=mostly_stored)
+        results.append((result, sorted(spark.read.parquet(path).collect(), key=str)))
+    assert results[0] == results[1]
+
+
+def test_only_groups_with_a_difference_are_merged_again(spark):
+    stored = _numbered(spark, 0, 5000, "1")
+    assert differing_groups(stored, stored.repartition(5), ["k"], "hashstring") == ([], 5000)
+    unkeyed = _numbered(spark, 0, 2, "1").withColumn("k", F.lit(None).cast("string"))
+    changed = _numbered(spark, 1, 5000, "1").unionByName(_numbered(spark, 0, 1, "2")).unionByName(unkeyed)
+    groups, same = differing_groups(stored, changed, ["k"], "hashstring")
+    assert len(groups) == 2 and None in groups
+    again = in_groups(changed, ["k"], groups)
+    assert again.count() == 5002 - same < 20
+    assert again.filter("k is null").count() == 2 and again.filter("k = '0'").count() == 1
