@@ -11,6 +11,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from ledgerline.operators.aggregates import pick_per_key
 from ledgerline.operators.columns import (
     ColumnCollisionError,
     drop_incomplete,
@@ -216,3 +217,13 @@ def test_distinct_counts_of_small_groups_are_exact(spark):
     assert dict(approx_distinct(rows, ["g"], "v").collect()) == exact
     large = spark.range(200_000).selectExpr("1 AS g", "string(id) AS v")
     assert abs(approx_distinct(large, ["g"], "v").first()[1] - 200_000) < 0.03 * 200_000
+
+
+def test_rows_of_other_keys_are_left_out_before_the_shuffle(spark, capsys):
+    rows = spark.range(100).selectExpr("if(id % 10 = 9, null, string(id % 10)) AS k", "id AS v", "id % 3 AS w")
+    few = pick_per_key(rows, ["k"], ["v"]).filter("k = '3' or k is null")
+    assert few.columns == ["k", "v", "w"]
+    assert {r["v"] for r in few.collect()} == {93, *range(9, 100, 10)}
+    few.explain()
+    plan = capsys.readouterr().out
+    assert "Filter" not in plan[: plan.index("Exchange")] and "Filter" in plan
