@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.blocks import RollingHash, mix, per_document, text_blocks, windows, word_bounds
 from ledgerline.llm.counts import count_features, dense
-from ledgerline.llm.tables import read_documents, read_labels
+from ledgerline.llm.tables import read_documents, read_labels, rows_with_ids
 
 BUCKETS = 1 << 16
 ORDER = 3
@@ -126,8 +126,7 @@ def judge(docs: DataFrame, trusted_ids: DataFrame, tail: float = 0.002, margin:
     decide.
     """
     trusted_ids = trusted_ids.select("doc_id").distinct()
-    trusted = docs.join(trusted_ids, "doc_id", "left_semi")
-    measured = measure(docs, log_ratios(trusted, docs))
+    measured = measure(docs, log_ratios(rows_with_ids(docs, trusted_ids), docs))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     measured = measured.withColumn("base_failed", failed)
     low, middle = (
