@@ -3,6 +3,7 @@ alignment, duplicate source keys, and agreement with a dictionary model."""
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 import pytest
@@ -18,7 +19,7 @@ from ledgerline.operators.merge import (
     insert_if_absent,
     plan_merge,
 )
-from ledgerline.tables.storage import partition_columns
+from ledgerline.tables.storage import data_files, partition_columns
 from ledgerline.tables.upsert import fingerprint, upsert_table
 from ledgerline.tables.writer import compact_table, read_partitioned, write_table
 
@@ -331,3 +332,13 @@ def test_only_groups_with_a_difference_are_merged_again(spark):
     again = in_groups(changed, ["k"], groups)
     assert again.count() == 5002 - same < 20
     assert again.filter("k is null").count() == 2 and again.filter("k = '0'").count() == 1
+
+
+def test_merged_tables_store_fingerprints_compactly(spark):
+    """A hex fingerprint has 64 characters but only 32 bytes of information."""
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t"
+    rows = fingerprint(spark.range(20_000).withColumnRenamed("id", "k"))
+    upsert_table(rows, path, ["k"])
+    stored = sum(os.path.getsize(file.removeprefix("file:")) for file in data_files(spark, path))
+    assert stored < 50 * rows.count()
+    assert spark.read.parquet(path).exceptAll(rows).isEmpty()
