@@ -335,10 +335,11 @@ def test_only_groups_with_a_difference_are_merged_again(spark):
 
 
 def test_merged_tables_store_fingerprints_compactly(spark):
-    """A hex fingerprint has 64 characters but only 32 bytes of information."""
+    """A hex fingerprint has 64 characters but only 32 bytes of information; first loads and appends keep to it."""
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t"
     rows = fingerprint(spark.range(20_000).withColumnRenamed("id", "k"))
-    upsert_table(rows, path, ["k"])
-    stored = sum(os.path.getsize(file.removeprefix("file:")) for file in data_files(spark, path))
-    assert stored < 50 * rows.count()
+    for part in (rows.filter("k < 10000"), rows):
+        upsert_table(part, path, ["k"])
+        stored = sum(os.path.getsize(file.removeprefix("file:")) for file in data_files(spark, path))
+        assert stored < 50 * part.count()
     assert spark.read.parquet(path).exceptAll(rows).isEmpty()
