@@ -26,8 +26,8 @@ TEXTS_AT_ONCE = 256
 
 
 class ChunkTable:
-    """Ids and decoded text of the distinct chunks seen so far; starts anew after ``max_chunks``,
-    which bounds its memory and changes no result."""
+    """Ids of the distinct chunks seen so far, and the decoded text of those that decode to another one;
+    starts anew after ``max_chunks``, which bounds its memory and changes no result."""
 
     def __init__(self, model: bytes, max_chunks: int = 300_000):
         from sentencepiece import SentencePieceProcessor
@@ -45,9 +45,9 @@ class ChunkTable:
         ids = self.library.encode([chunk[1:] for chunk in chunks], num_threads=1)
         texts = self.library.decode(ids, num_threads=1)
         self.ids.update(zip(chunks, map(_packed, ids), strict=True))
-        self.decoded.update(zip(chunks, [" " + text for text in texts], strict=True))
+        self.decoded.update((chunk, " " + text) for chunk, text in zip(chunks, texts, strict=True) if chunk[1:] != text)
         self.ids[" "] = _packed([self.library.piece_to_id(MARKER)])
-        self.decoded[" "] = " "
+        self.decoded.pop(" ", None)
 
     def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[str]]:
         """The ids of each text as the library gives them, and the text that it decodes them to."""
@@ -62,7 +62,12 @@ class ChunkTable:
         if new := set(chain.from_iterable(chunks)).difference(self.ids):
             self._segment(list(new))
         ids = [np.frombuffer(b"".join(map(self.ids.__getitem__, found)), np.int32) for found in chunks]
-        return ids, ["".join(map(self.decoded.__getitem__, found))[1:] for found in chunks]
+        return ids, [self._decode(text, found)[1:] for text, found in zip(marked, chunks, strict=True)]
+
+    def _decode(self, text: str, chunks: list[str]) -> str:
+        if self.decoded.keys().isdisjoint(chunks):
+            return text
+        return "".join([self.decoded.get(chunk, chunk) for chunk in chunks])
 
 
 def _packed(ids: list[int]) -> bytes:
