@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -343,3 +344,14 @@ def test_merged_tables_store_fingerprints_compactly(spark):
         stored = sum(os.path.getsize(file.removeprefix("file:")) for file in data_files(spark, path))
         assert stored < 50 * part.count()
     assert spark.read.parquet(path).exceptAll(rows).isEmpty()
+
+
+def test_merge_of_many_columns_is_planned_quickly(spark):
+    columns = [f"c{k}" for k in range(16)]
+    rows = spark.createDataFrame([[None, *map(str, range(15))], ["a", *map(str, range(15))]], ", ".join(f"{c} string" for c in columns))
+    path = _path()
+    upsert_table(fingerprint(rows), path, [columns[0]], check_unique=False)
+    start = time.monotonic()
+    again = upsert_table(fingerprint(spark.read.schema(rows.schema).parquet(path)), path, [columns[0]], check_unique=False)
+    assert (again.inserted, again.updated, again.unchanged) == (1, 0, 1)
+    assert time.monotonic() - start < 15  # about a second; with all columns renamed it doubles with each column
