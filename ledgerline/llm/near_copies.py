@@ -26,6 +26,7 @@ from ledgerline.llm.components import connected_components
 from ledgerline.llm.tables import keep, read_documents, without_rows
 
 WORDS = 5
+FIRST = 8  # of a set's meetings that are known wherever it is compared
 BLOCK = 2000  # members of a group that one task compares; larger groups are dealt out in pairs of blocks
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[[ord(c) for c in string.ascii_uppercase]] += 32
@@ -162,9 +163,18 @@ def _meetings(texts: DataFrame) -> DataFrame:
     return sorted_keys.mapInArrow(met, "meeting long, members array<long>").dropDuplicates(["meeting"])
 
 
-def close_pairs(ids: np.ndarray, sizes: np.ndarray, sketches: list[bytes], groups: np.ndarray, every: bool) -> np.ndarray:
+def met_before(meeting: int, first: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Whether a set has surely met each of ``others`` in a lesser meeting. ``first`` and the rows of
+    ``others`` are the least meetings of each, so the least that two of them share is the least of all."""
+    return (others[:, :, None] == first[first < meeting]).any((1, 2))
+
+
+def close_pairs(
+    ids: np.ndarray, sizes: np.ndarray, sketches: list[bytes], groups: np.ndarray, every: bool,
+    meeting: int, first: np.ndarray,
+) -> np.ndarray:
     """Pairs of sets of different groups that may be linked: all of them, or for each set only the
-    closest of those before it."""
+    closest of those before it. Pairs that have met before are left to that meeting."""
     least = min(map(len, sketches))
     bits = np.array([folded(np.frombuffer(s, np.uint8), least) for s in sketches]).view(np.uint64)
     pairs = []
@@ -174,6 +184,8 @@ def close_pairs(ids: np.ndarray, sizes: np.ndarray, sketches: list[bytes], group
         near = np.flatnonzero((7 * distance <= total) & (4 * low >= 3 * high) & (groups[:k] != groups[k]))
         if len(near) and not every:
             near = near[[distance[near].argmin()]]
+        if len(near):
+            near = near[~met_before(meeting, first[k], first[near])]
         pairs.append(np.stack([np.full(len(near), ids[k]), ids[near]], 1))
     return np.concatenate(pairs)
 
@@ -186,8 +198,13 @@ def _candidates(members: DataFrame, sets: DataFrame, every: bool) -> DataFrame:
         rows: list[tuple] = []
 
         def compared() -> pa.RecordBatch:
-            _, ids, sizes, sketches, groups = zip(*rows, strict=True)
-            pairs = close_pairs(np.array(ids), np.array(sizes), list(sketches), np.array(groups), every)
+            meetings, ids, sizes, sketches, groups, first = zip(*rows, strict=True)
+            known = np.full((len(rows), FIRST), meetings[0])  # where a set has fewer meetings
+            for k, own in enumerate(first):
+                known[k, : len(own)] = own
+            pairs = close_pairs(
+                np.array(ids), np.array(sizes), list(sketches), np.array(groups), every, meetings[0], known
+            )
             return pa.record_batch([pa.array(pairs.max(1)), pa.array(pairs.min(1))], names=["a", "b"])
 
         for batch in batches:
@@ -200,7 +217,8 @@ def _candidates(members: DataFrame, sets: DataFrame, every: bool) -> DataFrame:
         if len(rows) > 1:
             yield compared()
 
-    described = members.join(sets, "set").select("meeting", "set", "size", "sketch", "group")
+    first = members.groupBy("set").agg(F.slice(F.sort_array(F.collect_list("meeting")), 1, FIRST).alias("first"))
+    described = members.join(sets.join(first, "set"), "set").select("meeting", "set", "size", "sketch", "group", "first")
     ordered = described.repartition("meeting")
     return ordered.sortWithinPartitions("meeting", "set").mapInArrow(task, "a long, b long").distinct()
 

@@ -6,6 +6,7 @@ import hashlib
 import re
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from ledgerline.llm import exact_copies, near_copies, passages
@@ -94,6 +95,30 @@ def test_near_copies_in_one_large_group(documents, monkeypatch):
     assert {tuple(row) for row in found} == expected_groups(texts)
 
 
+def test_a_pair_is_compared_where_its_sets_first_meet():
+    shingles = [np.arange(k, k + 40, dtype=np.uint64) for k in range(3)]
+    sketches = [near_copies.bit_sketch(s).tobytes() for s in shingles]
+    ids, sizes = np.arange(3), np.full(3, 40)
+    first = np.array([[10, 20, 30], [10, 20, 30], [20, 30, 40]])  # meetings of each set
+    found = {}
+    for meeting, members in ((10, [0, 1]), (20, [0, 1, 2]), (30, [0, 1, 2])):
+        of = [x[members] for x in (ids, sizes, np.array(sketches, object), ids, first)]
+        pairs = near_copies.close_pairs(of[0], of[1], list(of[2]), of[3], True, meeting, of[4])
+        found[meeting] = {tuple(sorted(pair)) for pair in pairs.tolist()}
+    assert found == {10: {(0, 1)}, 20: {(0, 2), (1, 2)}, 30: set()}
+
+
+def test_texts_that_stay_are_not_shuffled(documents, spark):
+    texts = [" ".join(made_up_words(k % 50, 30)) for k in range(60)]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for more copies than fit a broadcast
+    try:
+        for stage, kept in ((exact_copies.without_copies, range(59, 9, -1)), (near_copies.without_near_copies, range(49, -1, -1))):
+            assert [row.doc_id for row in stage(documents(texts, ids=range(59, -1, -1)).coalesce(1)).collect()] == list(kept)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_near_copies_of_nothing(documents):
     assert near_copies.near_copy_groups(documents(["x"]).limit(0)).count() == 0
     assert near_copies.without_near_copies(documents([None, "", ""])).count() == 3
